@@ -35,4 +35,4 @@ def bar_date(date_text: Column) -> Column:
     '2026-07-02 00:00:00+02:00' is 2026-07-02 in any session time zone.
     Text that is not a date gives NULL.
     """
-    return F.try_to_date(F.substring(date_text, 1, 10), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.substring(date_text, 1, 10), "yyyy-MM-dd")

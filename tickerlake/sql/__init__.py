@@ -1,0 +1,13 @@
+"""Plain SQL statements of what the queries return, for DuckDB.
+
+Each constant is an independent statement of one query's result over the
+stored tables registered as views under their own names (``daily_prices``,
+``stocks``, ``price_feed``, ``watchlist``). They compute every rounded
+measure in exact integer ticks (1 tick = 0.0001) and round half away from
+zero, so they check the Spark results digit for digit. The tests run them
+with DuckDB next to the DataFrame queries.
+"""
+
+from tickerlake.sql.statements import STATEMENTS
+
+__all__ = ["STATEMENTS"]

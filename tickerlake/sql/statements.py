@@ -1,0 +1,265 @@
+"""SQL statements of the query results (DuckDB dialect); see the package doc."""
+
+from __future__ import annotations
+
+AS_OF = "DATE '2026-12-31'"
+LOOKBACK_START = "DATE '2026-06-30'"
+
+
+def _div_half_away(a: str, b: str) -> str:
+    """Integer a / b rounded half away from zero, on HUGEINT."""
+    return (f"(sign({a}) * sign({b}) * ((2 * abs({a}) + abs({b})) // (2 * abs({b}))))")
+
+
+def _ticks_to(value: str, precision: int) -> str:
+    return f"CAST(CAST({value} AS DECIMAL(38,0)) * 0.0001 AS DECIMAL({precision},4))"
+
+
+def _sample_std(n: str, s: str, q: str) -> str:
+    """Correctly rounded sqrt((n*q - s*s) / (n*(n-1))) in ticks, as SQL."""
+    num = f"({n} * {q} - {s} * {s})"
+    den = f"({n} * ({n} - 1))"
+    guess = f"CAST(floor(sqrt(CAST({num} AS DOUBLE) / CAST({den} AS DOUBLE)) + 0.5) AS HUGEINT)"
+    lo = f"(({guess} - 1) * 2 + 1)"
+    hi = f"({guess} * 2 + 1)"
+    exact = (f"CASE WHEN {lo} * {lo} * {den} > 4 * {num} THEN {guess} - 1 "
+             f"WHEN {hi} * {hi} * {den} <= 4 * {num} THEN {guess} + 1 ELSE {guess} END")
+    return f"CASE WHEN {n} >= 2 THEN {_ticks_to(exact, 18)} END"
+
+
+def _window_metrics(source: str, extra: str = "") -> str:
+    """Per-row frame moments over one ticker's rows ordered by date."""
+    return f"""
+    WITH b AS (
+        SELECT *, CAST(round(close * 10000) AS HUGEINT) AS t FROM {source}
+    ),
+    m AS (
+        SELECT *,
+            count(t) OVER w20 AS n20, sum(t) OVER w20 AS s20, sum(t * t) OVER w20 AS q20,
+            count(t) OVER w50 AS n50, sum(t) OVER w50 AS s50,
+            lag(t) OVER w AS p {extra}
+        FROM b
+        WINDOW w AS (PARTITION BY ticker ORDER BY price_date),
+               w20 AS (PARTITION BY ticker ORDER BY price_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
+               w50 AS (PARTITION BY ticker ORDER BY price_date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW)
+    )"""
+
+
+MA20 = f"CASE WHEN n20 > 0 THEN {_ticks_to(_div_half_away('s20', 'n20'), 12)} END"
+MA50 = f"CASE WHEN n50 > 0 THEN {_ticks_to(_div_half_away('s50', 'n50'), 12)} END"
+PREV = _ticks_to("p", 12)
+RETURN_PCT = (f"CASE WHEN p <> 0 AND t IS NOT NULL THEN "
+              f"{_ticks_to(_div_half_away('(t - p) * 1000000', 'p'), 22)} END")
+VOL20 = _sample_std("n20", "s20", "q20")
+
+_RAW = _window_metrics("daily_prices")
+
+MA_20D_SQL = f"{_RAW} SELECT ticker, price_date, {MA20} AS ma_20d FROM m"
+MA_50D_SQL = f"{_RAW} SELECT ticker, price_date, {MA50} AS ma_50d FROM m"
+PREV_CLOSE_SQL = f"{_RAW} SELECT ticker, price_date, {PREV} AS prev_close FROM m"
+DAILY_RETURN_PCT_SQL = f"{_RAW} SELECT ticker, price_date, {RETURN_PCT} AS daily_return_pct FROM m"
+VOLATILITY_20D_SQL = f"{_RAW} SELECT ticker, price_date, {VOL20} AS volatility_20d FROM m"
+MOVING_AVERAGES_SQL = f"{_RAW} SELECT ticker, price_date, close, {MA20} AS ma_20d, {MA50} AS ma_50d FROM m"
+DAILY_RETURNS_SQL = (f"{_RAW} SELECT ticker, price_date, close, {PREV} AS prev_close, "
+                     f"{RETURN_PCT} AS daily_return_pct FROM m")
+VOLATILITY_SQL = f"{_RAW} SELECT ticker, price_date, close, {VOL20} AS volatility_20d FROM m"
+
+CLEAN_FILTER = f"close IS NOT NULL AND close > 0 AND high >= low AND price_date <= {AS_OF}"
+
+STG_DAILY_PRICES_SQL = f"SELECT * FROM daily_prices WHERE {CLEAN_FILTER}"
+STG_STOCKS_SQL = "SELECT ticker, name, market, created_at FROM stocks"
+
+_MART = _window_metrics(
+    f"(SELECT p.ticker, s.name, s.market, p.price_date, p.open, p.high, p.low, p.close, p.volume "
+    f"FROM daily_prices p LEFT JOIN stocks s ON p.ticker = s.ticker WHERE {CLEAN_FILTER.replace('close', 'p.close').replace('high', 'p.high').replace('low', 'p.low').replace('price_date', 'p.price_date')})"
+)
+
+MART_STOCK_ANALYTICS_SQL = (
+    f"{_MART} SELECT ticker, name, market, price_date, open, high, low, close, volume, "
+    f"{MA20} AS ma_20d, {MA50} AS ma_50d, {RETURN_PCT} AS daily_return_pct, {VOL20} AS volatility_20d FROM m"
+)
+
+
+def _summary(source: str, group: str) -> str:
+    n, s, q = "count(t)", "sum(t)", "sum(t * t)"
+    return f"""
+    WITH b AS (SELECT *, CAST(round(close * 10000) AS HUGEINT) AS t FROM {source})
+    SELECT {group}, CAST(count(*) AS BIGINT) AS trading_days,
+        CAST(min(close) AS DECIMAL(12,4)) AS min_close, CAST(max(close) AS DECIMAL(12,4)) AS max_close,
+        CASE WHEN {n} > 0 THEN {_ticks_to(_div_half_away(s, 'CAST(' + n + ' AS HUGEINT)'), 12)} END AS avg_close,
+        {_sample_std('CAST(' + n + ' AS HUGEINT)', s, q)} AS std_close,
+        min(price_date) AS from_date, max(price_date) AS to_date
+    FROM b GROUP BY {group}"""
+
+
+TICKER_SUMMARY_SQL = _summary("daily_prices", "ticker")
+MART_TICKER_SUMMARY_SQL = _summary(
+    f"(SELECT p.*, s.name, s.market FROM daily_prices p LEFT JOIN stocks s ON p.ticker = s.ticker "
+    f"WHERE p.close IS NOT NULL AND p.close > 0 AND p.high >= p.low AND p.price_date <= {AS_OF})",
+    "ticker, name, market",
+)
+
+# Rule name, SQL predicate and logged issue text of each quality check.
+_RULES = [
+    ("null_close", "close IS NULL", "Close price is NULL"),
+    ("negative_price", "open < 0 OR high < 0 OR low < 0 OR close < 0", "One or more prices are negative"),
+    ("negative_volume", "volume < 0", "Volume is negative"),
+    ("high_lower_than_low", "high < low", "High is lower than low"),
+    ("future_date", f"price_date > {AS_OF}", "Price date is in the future"),
+    ("close_outside_high_low", "close > high OR close < low", "Close is outside high/low range"),
+]
+
+
+def _rule_sql(name: str, predicate: str, issue: str) -> str:
+    return (f"SELECT ticker, price_date, '{name}' AS check_name, '{issue}' AS issue "
+            f"FROM daily_prices WHERE coalesce({predicate}, false)")
+
+
+RULE_SQL = {name: _rule_sql(name, pred, issue) for name, pred, issue in _RULES}
+QUALITY_VIOLATIONS_SQL = " UNION ALL ".join(RULE_SQL.values())
+QUALITY_SUMMARY_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS check_name, CAST(count(*) AS BIGINT) AS issues, count(*) = 0 AS passed "
+    f"FROM daily_prices WHERE coalesce({pred}, false)" for name, pred, _ in _RULES
+)
+QUALITY_VERDICT_SQL = (
+    f"SELECT CAST(sum(issues) AS BIGINT) AS total_issues, sum(issues) = 0 AS is_clean "
+    f"FROM ({QUALITY_SUMMARY_SQL})"
+)
+
+STAGING_REJECTS_SQL = f"""
+    SELECT *, CASE WHEN close IS NULL THEN 'close_null'
+                   WHEN close <= 0 THEN 'close_not_positive'
+                   WHEN high IS NULL OR low IS NULL OR high < low THEN 'high_below_low'
+                   ELSE 'future_date' END AS reason
+    FROM daily_prices WHERE NOT coalesce({CLEAN_FILTER}, false)"""
+
+ENRICH_PRICES_SQL = ("SELECT p.*, s.name, s.market FROM daily_prices p "
+                     "LEFT JOIN stocks s ON p.ticker = s.ticker")
+
+NOT_NULL_CONTRACT_SQL = """
+    SELECT 'daily_prices' AS table_name, 'ticker' AS column_name,
+           CAST(count(*) FILTER (WHERE ticker IS NULL) AS BIGINT) AS failures,
+           count(*) FILTER (WHERE ticker IS NULL) = 0 AS passed FROM daily_prices
+    UNION ALL SELECT 'daily_prices', 'price_date', count(*) FILTER (WHERE price_date IS NULL),
+           count(*) FILTER (WHERE price_date IS NULL) = 0 FROM daily_prices
+    UNION ALL SELECT 'daily_prices', 'close', count(*) FILTER (WHERE close IS NULL),
+           count(*) FILTER (WHERE close IS NULL) = 0 FROM daily_prices
+    UNION ALL SELECT 'stocks', 'ticker', count(*) FILTER (WHERE ticker IS NULL),
+           count(*) FILTER (WHERE ticker IS NULL) = 0 FROM stocks"""
+
+UNIQUE_CONTRACT_SQL = """
+    SELECT ticker AS value, CAST(count(*) AS BIGINT) AS n_records FROM stocks
+    WHERE ticker IS NOT NULL GROUP BY ticker HAVING count(*) > 1"""
+
+PRIMARY_KEY_CONTRACT_SQL = """
+    SELECT ticker, price_date, CAST(count(*) AS BIGINT) AS n_records FROM daily_prices
+    GROUP BY ticker, price_date HAVING count(*) > 1"""
+
+SOURCE_TESTS_SQL = f"""
+    SELECT table_name, column_name, 'not_null' AS test_name, failures, passed FROM ({NOT_NULL_CONTRACT_SQL})
+    UNION ALL
+    SELECT 'stocks', 'ticker', 'unique', CAST(count(*) AS BIGINT), count(*) = 0 FROM ({UNIQUE_CONTRACT_SQL})"""
+
+SCAN_RAW_TABLES_SQL = "SELECT * FROM daily_prices"
+LOOKBACK_FILTER_SQL = f"SELECT * FROM daily_prices WHERE price_date >= {LOOKBACK_START}"
+TICKER_HISTORY_SQL = "SELECT * FROM daily_prices WHERE ticker = 'QNDX.XC' ORDER BY price_date DESC"
+TICKER_UNIVERSE_SQL = "SELECT ticker, name, 'NMX' AS market FROM watchlist"
+
+SCAN_PRICE_FILES_SQL = "SELECT * FROM price_feed"
+TRACKED_PRICES_SQL = "SELECT * FROM price_feed WHERE ticker IN (SELECT ticker FROM watchlist)"
+MISSING_TICKERS_SQL = ("SELECT DISTINCT ticker FROM watchlist "
+                       "WHERE ticker NOT IN (SELECT DISTINCT ticker FROM price_feed)")
+TAG_TICKER_SQL = """
+    SELECT regexp_replace(regexp_extract(source_file, '[^/]*$'), '\\.csv$', '') AS ticker,
+           date_text, open, high, low, close, volume FROM price_feed"""
+COERCE_PRICE_DATE_SQL = ("SELECT source_file, line_no, date_text, "
+                         "try_strptime(left(date_text, 10), '%Y-%m-%d')::DATE AS price_date FROM price_feed")
+ADJUST_PRICES_SQL = """
+    SELECT source_file, line_no,
+        CASE WHEN adj_ok THEN open * (adj_close / close) ELSE open END AS open,
+        CASE WHEN adj_ok THEN high * (adj_close / close) ELSE high END AS high,
+        CASE WHEN adj_ok THEN low * (adj_close / close) ELSE low END AS low,
+        CASE WHEN adj_ok THEN adj_close ELSE close END AS close, volume
+    FROM (SELECT *, coalesce(NOT isnan(adj_close) AND NOT isnan(close) AND close <> 0, false) AS adj_ok
+          FROM price_feed)"""
+
+FIRST_WRITE_WINS_SQL = """
+    SELECT fetch_id, source_file, line_no, ticker, fetched_at, date_text, price_date,
+           open, high, low, close, adj_close, volume
+    FROM (SELECT *, try_strptime(left(date_text, 10), '%Y-%m-%d')::DATE AS price_date,
+                 row_number() OVER (PARTITION BY ticker, try_strptime(left(date_text, 10), '%Y-%m-%d')::DATE
+                                    ORDER BY fetched_at, source_file, line_no) AS rn
+          FROM price_feed)
+    WHERE rn = 1"""
+
+
+def _price(c: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE CAST({c} AS DECIMAL(12,4)) END"
+
+
+_BATCH = f"""
+    SELECT ticker, price_date,
+        {_price('CASE WHEN adj_ok THEN open * (adj_close / close) ELSE open END')} AS open,
+        {_price('CASE WHEN adj_ok THEN high * (adj_close / close) ELSE high END')} AS high,
+        {_price('CASE WHEN adj_ok THEN low * (adj_close / close) ELSE low END')} AS low,
+        {_price('CASE WHEN adj_ok THEN adj_close ELSE close END')} AS close,
+        CASE WHEN isnan(volume) THEN NULL ELSE CAST(round(volume) AS BIGINT) END AS volume
+    FROM (SELECT *, coalesce(NOT isnan(adj_close) AND NOT isnan(close) AND close <> 0, false) AS adj_ok
+          FROM ({FIRST_WRITE_WINS_SQL})
+          WHERE ticker IN (SELECT ticker FROM watchlist) AND price_date >= {LOOKBACK_START})"""
+
+PREPARE_PRICE_BATCH_SQL = _BATCH
+NEW_ROWS_SQL = (f"SELECT b.* FROM ({_BATCH}) b WHERE NOT EXISTS (SELECT 1 FROM daily_prices d "
+                f"WHERE d.ticker = b.ticker AND d.price_date = b.price_date)")
+INSERTED_COUNTS_SQL = f"""
+    SELECT b.ticker, CAST(count(*) FILTER (WHERE d.ticker IS NULL) AS BIGINT) AS inserted
+    FROM ({_BATCH}) b LEFT JOIN (SELECT DISTINCT ticker, price_date FROM daily_prices) d
+      ON d.ticker = b.ticker AND d.price_date = b.price_date
+    GROUP BY b.ticker"""
+
+COERCE_PRICE_TYPES_SQL = f"""
+    SELECT source_file, line_no, {_price('open')} AS open, {_price('high')} AS high, {_price('low')} AS low,
+           {_price('close')} AS close, {_price('adj_close')} AS adj_close,
+           CASE WHEN isnan(volume) THEN NULL ELSE CAST(round(volume) AS BIGINT) END AS volume
+    FROM price_feed"""
+
+# Query name -> statement of its result.
+STATEMENTS = {
+    "ma_20d": MA_20D_SQL,
+    "ma_50d": MA_50D_SQL,
+    "prev_close": PREV_CLOSE_SQL,
+    "daily_return_pct": DAILY_RETURN_PCT_SQL,
+    "volatility_20d": VOLATILITY_20D_SQL,
+    "moving_averages": MOVING_AVERAGES_SQL,
+    "daily_returns": DAILY_RETURNS_SQL,
+    "volatility": VOLATILITY_SQL,
+    "ticker_summary": TICKER_SUMMARY_SQL,
+    "mart_ticker_summary": MART_TICKER_SUMMARY_SQL,
+    "stg_daily_prices": STG_DAILY_PRICES_SQL,
+    "stg_stocks": STG_STOCKS_SQL,
+    "staging_rejects": STAGING_REJECTS_SQL,
+    "enrich_prices": ENRICH_PRICES_SQL,
+    **RULE_SQL,
+    "quality_violations": QUALITY_VIOLATIONS_SQL,
+    "quality_summary": QUALITY_SUMMARY_SQL,
+    "quality_verdict": QUALITY_VERDICT_SQL,
+    "not_null_contract": NOT_NULL_CONTRACT_SQL,
+    "unique_contract": UNIQUE_CONTRACT_SQL,
+    "primary_key_contract": PRIMARY_KEY_CONTRACT_SQL,
+    "source_tests": SOURCE_TESTS_SQL,
+    "scan_raw_tables": SCAN_RAW_TABLES_SQL,
+    "lookback_filter": LOOKBACK_FILTER_SQL,
+    "ticker_history": TICKER_HISTORY_SQL,
+    "ticker_universe": TICKER_UNIVERSE_SQL,
+    "scan_price_files": SCAN_PRICE_FILES_SQL,
+    "tracked_prices": TRACKED_PRICES_SQL,
+    "missing_tickers": MISSING_TICKERS_SQL,
+    "tag_ticker": TAG_TICKER_SQL,
+    "coerce_price_date": COERCE_PRICE_DATE_SQL,
+    "adjust_prices": ADJUST_PRICES_SQL,
+    "first_write_wins": FIRST_WRITE_WINS_SQL,
+    "prepare_price_batch": PREPARE_PRICE_BATCH_SQL,
+    "new_rows": NEW_ROWS_SQL,
+    "inserted_counts": INSERTED_COUNTS_SQL,
+    "coerce_price_types": COERCE_PRICE_TYPES_SQL,
+}
