@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tickerlake import settings
 from tickerlake.operators import contracts, feed, indicators, joins, marts, quality, staging, summaries
-from tickerlake.sources.tables import read_table, scan_raw_tables
+from tickerlake.sources.tables import read_table
+from tickerlake.sources.tables import scan_raw_tables as _scan_raw_tables
 from tickerlake.sources.feed import scan_price_files as _scan_price_files
 from tickerlake.sources.tables import table_path
 from tickerlake.sources.universe import ticker_universe as _ticker_universe
@@ -155,7 +156,7 @@ def source_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 # Sources and reads ------------------------------------------------------------
 
 def scan_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    prices, _stocks_table = scan_raw_tables(spark, data_dir)
+    prices, _stocks_table = _scan_raw_tables(spark, data_dir)
     return prices
 
 

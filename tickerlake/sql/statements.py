@@ -180,7 +180,7 @@ ADJUST_PRICES_SQL = """
         CASE WHEN adj_ok THEN high * (adj_close / close) ELSE high END AS high,
         CASE WHEN adj_ok THEN low * (adj_close / close) ELSE low END AS low,
         CASE WHEN adj_ok THEN adj_close ELSE close END AS close, volume
-    FROM (SELECT *, coalesce(NOT isnan(adj_close) AND NOT isnan(close) AND close <> 0, false) AS adj_ok
+    FROM (SELECT *, coalesce(lower(CAST(adj_close AS VARCHAR)) NOT LIKE '%nan%' AND lower(CAST(close AS VARCHAR)) NOT LIKE '%nan%' AND close <> 0, false) AS adj_ok
           FROM price_feed)"""
 
 FIRST_WRITE_WINS_SQL = """
@@ -193,8 +193,10 @@ FIRST_WRITE_WINS_SQL = """
     WHERE rn = 1"""
 
 
+# Any NaN, whatever its bits, is written "nan" or "-nan" as text; isnan()
+# misses some bit patterns, so the statements test the text form.
 def _price(c: str) -> str:
-    return f"CASE WHEN isnan({c}) THEN NULL ELSE CAST({c} AS DECIMAL(12,4)) END"
+    return f"TRY_CAST({c} AS DECIMAL(12,4))"
 
 
 _BATCH = f"""
@@ -203,8 +205,8 @@ _BATCH = f"""
         {_price('CASE WHEN adj_ok THEN high * (adj_close / close) ELSE high END')} AS high,
         {_price('CASE WHEN adj_ok THEN low * (adj_close / close) ELSE low END')} AS low,
         {_price('CASE WHEN adj_ok THEN adj_close ELSE close END')} AS close,
-        CASE WHEN isnan(volume) THEN NULL ELSE CAST(round(volume) AS BIGINT) END AS volume
-    FROM (SELECT *, coalesce(NOT isnan(adj_close) AND NOT isnan(close) AND close <> 0, false) AS adj_ok
+        TRY_CAST(round(volume) AS BIGINT) AS volume
+    FROM (SELECT *, coalesce(lower(CAST(adj_close AS VARCHAR)) NOT LIKE '%nan%' AND lower(CAST(close AS VARCHAR)) NOT LIKE '%nan%' AND close <> 0, false) AS adj_ok
           FROM ({FIRST_WRITE_WINS_SQL})
           WHERE ticker IN (SELECT ticker FROM watchlist) AND price_date >= {LOOKBACK_START})"""
 
@@ -220,7 +222,7 @@ INSERTED_COUNTS_SQL = f"""
 COERCE_PRICE_TYPES_SQL = f"""
     SELECT source_file, line_no, {_price('open')} AS open, {_price('high')} AS high, {_price('low')} AS low,
            {_price('close')} AS close, {_price('adj_close')} AS adj_close,
-           CASE WHEN isnan(volume) THEN NULL ELSE CAST(round(volume) AS BIGINT) END AS volume
+           TRY_CAST(round(volume) AS BIGINT) AS volume
     FROM price_feed"""
 
 # Query name -> statement of its result.
