@@ -43,6 +43,15 @@ LAYOUTS: dict[str, tuple[T.StructType, list[str]]] = {
     "mart_stock_analytics": (MART_TABLE_SCHEMA, [MART_BUCKET]),
 }
 
+# Columns a read returns, in their documented order (storage-only columns,
+# such as the mart's bucket, are left out).
+PUBLIC_COLUMNS = {
+    "stocks": STOCKS.fieldNames(),
+    "daily_prices": DAILY_PRICES.fieldNames(),
+    "data_quality_log": QUALITY_LOG.fieldNames(),
+    "mart_stock_analytics": MART_STOCK_ANALYTICS.fieldNames(),
+}
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -59,11 +68,7 @@ class Warehouse:
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The table as it is now, in the order of its declared schema."""
-        schema, _ = LAYOUTS[table]
-        columns = [f.name for f in schema.fields]
-        if table == "data_quality_log":
-            columns = QUALITY_LOG.fieldNames()
-        return spark.table(self.name(table)).select(*columns)
+        return spark.table(self.name(table)).select(*PUBLIC_COLUMNS[table])
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Append rows, bound to the table's columns by name."""
