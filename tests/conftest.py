@@ -1,4 +1,3 @@
-import datetime as dt
 import os
 
 import pytest
@@ -25,4 +24,3 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
-AS_OF = dt.date(2026, 12, 31)

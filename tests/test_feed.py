@@ -6,10 +6,12 @@ from decimal import Decimal
 
 from pyspark.sql import Row
 
-from conftest import AS_OF
 from tickerlake.operators import feed, joins
 from tickerlake.schemas import PRICE_FEED, WATCHLIST
 
+# Report date of the checks: bars dated after it are future bars.
+AS_OF = dt.date(2026, 12, 31)
+
 NAN = float("nan")
 T0 = dt.datetime(2026, 7, 1, 18, 30)
 

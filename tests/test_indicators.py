@@ -4,10 +4,12 @@ small series built here, with NULL closes, zero closes and tied values."""
 import datetime as dt
 from decimal import ROUND_HALF_UP, Decimal
 
-from conftest import AS_OF
 from tickerlake.operators import indicators, marts, quality, summaries
 from tickerlake.schemas import DAILY_PRICES, STOCKS
 
+# Report date of the checks: bars dated after it are future bars.
+AS_OF = dt.date(2026, 12, 31)
+
 Q = Decimal("0.0001")
 STAMP = dt.datetime(2026, 1, 1)
 
@@ -117,3 +119,11 @@ def test_quality_rules_bag_and_null_semantics(spark):
     assert (verdict.total_issues, verdict.is_clean) == (6, False)
     empty = quality.quality_summary(frame.limit(0), rules).collect()
     assert sorted(r.issues for r in empty) == [0] * 6 and all(r.passed for r in empty)
+
+
+def test_spread_of_equal_closes_is_zero(spark):
+    frame = spark.createDataFrame(series("C", ["5.0000", "5.0000", "5.0000"]), DAILY_PRICES)
+    got = indicators.with_indicators(frame, ["volatility_20d"], ["price_date"]).orderBy("price_date").collect()
+    assert [r.volatility_20d for r in got] == [None, Decimal("0.0000"), Decimal("0.0000")]
+    summary = summaries.ticker_summary(frame).first()
+    assert summary.std_close == Decimal("0.0000")

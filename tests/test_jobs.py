@@ -10,7 +10,6 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import AS_OF
 from tickerlake.operators import feed as feed_ops
 from tickerlake.operators.marts import mart_stock_analytics
 from tickerlake.plans import incremental, ingestion, layout, publish
@@ -21,6 +20,9 @@ from tickerlake.sinks.warehouse import open_warehouse
 from tickerlake.sources import jdbc
 from tickerlake.streaming.ingest import start_price_stream
 
+# Report date of the checks: bars dated after it are future bars.
+AS_OF = dt.date(2026, 12, 31)
+
 STAMP = dt.datetime(2026, 5, 1)
 FETCH = dt.datetime(2026, 12, 1, 18)
 BAR_VALUES = ["ticker", "price_date", "open", "high", "low", "close", "volume"]

@@ -69,9 +69,10 @@ def rounded_sample_std(n: Column, tick_sum: Column, tick_square_sum: Column) ->
     def odd_square_times_den(r: Column) -> Column:
         return ((r * F.lit(2) + F.lit(1)) * (r * F.lit(2) + F.lit(1))).cast(_INT) * denominator
 
-    # r is right when (2r - 1)^2 * den <= 4 * num < (2r + 1)^2 * den.
+    # r is right when (2r - 1)^2 * den <= 4 * num < (2r + 1)^2 * den; r = 0
+    # (all values equal) needs only the upper bound.
     exact = (
-        F.when(odd_square_times_den(guess - F.lit(1)) > four_num, guess - F.lit(1))
+        F.when((guess > F.lit(0)) & (odd_square_times_den(guess - F.lit(1)) > four_num), guess - F.lit(1))
         .when(odd_square_times_den(guess) <= four_num, guess + F.lit(1))
         .otherwise(guess)
     )

@@ -20,8 +20,8 @@ from tickerlake.functions.decimals import (
 from tickerlake.settings import LONG_WINDOW, SHORT_WINDOW
 
 
-def series_window(partition: str = "ticker", order: str = "price_date") -> WindowSpec:
-    return Window.partitionBy(partition).orderBy(order)
+def series_window(partition: str = "ticker", order: tuple[str, ...] = ("price_date",)) -> WindowSpec:
+    return Window.partitionBy(partition).orderBy(*order)
 
 
 def _trailing(window: WindowSpec, rows: int) -> WindowSpec:
@@ -93,14 +93,17 @@ def _finish(name: str) -> Column:
     return rounded_sample_std(c("_n20"), c("_ts20"), c("_tq20"))
 
 
-def with_indicators(prices: DataFrame, names: list[str], keep: list[str]) -> DataFrame:
+def with_indicators(prices: DataFrame, names: list[str], keep: list[str],
+                    order: tuple[str, ...] = ("price_date",)) -> DataFrame:
     """``keep`` columns followed by the named indicators, in that order.
 
     The window aggregates are computed once, in one select over one shared
     window (one Window node), and the rounded indicators are finished from
     them in a following projection, so no aggregate is evaluated twice.
+    Columns after the first in ``order`` only break ties between rows of
+    one date.
     """
-    window = series_window()
+    window = series_window(order=order)
     close = F.col("close")
     available = {
         **_moments(close, window, SHORT_WINDOW, "20"),

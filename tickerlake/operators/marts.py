@@ -17,6 +17,8 @@ from tickerlake.operators.staging import stg_daily_prices, stg_stocks
 from tickerlake.operators.summaries import mart_ticker_summary as _summary
 
 MART_INDICATORS = ["ma_20d", "ma_50d", "daily_return_pct", "volatility_20d"]
+# Date order, then a tie-break among the copies of a date.
+MART_ORDER = ("price_date", "name", "market")
 MART_KEEP = ["ticker", "name", "market", "price_date", "open", "high", "low", "close", "volume"]
 
 
@@ -24,11 +26,12 @@ def mart_stock_analytics(prices: DataFrame, stocks: DataFrame, as_of: _dt.date)
     """Clean bars left-joined to stocks, with moving averages, return and volatility.
 
     Windows run per ticker over the joined rows, so a ticker with k stocks
-    rows has k copies of each date in its frames.
+    rows has k copies of each date in its frames; the copies are ordered
+    by name and market (NULLs first), which makes the result repeatable.
     """
     clean = stg_daily_prices(prices, as_of)
     enriched = enrich_prices(clean, stg_stocks(stocks))
-    return with_indicators(enriched, MART_INDICATORS, MART_KEEP)
+    return with_indicators(enriched, MART_INDICATORS, MART_KEEP, MART_ORDER)
 
 
 def mart_ticker_summary(prices: DataFrame, stocks: DataFrame, as_of: _dt.date) -> DataFrame:

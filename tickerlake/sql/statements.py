@@ -22,12 +22,12 @@ def _sample_std(n: str, s: str, q: str) -> str:
     guess = f"CAST(floor(sqrt(CAST({num} AS DOUBLE) / CAST({den} AS DOUBLE)) + 0.5) AS HUGEINT)"
     lo = f"(({guess} - 1) * 2 + 1)"
     hi = f"({guess} * 2 + 1)"
-    exact = (f"CASE WHEN {lo} * {lo} * {den} > 4 * {num} THEN {guess} - 1 "
+    exact = (f"CASE WHEN {guess} > 0 AND {lo} * {lo} * {den} > 4 * {num} THEN {guess} - 1 "
              f"WHEN {hi} * {hi} * {den} <= 4 * {num} THEN {guess} + 1 ELSE {guess} END")
     return f"CASE WHEN {n} >= 2 THEN {_ticks_to(exact, 18)} END"
 
 
-def _window_metrics(source: str, extra: str = "") -> str:
+def _window_metrics(source: str, extra: str = "", order: str = "price_date") -> str:
     """Per-row frame moments over one ticker's rows ordered by date."""
     return f"""
     WITH b AS (
@@ -39,9 +39,9 @@ def _window_metrics(source: str, extra: str = "") -> str:
             count(t) OVER w50 AS n50, sum(t) OVER w50 AS s50,
             lag(t) OVER w AS p {extra}
         FROM b
-        WINDOW w AS (PARTITION BY ticker ORDER BY price_date),
-               w20 AS (PARTITION BY ticker ORDER BY price_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
-               w50 AS (PARTITION BY ticker ORDER BY price_date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW)
+        WINDOW w AS (PARTITION BY ticker ORDER BY {order}),
+               w20 AS (PARTITION BY ticker ORDER BY {order} ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
+               w50 AS (PARTITION BY ticker ORDER BY {order} ROWS BETWEEN 49 PRECEDING AND CURRENT ROW)
     )"""
 
 
@@ -71,7 +71,9 @@ STG_STOCKS_SQL = "SELECT ticker, name, market, created_at FROM stocks"
 
 _MART = _window_metrics(
     f"(SELECT p.ticker, s.name, s.market, p.price_date, p.open, p.high, p.low, p.close, p.volume "
-    f"FROM daily_prices p LEFT JOIN stocks s ON p.ticker = s.ticker WHERE {CLEAN_FILTER.replace('close', 'p.close').replace('high', 'p.high').replace('low', 'p.low').replace('price_date', 'p.price_date')})"
+    f"FROM daily_prices p LEFT JOIN stocks s ON p.ticker = s.ticker "
+    f"WHERE p.close IS NOT NULL AND p.close > 0 AND p.high >= p.low AND p.price_date <= {AS_OF})",
+    order="price_date, name NULLS FIRST, market NULLS FIRST",
 )
 
 MART_STOCK_ANALYTICS_SQL = (
@@ -237,6 +239,7 @@ STATEMENTS = {
     "volatility": VOLATILITY_SQL,
     "ticker_summary": TICKER_SUMMARY_SQL,
     "mart_ticker_summary": MART_TICKER_SUMMARY_SQL,
+    "mart_stock_analytics": MART_STOCK_ANALYTICS_SQL,
     "stg_daily_prices": STG_DAILY_PRICES_SQL,
     "stg_stocks": STG_STOCKS_SQL,
     "staging_rejects": STAGING_REJECTS_SQL,
