@@ -137,3 +137,22 @@ def test_new_rows_is_an_anti_join_on_the_key(spark):
     got = joins.new_rows(batch, stored).collect()
     assert [(r.price_date, r.close) for r in got] == [(dt.date(2026, 7, 2), Decimal("3"))]
     assert joins.new_rows(batch.limit(0), stored).count() == 0
+
+
+def test_price_revisions_lists_restated_keys(spark):
+    stored = spark.createDataFrame(
+        [("A", dt.date(2026, 7, 1), Decimal("1.0000"), Decimal("2.0000"), Decimal("0.5000"), Decimal("1.5000"), 10,
+          T0),
+         ("A", dt.date(2026, 7, 2), Decimal("1.0000"), None, Decimal("0.5000"), Decimal("1.5000"), 10, T0),
+         ("A", dt.date(2026, 7, 3), Decimal("1.0000"), None, Decimal("0.5000"), Decimal("1.5000"), 10, T0)],
+        "ticker string, price_date date, open decimal(12,4), high decimal(12,4), low decimal(12,4), "
+        "close decimal(12,4), volume bigint, ingested_at timestamp")
+    batch = spark.createDataFrame(
+        [("A", dt.date(2026, 7, 1), Decimal("1.0000"), Decimal("2.0000"), Decimal("0.5000"), Decimal("1.5000"), 10),
+         ("A", dt.date(2026, 7, 2), Decimal("1.0000"), None, Decimal("0.5000"), Decimal("1.6000"), 10),
+         ("A", dt.date(2026, 7, 3), Decimal("1.0000"), Decimal("2.0000"), Decimal("0.5000"), Decimal("1.5000"), 10),
+         ("A", dt.date(2026, 7, 4), Decimal("9.0000"), None, None, None, None)],
+        "ticker string, price_date date, open decimal(12,4), high decimal(12,4), low decimal(12,4), "
+        "close decimal(12,4), volume bigint")
+    got = sorted((r.price_date.day, r.close, r.landed_close) for r in joins.price_revisions(batch, stored).collect())
+    assert got == [(2, Decimal("1.5000"), Decimal("1.6000")), (3, Decimal("1.5000"), Decimal("1.5000"))]

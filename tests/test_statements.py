@@ -7,7 +7,7 @@ import pytest
 
 from oracle import compare
 from tickerlake.plans import snapshot
-from tickerlake.sql import STATEMENTS
+from tickerlake.plans.snapshot_sql import STATEMENTS
 
 ORDERED = {"ticker_history"}
 

@@ -56,3 +56,27 @@ def new_rows(batch: DataFrame, stored: DataFrame, since: _dt.date | None = None,
     if since is not None:
         target = target.where(F.col("price_date") >= F.lit(since))
     return batch.join(target, on=keys, how="left_anti")
+
+
+REVISED_VALUES = ["open", "high", "low", "close", "volume"]
+
+
+def price_revisions(batch: DataFrame, stored: DataFrame, keys: list[str] = PRICE_KEY) -> DataFrame:
+    """Stored bars for which the batch brings other values for the same key.
+
+    Loads never update a stored bar, so a vendor correction (a re-based
+    history after a split, a late revision of a provisional bar) is
+    ignored; this lists each such key with the stored values and the
+    landed ones (``landed_*``). Values are compared NULL-safely; a stored
+    key held by k rows appears k times.
+    """
+    landed = batch.select(*keys, *[F.col(c).alias(f"landed_{c}") for c in REVISED_VALUES])
+    differs = None
+    for c in REVISED_VALUES:
+        change = ~F.col(c).eqNullSafe(F.col(f"landed_{c}"))
+        differs = change if differs is None else differs | change
+    return (
+        stored.select(*keys, *REVISED_VALUES)
+        .join(landed, on=keys, how="inner")
+        .where(differs)
+    )

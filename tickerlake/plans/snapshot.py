@@ -235,3 +235,12 @@ def inserted_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     batch = feed.prepare_price_batch(_feed(spark, data_dir), _watchlist(spark, data_dir), as_of, months)
     since = spark.range(1).select(feed.lookback_start(as_of, months)).first()[0]
     return summaries.inserted_counts(batch, joins.new_rows(batch, _prices(spark, data_dir), since=since))
+
+
+def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored bars that the landed feed (lookback batch) restates with other values."""
+    as_of, months = settings.report_date(spark), settings.lookback_months(spark)
+    batch = feed.prepare_price_batch(_feed(spark, data_dir), _watchlist(spark, data_dir), as_of, months)
+    since = spark.range(1).select(feed.lookback_start(as_of, months)).first()[0]
+    stored = _prices(spark, data_dir).where(F.col("price_date") >= F.lit(since))
+    return joins.price_revisions(batch, stored)

@@ -1,4 +1,13 @@
-"""SQL statements of the query results (DuckDB dialect); see the package doc."""
+"""Plain SQL statements of what the snapshot queries return (DuckDB dialect).
+
+Each constant is an independent statement of one query of
+:mod:`tickerlake.plans.snapshot` over the stored tables registered as views
+under their own names (``daily_prices``, ``stocks``, ``price_feed``,
+``watchlist``). Rounded measures are computed in exact integer ticks
+(1 tick = 0.0001) and rounded half away from zero, so they check the Spark
+results digit for digit. The tests run them with DuckDB next to the
+DataFrame queries.
+"""
 
 from __future__ import annotations
 
@@ -227,6 +236,14 @@ COERCE_PRICE_TYPES_SQL = f"""
            TRY_CAST(round(volume) AS BIGINT) AS volume
     FROM price_feed"""
 
+_REVISED = ["open", "high", "low", "close", "volume"]
+PRICE_REVISIONS_SQL = (
+    "SELECT d.ticker, d.price_date, d.open, d.high, d.low, d.close, d.volume, "
+    + ", ".join(f"b.{c} AS landed_{c}" for c in _REVISED)
+    + f" FROM daily_prices d JOIN ({_BATCH}) b ON d.ticker = b.ticker AND d.price_date = b.price_date WHERE "
+    + " OR ".join(f"d.{c} IS DISTINCT FROM b.{c}" for c in _REVISED)
+)
+
 # Query name -> statement of its result.
 STATEMENTS = {
     "ma_20d": MA_20D_SQL,
@@ -267,4 +284,5 @@ STATEMENTS = {
     "new_rows": NEW_ROWS_SQL,
     "inserted_counts": INSERTED_COUNTS_SQL,
     "coerce_price_types": COERCE_PRICE_TYPES_SQL,
+    "price_revisions": PRICE_REVISIONS_SQL,
 }
