@@ -1,4 +1,7 @@
-"""Command line: ``spark-submit -m tickerlake <job> [options]`` (or ``python -m``).
+"""Command line: ``python -m tickerlake <job> [options]``.
+
+On a cluster, ship the package and submit this file:
+``spark-submit --py-files tickerlake.zip tickerlake/__main__.py <job> [options]``.
 
 Jobs:
 

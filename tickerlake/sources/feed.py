@@ -37,10 +37,12 @@ def scan_price_files(spark: SparkSession, path: str, fmt: str = "parquet",
                      schema: T.StructType = PRICE_FEED) -> DataFrame:
     """Read landed feed files with a declared schema, binding by column name.
 
-    Parquet files are checked footer by footer; CSV files are read with
-    their header validated against the schema (``enforceSchema=false``)
-    and malformed lines fail the read. NaN stays NaN, nothing is filtered,
-    cast or renamed.
+    Parquet files are bound by column name and checked footer by footer.
+    CSV files carry no names inside the data, so each file's header is
+    validated against the declared columns (``enforceSchema=false``): a
+    file with renamed or reordered columns fails the read instead of being
+    bound by position, and malformed lines fail it too. NaN stays NaN;
+    nothing is filtered, cast or renamed.
     """
     if fmt == "parquet":
         _check_parquet_columns(spark, path, schema)
