@@ -127,3 +127,24 @@ def test_spread_of_equal_closes_is_zero(spark):
     assert [r.volatility_20d for r in got] == [None, Decimal("0.0000"), Decimal("0.0000")]
     summary = summaries.ticker_summary(frame).first()
     assert summary.std_close == Decimal("0.0000")
+
+
+def test_many_copies_of_a_row_match_brute_force(spark, monkeypatch):
+    # Copies are interchangeable, so the brute force runs over the rows in
+    # order with each copy repeated in place.
+    monkeypatch.setattr(indicators, "COPY_CHUNK", 7)
+    plan = [("9.0000", 1), ("10.0000", 120), (None, 60), ("10.5000", 3), ("0.0000", 55), ("12.0000", 1)]
+    closes = [c for c, k in plan for _ in range(k)]
+    rows = []
+    for day, (c, k) in enumerate(plan):
+        price = None if c is None else Decimal(c)
+        rows += [("A", dt.date(2026, 1, 1) + dt.timedelta(days=day), price, price, price, price, 10, STAMP)] * k
+    frame = spark.createDataFrame(rows, DAILY_PRICES)
+    got = indicators.with_indicators(
+        frame, ["ma_20d", "ma_50d", "prev_close", "daily_return_pct", "volatility_20d"], ["price_date"])
+    got = sorted(((r.price_date, r.ma_20d, r.ma_50d, r.prev_close, r.daily_return_pct, r.volatility_20d)
+                  for r in got.collect()), key=repr)
+    days = [dt.date(2026, 1, 1) + dt.timedelta(days=day) for day, (_, k) in enumerate(plan) for _ in range(k)]
+    expected = sorted(((d, *v) for d, v in zip(days, brute(closes))), key=repr)
+    assert len(got) == len(closes)
+    assert got == expected

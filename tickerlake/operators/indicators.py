@@ -3,7 +3,9 @@
 A series is one ticker's rows ordered by ``price_date``. Frames count rows,
 not calendar days, and may be shorter at the start of a series. All
 indicators of one select share a single window specification, so Catalyst
-plans them as one shuffle by ticker, one sort and one Window node.
+plans them as one Window node; copies of a row are counted before the
+window, so a large group of copies never lands in one task (see
+:func:`with_indicators`).
 """
 
 from __future__ import annotations
@@ -93,17 +95,70 @@ def _finish(name: str) -> Column:
     return rounded_sample_std(c("_n20"), c("_ts20"), c("_tq20"))
 
 
+# A frame looks back at most LONG_WINDOW - 1 rows, so among many copies of
+# one row only the first LONG_WINDOW can differ; every later copy has the
+# values of a frame made of that row alone.
+COPY_SPAN = LONG_WINDOW
+
+# Rows generated per task when the copies beyond COPY_SPAN are written out.
+COPY_CHUNK = 100_000
+
+
+def _constant_moments(close: Column) -> dict[str, Column]:
+    """Frame aggregates of a copy whose frames hold only copies of its row."""
+    ticks = price_ticks(close)
+    has = F.when(close.isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long")
+    out = {"_prev": close}
+    for rows, tag in ((SHORT_WINDOW, "20"), (LONG_WINDOW, "50")):
+        out.update({
+            f"_n{tag}": has * F.lit(rows),
+            f"_sum{tag}": close * F.lit(rows),
+            f"_ts{tag}": ticks * F.lit(rows),
+            f"_tq{tag}": ticks * ticks * F.lit(rows),
+        })
+    return out
+
+
+def _spread_copies(rows: DataFrame, count: str) -> DataFrame:
+    """Each row written ``count`` times, in chunks spread over tasks."""
+    chunks = rows.withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col(count) - 1) / F.lit(COPY_CHUNK)).cast("int"))))
+    sized = chunks.withColumn("_size", F.least(F.lit(COPY_CHUNK), F.col(count) - F.col("_chunk") * COPY_CHUNK))
+    spread = sized.repartition("ticker", "_chunk")
+    return spread.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), F.col("_size").cast("int"))))
+
+
 def with_indicators(prices: DataFrame, names: list[str], keep: list[str],
                     order: tuple[str, ...] = ("price_date",)) -> DataFrame:
     """``keep`` columns followed by the named indicators, in that order.
 
-    The window aggregates are computed once, in one select over one shared
-    window (one Window node), and the rounded indicators are finished from
-    them in a following projection, so no aggregate is evaluated twice.
-    Columns after the first in ``order`` only break ties between rows of
-    one date.
+    Rows are ordered per ticker by ``order``; later columns of ``order``
+    only break ties between rows of one date, and remaining ties are
+    broken on the other columns (copies of a row are interchangeable).
+
+    Plan, built so that no ticker and no group of copies has to fit one
+    task:
+
+    1. identical rows are counted (a map-side partial aggregate first, so
+       a group of copies shrinks before it is shuffled);
+    2. each distinct row stands for at most ``COPY_SPAN`` positions of the
+       series, and one window over those (one shuffle by ticker, one Window
+       node, all aggregates shared) gives every position its frames; a
+       ticker's rows there are bounded by its distinct rows, not by copies;
+    3. copies beyond ``COPY_SPAN`` all see a frame of their own row only,
+       so their values come from a projection, and they are written out in
+       chunks spread over tasks.
+
+    The rounded indicators are finished from the frame aggregates in a
+    following projection, so no aggregate is evaluated twice.
     """
-    window = series_window(order=order)
+    columns = list(dict.fromkeys(["ticker", *order, *keep, "close"]))
+    ties = [c for c in columns if c not in ("ticker", *order)]
+    collapsed = prices.select(*columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("_k"))
+
+    span = F.least(F.col("_k"), F.lit(COPY_SPAN))
+    positions = collapsed.withColumn("_j", F.explode(F.sequence(F.lit(1), span)))
+    window = series_window(order=(*order, *ties, "_j"))
     close = F.col("close")
     available = {
         **_moments(close, window, SHORT_WINDOW, "20"),
@@ -111,8 +166,14 @@ def with_indicators(prices: DataFrame, names: list[str], keep: list[str],
         "_prev": previous_close(close, window),
     }
     needed = sorted({a for n in names for a in _NEEDS[n]})
-    carried = list(dict.fromkeys(keep + (["close"] if "close" not in keep else [])))
-    staged = prices.select(*carried, *[available[a].alias(a) for a in needed])
+    framed = positions.select(*columns, *[available[a].alias(a) for a in needed])
+
+    constant = _constant_moments(close)
+    beyond = collapsed.where(F.col("_k") > F.lit(COPY_SPAN)).select(
+        *columns, (F.col("_k") - F.lit(COPY_SPAN)).alias("_extra"), *[constant[a].alias(a) for a in needed])
+    repeated = _spread_copies(beyond, "_extra").select(*columns, *needed)
+
+    staged = framed.unionByName(repeated)
     return staged.select(*keep, *[_finish(n).alias(n) for n in names])
 
 

@@ -35,5 +35,9 @@ def mart_stock_analytics(prices: DataFrame, stocks: DataFrame, as_of: _dt.date)
 
 
 def mart_ticker_summary(prices: DataFrame, stocks: DataFrame, as_of: _dt.date) -> DataFrame:
-    """Per-ticker summary of the mart. Column pruning removes the Window node."""
-    return _summary(mart_stock_analytics(prices, stocks, as_of))
+    """Per-ticker summary of the mart rows: the cleaned, enriched bars.
+
+    The summary needs no indicator, so it aggregates the joined rows
+    directly (partial aggregation before the one shuffle).
+    """
+    return _summary(enrich_prices(stg_daily_prices(prices, as_of), stg_stocks(stocks)))
