@@ -47,7 +47,8 @@ def new_rows(batch: DataFrame, stored: DataFrame, since: _dt.date | None = None,
              keys: list[str] = PRICE_KEY) -> DataFrame:
     """Batch rows whose key is not stored yet (insert-if-absent).
 
-    Stored rows are compared on the key only, never on values. ``since``
+    Stored rows are compared on the key only, never on values; a key
+    stored many times is reduced to one before the join. ``since``
     narrows the stored side to dates the batch can hold; the predicate
     reaches the Parquet scan (and partition pruning if the table is
     partitioned by date).
@@ -55,7 +56,9 @@ def new_rows(batch: DataFrame, stored: DataFrame, since: _dt.date | None = None,
     target = stored.select(*keys)
     if since is not None:
         target = target.where(F.col("price_date") >= F.lit(since))
-    return batch.join(target, on=keys, how="left_anti")
+    # Copies of a stored key collapse map-side before the join's shuffle,
+    # and the distinct keys arrive partitioned as the join needs them.
+    return batch.join(target.distinct(), on=keys, how="left_anti")
 
 
 REVISED_VALUES = ["open", "high", "low", "close", "volume"]

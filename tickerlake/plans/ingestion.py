@@ -57,7 +57,7 @@ def _frozen(spark: SparkSession, rows: DataFrame) -> DataFrame:
 
 def unseen_stocks(universe: DataFrame, stocks: DataFrame, created_at: _dt.datetime) -> DataFrame:
     """Universe rows whose ticker equals no stored (non-NULL) ticker exactly."""
-    stored = stocks.where(F.col("ticker").isNotNull()).select("ticker")
+    stored = stocks.where(F.col("ticker").isNotNull()).select("ticker").distinct()
     return (
         universe.join(stored, on="ticker", how="left_anti")
         .select("ticker", "name", "market", F.lit(created_at).cast("timestamp").alias("created_at"))
