@@ -195,3 +195,26 @@ def test_database_round_trip_keeps_values(spark, tables):
     back = jdbc.read_prices_jdbc(spark, url, "PRICES", dt.date(2026, 7, 1), dt.date(2026, 9, 30), 3, props)
     assert back.schema == DAILY_PRICES
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, tables["daily_prices"].collect()))
+
+
+def test_refresh_of_a_late_bar_recomputes_only_the_tail(spark, tables):
+    days = [dt.date(2026, 7, 1) + dt.timedelta(days=i) for i in range(100)]
+    # Two stocks rows for AAA.XC give two mart rows per day; day 70 is missing.
+    stored = [stored_bar("AAA.XC", d, f"{10 + (i * 7) % 13}.2500") for i, d in enumerate(days) if i != 70]
+    feed = [feed_bar(9, "AAA.XC", FETCH, days[70], 42.0)]
+    local = dict(tables)
+    local["daily_prices"] = spark.createDataFrame(stored, DAILY_PRICES)
+    local["price_feed"] = spark.createDataFrame(feed, PRICE_FEED)
+    local["watchlist"] = spark.createDataFrame([("AAA.XC", "Alpha")], WATCHLIST)
+    house = new_house(spark, local)
+    incremental.build_mart(spark, house, AS_OF, buckets=8)
+    report = ingestion.load_prices(spark, house, local["price_feed"], local["watchlist"], AS_OF, 6, "NMX")
+    starts = incremental.change_starts(report.new_prices, report.new_stocks, AS_OF)
+    assert [tuple(r) for r in starts.collect()] == [("AAA.XC", days[70])]
+    context = incremental.context_starts(spark.table(house.name("mart_stock_analytics")), starts)
+    # 49 rows at two rows per day reach back 25 days.
+    assert [tuple(r) for r in context.collect()] == [("AAA.XC", days[45])]
+    incremental.refresh_mart(spark, house, report.new_prices, report.new_stocks, AS_OF, buckets=8)
+    stored_mart = house.read(spark, "mart_stock_analytics")
+    rebuilt = mart_stock_analytics(house.read(spark, "daily_prices"), house.read(spark, "stocks"), AS_OF)
+    assert sorted(map(tuple, stored_mart.collect()), key=repr) == sorted(map(tuple, rebuilt.collect()), key=repr)

@@ -6,29 +6,35 @@ of a ticker only if it appended bars of that ticker (a late bar moves the
 windows of up to 49 later rows) or a stocks row with that ticker (the join
 then gives another copy of every bar). The refresh
 
-1. collects the affected tickers from the load's appended rows (a small
-   distinct set, never the bars themselves),
-2. recomputes the mart of those tickers alone, from their stored bars and
-   stocks rows, with the same plan as a full build,
-3. rewrites only the buckets that hold an affected ticker: the recomputed
-   rows plus the stored rows of the other tickers of those buckets, which
-   are copied unchanged.
-
-Rows of untouched buckets are not read or written. Because each ticker's
-history is recomputed whole, the stored mart equals a full rebuild row for
-row. The new bucket contents are checkpointed before the overwrite, since a
-table cannot be overwritten by a plan that still reads it.
+1. finds, per touched ticker, the first date whose rows can change
+   (``since``: its earliest new clean bar, or its whole history when it got
+   a stocks row), from the load's appended rows only;
+2. finds how far back the windows of those rows reach: the latest date
+   leaving 49 stored mart rows before ``since``, from per-day row counts;
+3. recomputes the mart of the touched tickers from that date on, with the
+   same plan as a full build, and keeps the rows from ``since`` on;
+4. rewrites only the buckets that hold a touched ticker: the recomputed
+   rows, the stored rows of those tickers before ``since``, and the stored
+   rows of the other tickers of those buckets, copied unchanged.
+
+Rows of untouched buckets are not read or written. Rows before ``since``
+cannot change (frames only look back) and rows from ``since`` on see the
+same frames as in a full build, so the stored mart equals a full rebuild
+row for row. The new bucket contents are checkpointed before the overwrite,
+since a table cannot be overwritten by a plan that still reads it.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerlake.operators.marts import mart_stock_analytics
-from tickerlake.schemas import MART_STOCK_ANALYTICS
+from tickerlake.operators.staging import stg_daily_prices
+from tickerlake.schemas import DAILY_PRICES, MART_STOCK_ANALYTICS
+from tickerlake.settings import LONG_WINDOW
 from tickerlake.session import shared_dir
 from tickerlake.sinks.warehouse import MART_BUCKET, Warehouse
 
@@ -36,6 +42,9 @@ from tickerlake.sinks.warehouse import MART_BUCKET, Warehouse
 # more buckets mean less collateral rewriting and more, smaller files.
 MART_BUCKETS = 256
 
+# Rows a recomputed mart row can look back on: the long frame's reach.
+CONTEXT_ROWS = LONG_WINDOW - 1
+
 
 def ticker_bucket(ticker: Column, buckets: int = MART_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(ticker), F.lit(buckets)).cast("int")
@@ -49,31 +58,78 @@ def build_mart(spark: SparkSession, house: Warehouse, as_of: _dt.date,
                                "mart_stock_analytics")
 
 
-def affected_tickers(new_prices: DataFrame, new_stocks: DataFrame) -> DataFrame:
-    """Distinct tickers that received bars or stocks rows in a load."""
+def change_starts(new_prices: DataFrame, new_stocks: DataFrame, as_of: _dt.date) -> DataFrame:
+    """(ticker, since): from which date a load can change a ticker's mart rows.
+
+    A new clean bar changes its own row and later ones, so ``since`` is the
+    ticker's earliest new clean bar; bars the cleaning filter drops change
+    nothing. A new stocks row adds a copy of every bar, so ``since`` is
+    NULL: the whole history.
+    """
+    by_bars = stg_daily_prices(new_prices, as_of).groupBy("ticker").agg(F.min("price_date").alias("since"))
+    by_stocks = (new_stocks.where(F.col("ticker").isNotNull()).select("ticker").distinct()
+                 .withColumn("since", F.lit(None).cast("date")))
+    whole = F.count_if(F.col("since").isNull()) > 0
     return (
-        new_prices.select("ticker").unionByName(new_stocks.select("ticker"))
-        .where(F.col("ticker").isNotNull()).distinct()
+        by_bars.unionByName(by_stocks).groupBy("ticker")
+        .agg(F.when(~whole, F.min("since")).alias("since"))
+    )
+
+
+def context_starts(stored_mart: DataFrame, starts: DataFrame) -> DataFrame:
+    """(ticker, context_from): the latest date that leaves CONTEXT_ROWS mart
+    rows before ``since``; NULL when the ticker has fewer (read it all).
+
+    Counts stored rows per date (one small row per ticker and day) and sums
+    them from ``since`` backwards, so no ticker's rows are gathered.
+    """
+    dated = starts.where(F.col("since").isNotNull())
+    per_day = (
+        stored_mart.select("ticker", "price_date").join(dated, on="ticker")
+        .where(F.col("price_date") < F.col("since"))
+        .groupBy("ticker", "price_date").agg(F.count(F.lit(1)).alias("_rows"))
     )
+    newest_first = Window.partitionBy("ticker").orderBy(F.desc("price_date")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    reached = per_day.withColumn("_behind", F.sum("_rows").over(newest_first)).where(
+        F.col("_behind") >= F.lit(CONTEXT_ROWS))
+    return reached.groupBy("ticker").agg(F.max("price_date").alias("context_from"))
 
 
 def refresh_mart(spark: SparkSession, house: Warehouse, new_prices: DataFrame,
                  new_stocks: DataFrame, as_of: _dt.date, buckets: int = MART_BUCKETS) -> DataFrame:
-    """Rewrite the buckets of the tickers a load touched; returns those tickers."""
-    shared_dir(spark)
-    touched = affected_tickers(new_prices, new_stocks).checkpoint(eager=True)
-    prices = house.read(spark, "daily_prices").join(touched, on="ticker", how="left_semi")
-    stocks = house.read(spark, "stocks").join(touched, on="ticker", how="left_semi")
-    recomputed = mart_stock_analytics(prices, stocks, as_of).withColumn(
-        MART_BUCKET, ticker_bucket(F.col("ticker"), buckets))
+    """Rewrite the mart rows a load can change; returns the touched tickers.
 
-    touched_buckets = touched.select(ticker_bucket(F.col("ticker"), buckets).alias(MART_BUCKET)).distinct()
+    Only rows from each ticker's ``since`` on are recomputed, with the
+    CONTEXT_ROWS rows before them read as window context; the buckets that
+    hold a touched ticker are rewritten with those rows and the stored rows
+    that cannot change.
+    """
+    shared_dir(spark)
+    starts = change_starts(new_prices, new_stocks, as_of)
     stored = spark.table(house.name("mart_stock_analytics"))
+    plan = (starts.join(context_starts(stored, starts), on="ticker", how="left")
+            .withColumn("_touched", F.lit(True)).checkpoint(eager=True))
+
+    reads_from = F.col("since").isNull() | F.col("context_from").isNull() | (
+        F.col("price_date") >= F.col("context_from"))
+    prices = (house.read(spark, "daily_prices").join(plan, on="ticker").where(reads_from)
+              .select(*DAILY_PRICES.fieldNames()))
+    stocks = house.read(spark, "stocks").join(plan.select("ticker"), on="ticker", how="left_semi")
+    changed = F.col("since").isNull() | (F.col("price_date") >= F.col("since"))
+    recomputed = (
+        mart_stock_analytics(prices, stocks, as_of)
+        .join(plan.select("ticker", "since"), on="ticker").where(changed)
+        .withColumn(MART_BUCKET, ticker_bucket(F.col("ticker"), buckets))
+        .select(*MART_STOCK_ANALYTICS.fieldNames(), MART_BUCKET)
+    )
+
+    touched_buckets = plan.select(ticker_bucket(F.col("ticker"), buckets).alias(MART_BUCKET)).distinct()
     kept = (
         stored.join(touched_buckets, on=MART_BUCKET, how="left_semi")
-        .join(touched, on="ticker", how="left_anti")
+        .join(plan.select("ticker", "since", "_touched"), on="ticker", how="left")
+        .where(F.col("_touched").isNull() | (F.col("since").isNotNull() & (F.col("price_date") < F.col("since"))))
         .select(*MART_STOCK_ANALYTICS.fieldNames(), MART_BUCKET)
     )
-    rewritten = kept.unionByName(recomputed.select(*MART_STOCK_ANALYTICS.fieldNames(), MART_BUCKET))
-    house.overwrite_partitions(rewritten.checkpoint(eager=True), "mart_stock_analytics")
-    return touched
+    house.overwrite_partitions(kept.unionByName(recomputed).checkpoint(eager=True), "mart_stock_analytics")
+    return plan.select("ticker")
