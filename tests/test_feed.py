@@ -156,3 +156,22 @@ def test_price_revisions_lists_restated_keys(spark):
         "close decimal(12,4), volume bigint")
     got = sorted((r.price_date.day, r.close, r.landed_close) for r in joins.price_revisions(batch, stored).collect())
     assert got == [(2, Decimal("1.5000"), Decimal("1.6000")), (3, Decimal("1.5000"), Decimal("1.5000"))]
+
+
+def test_late_arrivals_counts_bars_left_out_of_their_first_chance(spark):
+    from tickerlake.operators.summaries import late_arrivals
+    d = dt.datetime
+    rows = [
+        # First fetch on 07-03 carries history (07-01, 07-02): on time.
+        bar(1, "A1.csv", 1, "A", d(2026, 7, 3, 18), "2026-07-01"),
+        bar(1, "A1.csv", 2, "A", d(2026, 7, 3, 18), "2026-07-02"),
+        # Fetch on 07-06 leaves out 07-03; it lands on 07-10: 4 days late.
+        bar(2, "A2.csv", 1, "A", d(2026, 7, 6, 18), "2026-07-02"),
+        bar(3, "A3.csv", 1, "A", d(2026, 7, 10, 18), "2026-07-03"),
+        # A bar with no fetch after its date is not late.
+        bar(3, "A3.csv", 2, "A", d(2026, 7, 10, 18), "2026-07-10"),
+        bar(4, "Z.csv", 1, "Z", d(2026, 7, 3, 18), "2026-07-01"),
+    ]
+    watch = spark.createDataFrame([("A", "Alpha")], WATCHLIST)
+    got = [tuple(r) for r in late_arrivals(frame(spark, rows), watch).collect()]
+    assert got == [("A", 4, 1, 4)]

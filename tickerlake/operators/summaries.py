@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerlake.functions.coerce import bar_date
 from tickerlake.functions.decimals import price_ticks, rounded_mean, rounded_sample_std
 from tickerlake.schemas import PRICE
 
@@ -50,3 +51,36 @@ def inserted_counts(batch: DataFrame, inserted: DataFrame) -> DataFrame:
         .join(per_ticker, on="ticker", how="left")
         .select("ticker", F.coalesce("inserted", F.lit(0)).cast("bigint").alias("inserted"))
     )
+
+
+def late_arrivals(feed: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Per tracked ticker: bars landed, bars that landed late, and the largest delay.
+
+    A bar's first chance is the first day after its date on which the
+    ticker was fetched; it is late when it first landed on a later day
+    (fetches in between left it out), and its delay is the days from its
+    first chance to its first landing. Bars with no fetch after their date
+    are not late.
+
+    Per ticker, the plan works on one row per bar date and one per fetch
+    day (both bounded by the calendar): each grouping aggregates partially
+    before its shuffle, and the first chance is a window over their union.
+    """
+    dated = (feed.select("ticker", "fetched_at", bar_date(F.col("date_text")).alias("price_date"))
+             .join(watchlist.select("ticker"), on="ticker", how="left_semi"))
+    bars = (dated.where(F.col("price_date").isNotNull()).groupBy("ticker", "price_date")
+            .agg(F.to_date(F.min("fetched_at")).alias("landed_on"))
+            .select("ticker", F.col("price_date").alias("day"), F.lit(1).alias("_kind"), "landed_on"))
+    fetch_days = (dated.select("ticker", F.to_date("fetched_at").alias("day")).distinct()
+                  .select("ticker", "day", F.lit(0).alias("_kind"), F.lit(None).cast("date").alias("landed_on")))
+    # Fetch days sort before a bar of the same day, so "after" is strict.
+    later = Window.partitionBy("ticker").orderBy("day", "_kind").rowsBetween(1, Window.unboundedFollowing)
+    chance = F.min(F.when(F.col("_kind") == 0, F.col("day"))).over(later)
+    timed = (bars.unionByName(fetch_days).withColumn("_chance", chance).where(F.col("_kind") == 1)
+             .withColumn("_delay", F.when(F.col("landed_on") > F.col("_chance"),
+                                          F.datediff(F.col("landed_on"), F.col("_chance")))))
+    return timed.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("bars"),
+        F.count(F.col("_delay")).alias("late_bars"),
+        F.max("_delay").alias("max_delay_days"),
+    )

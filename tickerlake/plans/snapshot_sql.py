@@ -244,6 +244,19 @@ PRICE_REVISIONS_SQL = (
     + " OR ".join(f"d.{c} IS DISTINCT FROM b.{c}" for c in _REVISED)
 )
 
+LATE_ARRIVALS_SQL = """
+    WITH f AS (SELECT ticker, fetched_at, try_strptime(left(date_text, 10), '%Y-%m-%d')::DATE AS price_date
+               FROM price_feed WHERE ticker IN (SELECT ticker FROM watchlist)),
+    b AS (SELECT ticker, price_date, CAST(min(fetched_at) AS DATE) AS landed_on FROM f
+          WHERE price_date IS NOT NULL GROUP BY ticker, price_date),
+    d AS (SELECT DISTINCT ticker, CAST(fetched_at AS DATE) AS day FROM f),
+    c AS (SELECT b.*, (SELECT min(d.day) FROM d WHERE d.ticker = b.ticker AND d.day > b.price_date) AS chance
+          FROM b)
+    SELECT ticker, CAST(count(*) AS BIGINT) AS bars,
+           CAST(count(*) FILTER (WHERE landed_on > chance) AS BIGINT) AS late_bars,
+           CAST(max(CASE WHEN landed_on > chance THEN landed_on - chance END) AS INTEGER) AS max_delay_days
+    FROM c GROUP BY ticker"""
+
 # Query name -> statement of its result.
 STATEMENTS = {
     "ma_20d": MA_20D_SQL,
@@ -285,4 +298,5 @@ STATEMENTS = {
     "inserted_counts": INSERTED_COUNTS_SQL,
     "coerce_price_types": COERCE_PRICE_TYPES_SQL,
     "price_revisions": PRICE_REVISIONS_SQL,
+    "late_arrivals": LATE_ARRIVALS_SQL,
 }
