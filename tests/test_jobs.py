@@ -170,10 +170,10 @@ def test_stream_stores_each_key_once_across_restarts(spark, tables):
         drop.write.parquet(os.path.join(landing, f"drop-{i}"))
         start_price_stream(spark, house, os.path.join(landing, "*"), tables["watchlist"], AS_OF, 6,
                            checkpoint, available_now=True).awaitTermination()
-    reference = new_house(spark, tables, names=("daily_prices",))
+    batch_house = new_house(spark, tables, names=("daily_prices",))
     batch = feed_ops.prepare_price_batch(feed, tables["watchlist"], AS_OF, 6)
-    ingestion.insert_prices(spark, reference, batch, None)
-    assert bars(spark, house) == bars(spark, reference)
+    ingestion.insert_prices(spark, batch_house, batch, None)
+    assert bars(spark, house) == bars(spark, batch_house)
 
 
 def test_clustered_layout_round_trip(spark, tables):
