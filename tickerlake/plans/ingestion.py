@@ -86,7 +86,7 @@ def insert_prices(spark: SparkSession, house: Warehouse, batch: DataFrame,
     the appended rows. An empty batch appends nothing.
     """
     stamp = ingested_at or load_time()
-    fresh = new_rows(batch.select(*BAR_COLUMNS), house.read(spark, "daily_prices"), since=since)
+    fresh = new_rows(batch.select(*BAR_COLUMNS), house.read_prices_since(spark, since), since=since)
     fresh = _frozen(spark, fresh.withColumn("ingested_at", F.lit(stamp).cast("timestamp")))
     house.append(fresh, "daily_prices")
     return fresh.select(*DAILY_PRICES.fieldNames())

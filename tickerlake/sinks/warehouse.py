@@ -7,7 +7,9 @@ folder under the root, which must be shared by every executor.
 
 Tables:
 
-* ``stocks`` and ``daily_prices``: the two sources;
+* ``stocks`` and ``daily_prices``: the two sources; daily_prices is
+  partitioned by the month of the bar (``price_month``, hidden on read) so
+  a load's insert-if-absent reads only the months its batch can hold;
 * ``data_quality_log``: every violation of every run, partitioned by
   ``run_id`` so one run's rows are read back without scanning the others;
 * ``mart_stock_analytics``: the stored mart, partitioned by a hash bucket
@@ -27,6 +29,7 @@ from pyspark.sql import types as T
 from tickerlake.schemas import DAILY_PRICES, MART_STOCK_ANALYTICS, QUALITY_LOG, STOCKS
 
 MART_BUCKET = "ticker_bucket"
+PRICE_MONTH = "price_month"
 MART_TABLE_SCHEMA = T.StructType(
     MART_STOCK_ANALYTICS.fields + [T.StructField(MART_BUCKET, T.IntegerType())]
 )
@@ -34,7 +37,8 @@ MART_TABLE_SCHEMA = T.StructType(
 # Table name -> (schema in stored column order, partition columns).
 LAYOUTS: dict[str, tuple[T.StructType, list[str]]] = {
     "stocks": (STOCKS, []),
-    "daily_prices": (DAILY_PRICES, []),
+    "daily_prices": (
+        T.StructType(DAILY_PRICES.fields + [T.StructField(PRICE_MONTH, T.DateType())]), [PRICE_MONTH]),
     "data_quality_log": (
         T.StructType([f for f in QUALITY_LOG.fields if f.name != "run_id"]
                      + [T.StructField("run_id", T.StringType())]),
@@ -43,6 +47,12 @@ LAYOUTS: dict[str, tuple[T.StructType, list[str]]] = {
     "mart_stock_analytics": (MART_TABLE_SCHEMA, [MART_BUCKET]),
 }
 
+# Storage columns derived from a row on append: the month partition of the
+# bars lets a load read only the keys of the months its batch can hold.
+DERIVED = {
+    "daily_prices": {PRICE_MONTH: lambda: F.trunc(F.col("price_date"), "month")},
+}
+
 # Columns a read returns, in their documented order (storage-only columns,
 # such as the mart's bucket, are left out).
 PUBLIC_COLUMNS = {
@@ -70,10 +80,23 @@ class Warehouse:
         """The table as it is now, in the order of its declared schema."""
         return spark.table(self.name(table)).select(*PUBLIC_COLUMNS[table])
 
+    def read_prices_since(self, spark: SparkSession, since: _dt.date | None) -> DataFrame:
+        """Stored bars dated on or after ``since`` (all when None).
+
+        The month predicate prunes partitions, so only the folders of the
+        months from ``since`` on are listed and read.
+        """
+        rows = spark.table(self.name("daily_prices"))
+        if since is not None:
+            rows = rows.where((F.col(PRICE_MONTH) >= F.trunc(F.lit(since), "month"))
+                              & (F.col("price_date") >= F.lit(since)))
+        return rows.select(*PUBLIC_COLUMNS["daily_prices"])
+
     def append(self, rows: DataFrame, table: str) -> None:
         """Append rows, bound to the table's columns by name."""
         schema, _ = LAYOUTS[table]
-        ordered = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        derived = {k: make() for k, make in DERIVED.get(table, {}).items() if k not in rows.columns}
+        ordered = rows.withColumns(derived).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         ordered.write.mode("append").insertInto(self.name(table))
 
     def overwrite_partitions(self, rows: DataFrame, table: str) -> None:
