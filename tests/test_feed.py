@@ -175,3 +175,20 @@ def test_late_arrivals_counts_bars_left_out_of_their_first_chance(spark):
     watch = spark.createDataFrame([("A", "Alpha")], WATCHLIST)
     got = [tuple(r) for r in late_arrivals(frame(spark, rows), watch).collect()]
     assert got == [("A", 4, 1, 4)]
+
+
+def test_stocks_name_drift_and_freshness(spark):
+    from tickerlake.operators.summaries import mart_freshness
+    stamp = dt.datetime(2026, 1, 1)
+    watch = spark.createDataFrame([("A", "Alpha"), ("B", "Beta"), ("C", ""), ("D", "Delta")], WATCHLIST)
+    stocks = spark.createDataFrame(
+        [("A", "Alpha", "NMX", stamp), ("B", "Beta  ", "NMX", stamp), ("C", None, "NMX", stamp),
+         ("D", "Old Delta", None, stamp), ("D", "Delta", None, stamp)],
+        "ticker string, name string, market string, created_at timestamp")
+    got = sorted(tuple(r) for r in joins.stocks_name_drift(watch, stocks).collect())
+    assert got == [("B", "Beta", "Beta  ", True), ("C", "", None, False), ("D", "Delta", "Old Delta", False)]
+    clean = spark.createDataFrame([("A", dt.date(2026, 12, 29)), ("A", dt.date(2026, 6, 1)),
+                                   ("B", dt.date(2026, 12, 31))], "ticker string, price_date date")
+    fresh = sorted(tuple(r) for r in mart_freshness(clean, watch, AS_OF).collect())
+    assert fresh == [("A", dt.date(2026, 12, 29), 2), ("B", dt.date(2026, 12, 31), 0),
+                     ("C", None, None), ("D", None, None)]

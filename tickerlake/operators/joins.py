@@ -83,3 +83,20 @@ def price_revisions(batch: DataFrame, stored: DataFrame, keys: list[str] = PRICE
         .join(landed, on=keys, how="inner")
         .where(differs)
     )
+
+
+def stocks_name_drift(watchlist: DataFrame, stocks: DataFrame) -> DataFrame:
+    """Stored stocks rows of tracked tickers whose name differs from the configured one.
+
+    A stored name is never updated, so a renamed company keeps its old
+    name; ``trim_only`` marks rows that agree once surrounding spaces are
+    removed. One row per differing stocks row (a ticker stored twice can
+    appear twice); NULL names compare as values.
+    """
+    configured = watchlist.select("ticker", F.col("name").alias("configured_name"))
+    stored = stocks.select("ticker", F.col("name").alias("stored_name"))
+    return (
+        configured.join(stored, on="ticker", how="inner")
+        .where(~F.col("configured_name").eqNullSafe(F.col("stored_name")))
+        .withColumn("trim_only", F.coalesce(F.trim("configured_name") == F.trim("stored_name"), F.lit(False)))
+    )

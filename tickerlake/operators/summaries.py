@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -84,3 +86,17 @@ def late_arrivals(feed: DataFrame, watchlist: DataFrame) -> DataFrame:
         F.count(F.col("_delay")).alias("late_bars"),
         F.max("_delay").alias("max_delay_days"),
     )
+
+
+def mart_freshness(clean_prices: DataFrame, watchlist: DataFrame, as_of: _dt.date) -> DataFrame:
+    """Per tracked ticker: its last clean bar and how many days it lags ``as_of``.
+
+    ``clean_prices`` are the bars staging keeps. A tracked ticker with no
+    clean bar has NULL for both. The latest date per ticker is a partial
+    aggregate, so each task sends one row per ticker.
+    """
+    last = clean_prices.groupBy("ticker").agg(F.max("price_date").alias("last_clean_date"))
+    return (
+        watchlist.select("ticker").join(last, on="ticker", how="left")
+        .withColumn("days_behind", F.datediff(F.lit(as_of), F.col("last_clean_date")))
+    )

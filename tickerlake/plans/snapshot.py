@@ -287,3 +287,15 @@ def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tracked ticker: landed bars, bars that skipped a fetch before landing, largest delay."""
     return summaries.late_arrivals(_feed(spark, data_dir), _watchlist(spark, data_dir))
+
+
+def stocks_name_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored names of tracked tickers that differ from the configured names."""
+    return joins.stocks_name_drift(_watchlist(spark, data_dir), _stocks(spark, data_dir))
+
+
+def mart_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tracked ticker: last clean bar date and days behind the report date."""
+    as_of = settings.report_date(spark)
+    clean = staging.stg_daily_prices(_prices(spark, data_dir), as_of)
+    return summaries.mart_freshness(clean, _watchlist(spark, data_dir), as_of)

@@ -257,6 +257,17 @@ LATE_ARRIVALS_SQL = """
            CAST(max(CASE WHEN landed_on > chance THEN landed_on - chance END) AS INTEGER) AS max_delay_days
     FROM c GROUP BY ticker"""
 
+STOCKS_NAME_DRIFT_SQL = """
+    SELECT w.ticker, w.name AS configured_name, s.name AS stored_name,
+           coalesce(trim(w.name) = trim(s.name), false) AS trim_only
+    FROM watchlist w JOIN stocks s ON s.ticker = w.ticker
+    WHERE w.name IS DISTINCT FROM s.name"""
+
+MART_FRESHNESS_SQL = f"""
+    SELECT w.ticker, c.last_clean_date, CAST({AS_OF} - c.last_clean_date AS INTEGER) AS days_behind
+    FROM watchlist w LEFT JOIN (SELECT ticker, max(price_date) AS last_clean_date FROM daily_prices
+                                WHERE {CLEAN_FILTER} GROUP BY ticker) c ON c.ticker = w.ticker"""
+
 # Query name -> statement of its result.
 STATEMENTS = {
     "ma_20d": MA_20D_SQL,
@@ -299,4 +310,6 @@ STATEMENTS = {
     "coerce_price_types": COERCE_PRICE_TYPES_SQL,
     "price_revisions": PRICE_REVISIONS_SQL,
     "late_arrivals": LATE_ARRIVALS_SQL,
+    "stocks_name_drift": STOCKS_NAME_DRIFT_SQL,
+    "mart_freshness": MART_FRESHNESS_SQL,
 }
