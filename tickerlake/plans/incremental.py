@@ -113,7 +113,13 @@ def refresh_mart(spark: SparkSession, house: Warehouse, new_prices: DataFrame,
 
     reads_from = F.col("since").isNull() | F.col("context_from").isNull() | (
         F.col("price_date") >= F.col("context_from"))
-    prices = (house.read(spark, "daily_prices").join(plan, on="ticker").where(reads_from)
+    # One row: the earliest date any touched ticker reads from (None when
+    # one needs its whole history); it prunes the month partitions read.
+    whole, earliest = plan.agg(
+        F.count_if(F.col("since").isNull() | F.col("context_from").isNull()),
+        F.min("context_from")).first()
+    stored_prices = house.read_prices_since(spark, None if whole else earliest)
+    prices = (stored_prices.join(plan, on="ticker").where(reads_from)
               .select(*DAILY_PRICES.fieldNames()))
     stocks = house.read(spark, "stocks").join(plan.select("ticker"), on="ticker", how="left_semi")
     changed = F.col("since").isNull() | (F.col("price_date") >= F.col("since"))
