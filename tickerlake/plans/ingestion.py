@@ -92,7 +92,8 @@ def insert_prices(spark: SparkSession, house: Warehouse, batch: DataFrame,
     return fresh.select(*DAILY_PRICES.fieldNames())
 
 
-def _lookback_start(spark: SparkSession, as_of: _dt.date, months: int) -> _dt.date:
+def lookback_start_date(spark: SparkSession, as_of: _dt.date, months: int) -> _dt.date:
+    """The first bar date a load of the trailing ``months`` takes."""
     return spark.range(1).select(feed_ops.lookback_start(as_of, months)).first()[0]
 
 
@@ -106,7 +107,7 @@ def load_prices(spark: SparkSession, house: Warehouse, feed: DataFrame, watchlis
     stamp = load_time()
     new_stocks = insert_stocks(spark, house, watchlist, market, stamp)
     batch = feed_ops.prepare_price_batch(feed, watchlist, as_of, months)
-    since = _lookback_start(spark, as_of, months) if as_of is not None else None
+    since = lookback_start_date(spark, as_of, months) if as_of is not None else None
     new_prices = insert_prices(spark, house, batch, since, stamp)
     per_ticker = inserted_counts(watchlist.select("ticker"), new_prices)
     missing = missing_tickers(watchlist, feed)
