@@ -11,7 +11,8 @@ shingles. The boundary lies where a small set's subsets cost as many rows as a
 large set's lists.
 
 A list is not paired out. Its members are first compared with one centre, and
-only members left in different components are compared with each other. Every
+only members left in different components are compared with each other: pair by
+pair in short lists, in blocks by matrix products in long ones. Every
 comparison is of whole sets. Texts without words are linked with nothing; a
 text of fewer than five words has one shingle.
 
@@ -38,6 +39,11 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 #: A shingle is frequent when more than one in so many documents has it.
 FREQUENT_ONE_IN = 1_000
+#: Different centres that the lists of one group of copies choose among.
+CENTRES = 4
+#: Members from which on a list is long, and sets in a block.
+LONG_LIST = 64
+BLOCK_SETS = 256
 _COUNTED_AT_ONCE = 4_000_000
 _MISS_EXPONENT = 27.7  # -ln(1e-12)
 _HASH_BYTES = 6
@@ -167,6 +173,61 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(right, "b").join(left, "a").select("a", "b", "a_members", "b_members").mapInArrow(compare, "a long, b long")
 
 
+def _common(sets: list[np.ndarray]) -> np.ndarray:
+    """Sizes of all intersections of the sets, by products of their membership matrix."""
+    sizes = np.array([len(x) for x in sets])
+    values, column = np.unique(np.concatenate(sets), return_inverse=True)
+    row = np.repeat(np.arange(len(sets)), sizes)
+    shared = np.bincount(column, minlength=len(values)) > 1
+    place = np.cumsum(shared) - 1
+    row, column = row[shared[column]], place[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    total = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    for first in range(0, int(shared.sum()), 4096):
+        part = slice(*np.searchsorted(column, (first, first + 4096)))
+        member = np.zeros((len(sets), 4096), dtype=np.float32)
+        member[row[part], column[part] - first] = 1
+        total += member @ member.T
+    return total.astype(np.int64)
+
+
+def _linked_in_blocks(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between the members of long lists, enough to connect all that are similar.
+
+    Lists that share members form a group. Its members are dealt into blocks
+    and each two blocks are compared once, in a task of their own.
+    """
+    groups = connected(members.select(F.col("node").alias("a"), F.col("first").alias("b"))).withColumnRenamed("component", "group")
+    blocks = groups.groupBy("group").agg(F.ceil(F.count("*") / F.lit(BLOCK_SETS)).alias("blocks"))
+    dealt = groups.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    dealt = dealt.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    dealt = dealt.select("node", "group", F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j"))
+    packed = dealt.join(sets, "node").groupBy("group", "i", "j").agg(F.collect_list(F.struct("node", "members")).alias("rows")).select("rows.node", "rows.members")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for nodes, packed_sets in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                found = [_unpacked(x) for x in packed_sets]
+                sizes = np.array([len(x) for x in found])
+                similar = _similar(_common(found), sizes[:, None], sizes[None, :])
+                root = np.full(len(nodes), -1)
+                links = []
+                for first in range(len(nodes)):  # a walk over the links keeps one for each member it reaches
+                    if root[first] < 0:
+                        root[first], waiting = first, [first]
+                        while waiting:
+                            at = waiting.pop()
+                            near = np.flatnonzero(similar[at] & (root < 0))
+                            root[near] = first
+                            links += [(nodes[at], nodes[i]) for i in near]
+                            waiting += near.tolist()
+                if links:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links, strict=True)], ["a", "b"])
+
+    return packed.mapInArrow(compare, "a long, b long")
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node it is connected with, for nodes with a link.
 
@@ -209,8 +270,9 @@ def near_duplicate_components(documents: DataFrame, id_column: str = "doc_id") -
     measured = checkpointed(texts.mapInArrow(measure, "doc_id long, size long, node long, keys array<long>"))
     nodes = measured.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("size").alias("size"))
     lists = measured.where("node IS NOT NULL").select("node", "size", F.explode("keys").alias("key")).distinct()
-    centres = lists.groupBy("key").agg(F.min(F.struct("node", "size")).alias("centre"), F.count("*").alias("n")).where("n > 1")
-    met = checkpointed(lists.join(centres, "key").select("key", "node", "size", F.col("centre.node").alias("centre"), F.col("centre.size").alias("centre_size")))
+    drawn = F.xxhash64(F.pmod("key", F.lit(CENTRES)), "node")
+    centres = lists.groupBy("key").agg(F.min_by(F.struct("node", "size"), F.struct(drawn, "node")).alias("centre"), F.count("*").alias("n")).where("n > 1")
+    met = checkpointed(lists.join(centres, "key").select("key", "n", "node", "size", F.col("centre.node").alias("centre"), F.col("centre.size").alias("centre_size")))
 
     involved = met.select("node").distinct().join(nodes, "node").select("node", "doc_id")
 
@@ -224,13 +286,14 @@ def near_duplicate_components(documents: DataFrame, id_column: str = "doc_id") -
     links = checkpointed(_linked(to_centre, sets))
     labels = connected(links)
 
-    labelled = met.join(labels, "node", "left").select("key", "node", "size", F.coalesce("component", "node").alias("component"))
-    split = labelled.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("key")
-    apart = labelled.join(split, "key")
-    other = apart.select("key", F.col("node").alias("b"), F.col("size").alias("b_size"), F.col("component").alias("b_component"))
-    crossing = apart.join(other, "key").where("node < b AND component <> b_component").where(_sizes_fit("size", "b_size")).select(F.col("node").alias("a"), "b").distinct()
-    rest = crossing.join(to_centre, ["a", "b"], "left_anti")
-    labels = connected(links.union(_linked(rest, sets)))
+    labelled = met.join(labels, "node", "left").select("key", "n", "node", "size", F.coalesce("component", "node").alias("component"))
+    split = labelled.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.min("node").alias("first")).where("x <> y").select("key", "first")
+    apart = checkpointed(labelled.join(split, "key"))
+    short = apart.where(F.col("n") <= LONG_LIST)
+    other = short.select("key", F.col("node").alias("b"), F.col("size").alias("b_size"), F.col("component").alias("b_component"))
+    crossing = short.join(other, "key").where("node < b AND component <> b_component").where(_sizes_fit("size", "b_size")).select(F.col("node").alias("a"), "b").distinct()
+    found = _linked(crossing, sets).union(_linked_in_blocks(apart.where(F.col("n") > LONG_LIST), sets))
+    labels = connected(links.union(found))
 
     named = measured.select("doc_id", "size", "node").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
