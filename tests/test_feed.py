@@ -107,6 +107,24 @@ def test_normalize_columns_binds_vendor_layouts(spark):
     assert got.columns == ["date_text", "open", "high", "low", "close", "adj_close", "volume"]
 
 
+def test_normalize_columns_gives_a_row_per_ticker_of_the_header(spark):
+    frame = spark.createDataFrame(
+        [("Ticker", "AAA", "BBB", "AAA"), ("2026-07-02", "1.5", "2.5", "10"), ("2026-07-03", "3.5", None, "11")],
+        ["Date", "('Close', 'AAA')", "('Close', 'BBB')", "('Volume', 'AAA')"])
+    got = feed.normalize_columns(frame)
+    assert got.columns == ["ticker", "date_text", "close", "volume"]
+    assert sorted(map(tuple, got.collect()), key=repr) == [
+        ("AAA", "2026-07-02", 1.5, 10.0), ("AAA", "2026-07-03", 3.5, 11.0),
+        ("BBB", "2026-07-02", 2.5, None), ("BBB", "2026-07-03", None, None)]
+
+
+def test_feed_is_reduced_before_it_meets_the_watchlist(spark, data_root):
+    landed = spark.read.parquet(f"{data_root}/sf0.001/price_feed.parquet")
+    watchlist = spark.read.parquet(f"{data_root}/sf0.001/watchlist.parquet")
+    plan = feed.prepare_price_batch(landed, watchlist, AS_OF, 6)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join LeftSemi") < plan.index("Aggregate [ticker")
+
+
 def test_lookback_keeps_boundary_and_future(spark):
     prices = spark.createDataFrame(
         [("A", dt.date(2026, 6, 29)), ("A", dt.date(2026, 6, 30)), ("A", dt.date(2027, 2, 1))],

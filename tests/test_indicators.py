@@ -140,11 +140,22 @@ def test_many_copies_of_a_row_match_brute_force(spark, monkeypatch):
         price = None if c is None else Decimal(c)
         rows += [("A", dt.date(2026, 1, 1) + dt.timedelta(days=day), price, price, price, price, 10, STAMP)] * k
     frame = spark.createDataFrame(rows, DAILY_PRICES)
-    got = indicators.with_indicators(
-        frame, ["ma_20d", "ma_50d", "prev_close", "daily_return_pct", "volatility_20d"], ["price_date"])
-    got = sorted(((r.price_date, r.ma_20d, r.ma_50d, r.prev_close, r.daily_return_pct, r.volatility_20d)
-                  for r in got.collect()), key=repr)
+    counted = frame.groupBy("ticker", "price_date", "close").count()
+    names = ["ma_20d", "ma_50d", "prev_close", "daily_return_pct", "volatility_20d"]
+    results = [indicators.with_indicators(frame, names, ["price_date"]),
+               indicators.with_indicators(counted, names, ["price_date"], copies="count")]
     days = [dt.date(2026, 1, 1) + dt.timedelta(days=day) for day, (_, k) in enumerate(plan) for _ in range(k)]
     expected = sorted(((d, *v) for d, v in zip(days, brute(closes))), key=repr)
-    assert len(got) == len(closes)
-    assert got == expected
+    for result in results:
+        got = sorted(((r.price_date, r.ma_20d, r.ma_50d, r.prev_close, r.daily_return_pct, r.volatility_20d)
+                      for r in result.collect()), key=repr)
+        assert len(got) == len(closes)
+        assert got == expected
+
+
+def test_raw_indicators_take_one_shuffle_and_one_window(spark):
+    frame = spark.createDataFrame(series("A", ["1.0000", "2.0000"]), DAILY_PRICES)
+    plan = indicators.moving_averages(frame)._jdf.queryExecution().sparkPlan().toString()
+    executed = indicators.moving_averages(frame)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Window [") == 1
+    assert executed.count("Exchange hashpartitioning") == 1

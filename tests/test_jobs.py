@@ -16,7 +16,7 @@ from tickerlake.plans import incremental, ingestion, layout, publish
 from tickerlake.plans import quality as quality_job
 from tickerlake.schemas import DAILY_PRICES, MART_STOCK_ANALYTICS, PRICE_FEED, STOCKS, WATCHLIST
 from tickerlake.session import fresh_dir
-from tickerlake.sinks.warehouse import open_warehouse
+from tickerlake.sinks.warehouse import load_time, open_warehouse
 from tickerlake.sources import jdbc
 from tickerlake.streaming.ingest import start_price_stream
 
@@ -218,3 +218,32 @@ def test_refresh_of_a_late_bar_recomputes_only_the_tail(spark, tables):
     stored_mart = house.read(spark, "mart_stock_analytics")
     rebuilt = mart_stock_analytics(house.read(spark, "daily_prices"), house.read(spark, "stocks"), AS_OF)
     assert sorted(map(tuple, stored_mart.collect()), key=repr) == sorted(map(tuple, rebuilt.collect()), key=repr)
+
+
+def test_pending_refresh_equals_rebuild_whatever_was_loaded_before(spark, tables):
+    def mart(house):
+        return sorted(map(tuple, house.read(spark, "mart_stock_analytics").collect()), key=repr)
+
+    house = new_house(spark, tables)
+    earlier = dt.date(2026, 8, 15)
+    incremental.build_mart(spark, house, earlier, buckets=16)
+    load(spark, house, tables)  # stops before its refresh
+    incremental.build_mart(spark, house, earlier)
+    load(spark, house, tables)
+    incremental.refresh_pending(spark, house, AS_OF)
+    refreshed = mart(house)
+    incremental.build_mart(spark, house, AS_OF, buckets=4)
+    assert refreshed == mart(house)
+
+
+def test_load_report_names_every_tracked_ticker(spark, tables):
+    house = new_house(spark, tables)
+    load(spark, house, tables)
+    rows = {r.ticker: (r.inserted > 0, r.landed) for r in house.read(spark, "load_report").collect()}
+    assert rows == {"AAA.XC": (True, True), "BBB.XC": (True, True), "CCC.XC": (False, False)}
+
+
+def test_load_time_is_an_instant_in_any_time_zone(spark):
+    stamp = dt.datetime(2026, 7, 1, 12, tzinfo=dt.timezone(dt.timedelta(hours=9)))
+    assert spark.range(1).select(F.unix_seconds(F.lit(stamp).cast("timestamp"))).first()[0] == int(stamp.timestamp())
+    assert load_time().tzinfo is not None

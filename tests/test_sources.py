@@ -53,3 +53,10 @@ def test_parquet_with_renamed_column_is_rejected(spark):
     good.write.parquet(os.path.join(folder, "mixed", "a"))
     with pytest.raises(FeedSchemaError):
         scan_price_files(spark, os.path.join(folder, "mixed", "*"))
+
+
+def test_json_with_renamed_column_is_rejected(spark):
+    folder = fresh_dir(spark, "json-feed")
+    spark.range(2).selectExpr("id AS fetch_id", "'A' AS ticker", "1.5 AS closing").write.json(folder)
+    with pytest.raises(FeedSchemaError, match="closing"):
+        scan_price_files(spark, folder, "json")

@@ -11,6 +11,7 @@ Jobs:
 * ``publish``   (re)create the eight views and print their row counts
 * ``pipeline``  load, quality, publish and the source tests in one application
 * ``mart``      build the stored mart, or with ``--refresh`` refresh it after a load
+* ``test``      run the source tests, print them and fail if one fails
 * ``stream``    continuous load of files landing under ``--feed``
 
 The warehouse root must be a folder every executor can reach; lineage cuts
@@ -21,7 +22,11 @@ from __future__ import annotations
 
 import argparse
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from tickerlake import settings
+from tickerlake.operators.contracts import raise_on_failures, source_tests
 from tickerlake.plans import incremental, ingestion, pipeline, publish
 from tickerlake.plans import quality as quality_job
 from tickerlake.schemas import WATCHLIST
@@ -33,7 +38,7 @@ from tickerlake.streaming.ingest import start_price_stream
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="tickerlake", description=__doc__.split("\n\n")[0])
-    p.add_argument("job", choices=["load", "backfill", "quality", "publish", "pipeline", "mart", "stream"])
+    p.add_argument("job", choices=["load", "backfill", "quality", "publish", "pipeline", "mart", "test", "stream"])
     p.add_argument("--warehouse", required=True, help="root folder of the stored tables")
     p.add_argument("--database", default="tickerlake", help="catalog database of the stored tables")
     p.add_argument("--feed", help="landed vendor files (folder or glob)")
@@ -47,6 +52,11 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
+def show_totals(inserted: DataFrame) -> None:
+    """Print a load's totals; its counts per ticker are in the table load_report."""
+    inserted.agg(F.count("*").alias("tickers"), F.sum("inserted").alias("bars_added")).show()
+
+
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = build_session("tickerlake-" + args.job)
@@ -62,9 +72,9 @@ def main(argv: list[str] | None = None) -> None:
         return spark.read.schema(WATCHLIST).parquet(args.watchlist)
 
     if args.job == "load":
-        ingestion.run_ingestion(spark, house, feed(), watchlist(), as_of, months, market).show(1000, False)
+        show_totals(ingestion.run_ingestion(spark, house, feed(), watchlist(), as_of, months, market))
     elif args.job == "backfill":
-        ingestion.backfill_prices(spark, house, feed(), watchlist(), market).show(1000, False)
+        show_totals(ingestion.backfill_prices(spark, house, feed(), watchlist(), market))
     elif args.job == "quality":
         quality_job.run_quality_checks(spark, house, as_of).show(truncate=False)
     elif args.job == "publish":
@@ -73,10 +83,15 @@ def main(argv: list[str] | None = None) -> None:
         pipeline.run_end_to_end(spark, house, feed(), watchlist(), as_of, months, market).quality.show()
     elif args.job == "mart":
         if args.refresh:
-            load = ingestion.load_prices(spark, house, feed(), watchlist(), as_of, months, market)
-            incremental.refresh_mart(spark, house, load.new_prices, load.new_stocks, as_of)
+            if args.feed:
+                ingestion.load_prices(spark, house, feed(), watchlist(), as_of, months, market)
+            incremental.refresh_pending(spark, house, as_of)
         else:
             incremental.build_mart(spark, house, as_of)
+    elif args.job == "test":
+        results = source_tests(house.read(spark, "daily_prices"), house.read(spark, "stocks")).cache()
+        results.show(truncate=False)
+        raise_on_failures(results)
     elif args.job == "stream":
         query = start_price_stream(spark, house, args.feed, watchlist(), as_of, months, args.checkpoint,
                                    args.feed_format, available_now=args.once)

@@ -98,10 +98,11 @@ def prepare_price_batch(feed: DataFrame, watchlist: DataFrame, as_of: _dt.date |
                         months: int) -> DataFrame:
     """One clean-typed bar per tracked ticker and day, ready to store.
 
-    Untracked tickers are dropped first (semi-join), then bars older than
-    the lookback (``as_of=None`` keeps every date), then the first arrival
-    of each (ticker, price_date) is kept and only those rows are adjusted
-    and typed.
+    Bars older than the lookback are dropped (``as_of=None`` keeps every
+    date), then the first arrival of each (ticker, price_date) is kept.
+    Only those rows meet the watchlist, so however large it is, a ticker
+    that fills much of the feed is reduced before anything is shuffled by
+    ticker. What is left is adjusted and typed.
 
     The lookback is also stated on the raw text: date_text starts with the
     ISO date, so ``date_text >= start`` holds exactly when the date does,
@@ -116,9 +117,9 @@ def prepare_price_batch(feed: DataFrame, watchlist: DataFrame, as_of: _dt.date |
         rows = rows.where(F.col("price_date") >= lookback_start(as_of, months))
     else:
         rows = rows.where(F.col("price_date").isNotNull())
-    tracked = rows.join(watchlist.select("ticker"), on="ticker", how="left_semi")
-    first = first_write_wins(tracked)
-    return coerce_price_types(adjust_prices(first), FEED_PRICES).select(*BAR_COLUMNS)
+    first = first_write_wins(rows)
+    tracked = first.join(watchlist.select("ticker"), on="ticker", how="left_semi")
+    return coerce_price_types(adjust_prices(tracked), FEED_PRICES).select(*BAR_COLUMNS)
 
 
 # Vendor header spellings, lower-cased with spaces and underscores removed,
@@ -145,6 +146,35 @@ def _first_level(name: str) -> str:
     return text
 
 
+def _second_level(name: str) -> str | None:
+    """Second level of a flattened two-level header: "('Close', 'X')" -> "X"."""
+    text = name.strip()
+    tuple_form = re.match(r"^\(\s*'[^']*'\s*,\s*'([^']*)'", text)
+    if tuple_form:
+        return tuple_form.group(1) or None
+    for sep in ("|", "/", ":"):
+        if sep in text:
+            return text.split(sep, 1)[1].strip() or None
+    return None
+
+
+def _one_row_per_ticker(frame: DataFrame) -> DataFrame:
+    """A frame with columns of several tickers, as one row per ticker and line."""
+    own: dict[str, dict[str, str]] = {}
+    for column in frame.columns:
+        ticker, meaning = _second_level(column), HEADER_ALIASES.get(header_key(column))
+        if ticker and meaning not in (None, "date_text", "ticker"):
+            own.setdefault(ticker, {}).setdefault(meaning, column)
+    if len(own) < 2:
+        return frame
+    meanings = sorted({m for columns in own.values() for m in columns})
+    shared = [F.col(f"`{c}`") for c in frame.columns if not any(c in columns.values() for columns in own.values())]
+    bars = [F.struct(F.lit(ticker).alias("ticker"), *[
+        (F.col(f"`{columns[m]}`").cast("string") if m in columns else F.lit(None).cast("string")).alias(m)
+        for m in meanings]) for ticker, columns in own.items()]
+    return frame.select(*shared, F.inline(F.array(*bars)))
+
+
 def header_key(name: str) -> str:
     return re.sub(r"[\s_]+", "", _first_level(name)).lower()
 
@@ -153,12 +183,14 @@ def normalize_columns(frame: DataFrame) -> DataFrame:
     """Bind a vendor frame's columns to the feed's names, whatever the layout.
 
     Handles capitalised or reordered names, a written-out date index, and
-    two-level headers (only the first level is kept). Lines that are the
+    two-level headers. Where the second level names several tickers, each
+    line gives one row per ticker, with its ``ticker``. Lines that are the
     second and third rows of a two-level header ("Ticker,...", "Date,,,")
     carry no date and are dropped. Prices and volume become doubles with
     NaN kept. Columns with no known meaning (other than the feed's
     bookkeeping columns) are dropped.
     """
+    frame = _one_row_per_ticker(frame)
     renames: dict[str, str] = {}
     for column in frame.columns:
         target = column if column in PRICE_FEED.fieldNames() else HEADER_ALIASES.get(header_key(column))

@@ -3,9 +3,9 @@
 A series is one ticker's rows ordered by ``price_date``. Frames count rows,
 not calendar days, and may be shorter at the start of a series. All
 indicators of one select share a single window specification, so Catalyst
-plans them as one Window node; copies of a row are counted before the
-window, so a large group of copies never lands in one task (see
-:func:`with_indicators`).
+plans them as one shuffle and one Window node. Rows that stand for several
+copies carry their number, so a large group of copies never lands in one task
+(see :func:`with_indicators`).
 """
 
 from __future__ import annotations
@@ -42,36 +42,6 @@ def _moments(close: Column, window: WindowSpec, rows: int, tag: str) -> dict[str
     }
 
 
-def moving_average(close: Column, window: WindowSpec, rows: int) -> Column:
-    """Mean of the non-NULL closes in the row and up to ``rows - 1`` before it.
-
-    A NULL close takes a slot in the frame but is not averaged; NULL when
-    the frame has no close at all.
-    """
-    frame = _trailing(window, rows)
-    return rounded_mean(F.sum(close).over(frame), F.count(close).over(frame))
-
-
-def previous_close(close: Column, window: WindowSpec) -> Column:
-    """Close of the immediately preceding row; NULLs are not skipped."""
-    return F.lag(close, 1).over(window)
-
-
-def daily_return_pct(close: Column, window: WindowSpec) -> Column:
-    """Percent change from the previous row's close, 4 places."""
-    return rounded_return_pct(close, previous_close(close, window))
-
-
-def rolling_volatility(close: Column, window: WindowSpec, rows: int) -> Column:
-    """Sample standard deviation of the non-NULL closes in the frame.
-
-    This is the spread of the close price itself, not of returns, and is
-    not annualised. NULL below two values.
-    """
-    m = _moments(close, window, rows, "")
-    return rounded_sample_std(m["_n"], m["_ts"], m["_tq"])
-
-
 # Window aggregates each indicator needs, and how it is finished from them.
 _NEEDS = {
     "ma_20d": ["_n20", "_sum20"],
@@ -129,52 +99,52 @@ def _spread_copies(rows: DataFrame, count: str) -> DataFrame:
 
 
 def with_indicators(prices: DataFrame, names: list[str], keep: list[str],
-                    order: tuple[str, ...] = ("price_date",)) -> DataFrame:
+                    order: tuple[str, ...] = ("price_date",), copies: str | None = None) -> DataFrame:
     """``keep`` columns followed by the named indicators, in that order.
 
     Rows are ordered per ticker by ``order``; later columns of ``order``
     only break ties between rows of one date, and remaining ties are
     broken on the other columns (copies of a row are interchangeable).
 
-    Plan, built so that no ticker and no group of copies has to fit one
-    task:
-
-    1. identical rows are counted (a map-side partial aggregate first, so
-       a group of copies shrinks before it is shuffled);
-    2. each distinct row stands for at most ``COPY_SPAN`` positions of the
-       series, and one window over those (one shuffle by ticker, one Window
-       node, all aggregates shared) gives every position its frames; a
-       ticker's rows there are bounded by its distinct rows, not by copies;
-    3. copies beyond ``COPY_SPAN`` all see a frame of their own row only,
-       so their values come from a projection, and they are written out in
-       chunks spread over tasks.
+    Without ``copies`` each row is one position of its series, and the plan
+    is one shuffle by ticker and one Window. With it, that column says how
+    many copies a row stands for. Each row then takes at most ``COPY_SPAN``
+    positions in the window. Copies beyond these all see a frame of their own
+    row only, so their values come from a projection, and they are written
+    out in chunks spread over tasks.
 
     The rounded indicators are finished from the frame aggregates in a
     following projection, so no aggregate is evaluated twice.
     """
     columns = list(dict.fromkeys(["ticker", *order, *keep, "close"]))
     ties = [c for c in columns if c not in ("ticker", *order)]
-    collapsed = prices.select(*columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("_k"))
-
-    span = F.least(F.col("_k"), F.lit(COPY_SPAN))
-    positions = collapsed.withColumn("_j", F.explode(F.sequence(F.lit(1), span)))
-    window = series_window(order=(*order, *ties, "_j"))
+    if copies is None:
+        positions = prices.select(*columns)
+        window = series_window(order=(*order, *ties))
+    else:
+        counted = prices.select(*columns, F.col(copies).alias("_k"))
+        span = F.least(F.col("_k"), F.lit(COPY_SPAN)).cast("int")
+        positions = counted.withColumn("_j", F.explode(F.sequence(F.lit(1), span)))
+        window = series_window(order=(*order, *ties, "_j"))
     close = F.col("close")
     available = {
         **_moments(close, window, SHORT_WINDOW, "20"),
         **_moments(close, window, LONG_WINDOW, "50"),
-        "_prev": previous_close(close, window),
+        "_prev": F.lag(close, 1).over(window),
     }
     needed = sorted({a for n in names for a in _NEEDS[n]})
     framed = positions.select(*columns, *[available[a].alias(a) for a in needed])
 
+    finished = [*keep, *[_finish(n).alias(n) for n in names]]
+    if copies is None:
+        return framed.select(*finished)
+
     constant = _constant_moments(close)
-    beyond = collapsed.where(F.col("_k") > F.lit(COPY_SPAN)).select(
+    beyond = counted.where(F.col("_k") > F.lit(COPY_SPAN)).select(
         *columns, (F.col("_k") - F.lit(COPY_SPAN)).alias("_extra"), *[constant[a].alias(a) for a in needed])
     repeated = _spread_copies(beyond, "_extra").select(*columns, *needed)
 
-    staged = framed.unionByName(repeated)
-    return staged.select(*keep, *[_finish(n).alias(n) for n in names])
+    return framed.unionByName(repeated).select(*finished)
 
 
 def ma_20d(prices: DataFrame) -> DataFrame:

@@ -36,13 +36,26 @@ def ticker_summary(prices: DataFrame) -> DataFrame:
     return prices.groupBy("ticker").agg(*close_measures())
 
 
-def mart_ticker_summary(mart: DataFrame) -> DataFrame:
-    """The measures per (ticker, name, market) over the cleaned mart rows.
+def mart_ticker_summary(clean_prices: DataFrame, counted_stocks: DataFrame) -> DataFrame:
+    """The measures per (ticker, name, market) over the cleaned bars.
 
-    NULL name and market form their own group; each joined copy of a bar
-    counts.
+    NULL name and market form their own group. ``counted_stocks`` holds each
+    distinct (ticker, name, market) with its number of ``copies``; a bar counts
+    once for each. Bars are summed per ticker before they meet the stocks, so
+    no copy is ever written out.
     """
-    return mart.groupBy("ticker", "name", "market").agg(*close_measures())
+    close, ticks = F.col("close"), price_ticks(F.col("close"))
+    sums = clean_prices.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count(close).alias("_n"), F.sum(close).alias("_sum"),
+        F.sum(ticks).alias("_ts"), F.sum(ticks * ticks).alias("_tq"),
+        F.min(close).cast(PRICE).alias("min_close"), F.max(close).cast(PRICE).alias("max_close"),
+        F.min("price_date").alias("from_date"), F.max("price_date").alias("to_date"))
+    k = F.coalesce("copies", F.lit(1)).cast("bigint")
+    return sums.join(counted_stocks, on="ticker", how="left").select(
+        "ticker", "name", "market", (F.col("_rows") * k).alias("trading_days"), "min_close", "max_close",
+        rounded_mean(F.col("_sum"), F.col("_n")).alias("avg_close"),
+        rounded_sample_std(F.col("_n") * k, F.col("_ts") * k, F.col("_tq") * k).alias("std_close"),
+        "from_date", "to_date")
 
 
 def inserted_counts(batch: DataFrame, inserted: DataFrame) -> DataFrame:
@@ -66,10 +79,10 @@ def late_arrivals(feed: DataFrame, watchlist: DataFrame) -> DataFrame:
 
     Per ticker, the plan works on one row per bar date and one per fetch
     day (both bounded by the calendar): each grouping aggregates partially
-    before its shuffle, and the first chance is a window over their union.
+    before its shuffle and meets the watchlist after it, and the first
+    chance is a window over their union.
     """
-    dated = (feed.select("ticker", "fetched_at", bar_date(F.col("date_text")).alias("price_date"))
-             .join(watchlist.select("ticker"), on="ticker", how="left_semi"))
+    dated = feed.select("ticker", "fetched_at", bar_date(F.col("date_text")).alias("price_date"))
     bars = (dated.where(F.col("price_date").isNotNull()).groupBy("ticker", "price_date")
             .agg(F.to_date(F.min("fetched_at")).alias("landed_on"))
             .select("ticker", F.col("price_date").alias("day"), F.lit(1).alias("_kind"), "landed_on"))
@@ -78,7 +91,8 @@ def late_arrivals(feed: DataFrame, watchlist: DataFrame) -> DataFrame:
     # Fetch days sort before a bar of the same day, so "after" is strict.
     later = Window.partitionBy("ticker").orderBy("day", "_kind").rowsBetween(1, Window.unboundedFollowing)
     chance = F.min(F.when(F.col("_kind") == 0, F.col("day"))).over(later)
-    timed = (bars.unionByName(fetch_days).withColumn("_chance", chance).where(F.col("_kind") == 1)
+    tracked = bars.unionByName(fetch_days).join(watchlist.select("ticker"), on="ticker", how="left_semi")
+    timed = (tracked.withColumn("_chance", chance).where(F.col("_kind") == 1)
              .withColumn("_delay", F.when(F.col("landed_on") > F.col("_chance"),
                                           F.datediff(F.col("landed_on"), F.col("_chance")))))
     return timed.groupBy("ticker").agg(

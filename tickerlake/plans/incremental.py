@@ -55,7 +55,30 @@ def build_mart(spark: SparkSession, house: Warehouse, as_of: _dt.date,
     """Full build: compute the mart over the stored tables and store it."""
     mart = mart_stock_analytics(house.read(spark, "daily_prices"), house.read(spark, "stocks"), as_of)
     house.overwrite_partitions(mart.withColumn(MART_BUCKET, ticker_bucket(F.col("ticker"), buckets)),
-                               "mart_stock_analytics")
+                               "mart_stock_analytics", others="drop")
+
+
+def pending_changes(spark: SparkSession, house: Warehouse, as_of: _dt.date) -> tuple[DataFrame, DataFrame]:
+    """Stored bars and stocks rows that the stored mart does not show yet.
+
+    They are found by comparing keys, so bars of any earlier load, of a load
+    that stopped before its refresh, or dated up to a later report date are
+    among them.
+    """
+    stored = house.read(spark, "mart_stock_analytics")
+    clean = stg_daily_prices(house.read(spark, "daily_prices"), as_of)
+    bars = clean.join(stored.select("ticker", "price_date").distinct(), ["ticker", "price_date"], "left_anti")
+    shown = stored.select("ticker", F.struct("name", "market").alias("_shown")).distinct()
+    stocks = house.read(spark, "stocks").join(stored.select("ticker").distinct(), "ticker", "left_semi")
+    known = shown.withColumnRenamed("ticker", "_ticker")
+    fresh = stocks.join(known, (F.col("ticker") == F.col("_ticker")) & F.struct("name", "market").eqNullSafe(F.col("_shown")), "left_anti")
+    return bars.select(*DAILY_PRICES.fieldNames()), fresh
+
+
+def refresh_pending(spark: SparkSession, house: Warehouse, as_of: _dt.date) -> DataFrame:
+    """Bring the stored mart up to the stored tables; returns the touched tickers."""
+    bars, stocks = pending_changes(spark, house, as_of)
+    return refresh_mart(spark, house, bars, stocks, as_of)
 
 
 def change_starts(new_prices: DataFrame, new_stocks: DataFrame, as_of: _dt.date) -> DataFrame:

@@ -34,10 +34,6 @@ from tickerlake.sources.universe import ticker_universe
 
 log = logging.getLogger(__name__)
 
-# How many missing tickers a load names in its log line (the count is
-# always complete).
-MISSING_EXAMPLES = 20
-
 
 class LoadReport(NamedTuple):
     """What one load did: rows appended per watchlist ticker, and the
@@ -110,17 +106,20 @@ def load_prices(spark: SparkSession, house: Warehouse, feed: DataFrame, watchlis
     since = lookback_start_date(spark, as_of, months) if as_of is not None else None
     new_prices = insert_prices(spark, house, batch, since, stamp)
     per_ticker = inserted_counts(watchlist.select("ticker"), new_prices)
-    missing = missing_tickers(watchlist, feed)
-    _report_missing(missing)
+    missing = _frozen(spark, missing_tickers(watchlist, feed))
+    report_load(house, per_ticker, missing, stamp)
     return LoadReport(per_ticker, missing, new_stocks, new_prices)
 
 
-def _report_missing(missing: DataFrame) -> None:
-    examples = [r["ticker"] for r in missing.limit(MISSING_EXAMPLES).collect()]
-    if examples:
-        total = missing.count()
-        log.warning("no landed bars for %d tracked tickers, e.g. %s; the load goes on",
-                    total, ", ".join(examples))
+def report_load(house: Warehouse, per_ticker: DataFrame, missing: DataFrame, loaded_at: _dt.datetime) -> None:
+    """Append one row per tracked ticker to ``load_report``: bars added, and whether the vendor sent any."""
+    absent = missing.select("ticker", F.lit(False).alias("landed"))
+    house.append(per_ticker.join(absent, on="ticker", how="left").select(
+        F.lit(loaded_at).cast("timestamp").alias("loaded_at"), "ticker", "inserted",
+        F.coalesce("landed", F.lit(True)).alias("landed")), "load_report")
+    total = missing.count()
+    if total:
+        log.warning("no landed bars for %d tracked tickers; load_report names them, the load goes on", total)
 
 
 def run_ingestion(spark: SparkSession, house: Warehouse, feed: DataFrame, watchlist: DataFrame,

@@ -26,6 +26,7 @@ def write_clustered_prices(prices: DataFrame, table: str, location: str,
     """Store ``prices`` as a bucketed, sorted Parquet table at ``location``."""
     (
         prices.select(*DAILY_PRICES.fieldNames())
+        .repartition(buckets, "ticker")  # the buckets' own hash: one file each
         .write.format("parquet")
         .bucketBy(buckets, "ticker")
         .sortBy("ticker", "price_date")

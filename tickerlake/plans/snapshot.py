@@ -8,6 +8,8 @@ session (see :mod:`tickerlake.settings`).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,9 @@ from tickerlake.sources.tables import table_path
 from tickerlake.sources.universe import ticker_universe as _ticker_universe
 
 
+log = logging.getLogger(__name__)
+
+
 def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "daily_prices")
 
@@ -178,8 +183,10 @@ def source_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 # Sources and reads ------------------------------------------------------------
 
 def scan_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full scan of the stored bars with the declared schema (stocks is scanned alike)."""
-    prices, _stocks_table = _scan_raw_tables(spark, data_dir)
+    """Full scan of the stored bars with the declared schema; stocks is scanned alike and its size logged."""
+    prices, stocks = _scan_raw_tables(spark, data_dir)
+    every_value = F.xxhash64(*stocks.columns)
+    log.info("stocks holds %d rows", stocks.agg(F.count(every_value)).first()[0])
     return prices
 
 

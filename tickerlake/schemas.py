@@ -83,3 +83,10 @@ TABLE_SCHEMAS = {
 
 BAR_COLUMNS = ["ticker", "price_date", "open", "high", "low", "close", "volume"]
 PRICE_KEY = ["ticker", "price_date"]
+
+LOAD_REPORT = T.StructType([
+    T.StructField("loaded_at", T.TimestampType()),
+    T.StructField("ticker", T.StringType()),
+    T.StructField("inserted", T.LongType()),
+    T.StructField("landed", T.BooleanType()),
+])

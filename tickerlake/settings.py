@@ -7,6 +7,7 @@ beside it (for example ``--conf spark.tickerlake.asOf=2027-01-29``).
 from __future__ import annotations
 
 import datetime as _dt
+import os
 
 from pyspark.sql import SparkSession
 
@@ -19,9 +20,10 @@ LOOKBACK_MONTHS = 6
 LOOKBACK_CONF = "spark.tickerlake.lookbackMonths"
 
 # Closing date of the current reporting period: bars dated after it are
-# "future" and are left out of the cleaned layer.
-REPORT_DATE = "2026-12-31"
+# "future" and are left out of the cleaned layer. Today, unless the session
+# or the environment names another one.
 REPORT_DATE_CONF = "spark.tickerlake.asOf"
+REPORT_DATE_ENV = "TICKERLAKE_AS_OF"
 
 # Ticker whose newest-first history the per-ticker read serves by default.
 HISTORY_TICKER = "QNDX.XC"
@@ -41,7 +43,8 @@ def as_date(value: _dt.date | str) -> _dt.date:
 
 
 def report_date(spark: SparkSession) -> _dt.date:
-    return as_date(spark.conf.get(REPORT_DATE_CONF, REPORT_DATE))
+    named = spark.conf.get(REPORT_DATE_CONF, None) or os.environ.get(REPORT_DATE_ENV)
+    return as_date(named) if named else _dt.date.today()
 
 
 def lookback_months(spark: SparkSession) -> int:

@@ -13,7 +13,9 @@ Tables:
 * ``data_quality_log``: every violation of every run, partitioned by
   ``run_id`` so one run's rows are read back without scanning the others;
 * ``mart_stock_analytics``: the stored mart, partitioned by a hash bucket
-  of the ticker so a refresh rewrites only the buckets it touches.
+  of the ticker so a refresh rewrites only the buckets it touches;
+* ``load_report``: per load and tracked ticker, the bars added and whether
+  the vendor sent any.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickerlake.schemas import DAILY_PRICES, MART_STOCK_ANALYTICS, QUALITY_LOG, STOCKS
+from tickerlake.schemas import DAILY_PRICES, LOAD_REPORT, MART_STOCK_ANALYTICS, QUALITY_LOG, STOCKS
 
 MART_BUCKET = "ticker_bucket"
 PRICE_MONTH = "price_month"
@@ -45,6 +47,7 @@ LAYOUTS: dict[str, tuple[T.StructType, list[str]]] = {
         ["run_id"],
     ),
     "mart_stock_analytics": (MART_TABLE_SCHEMA, [MART_BUCKET]),
+    "load_report": (LOAD_REPORT, []),
 }
 
 # Storage columns derived from a row on append: the month partition of the
@@ -60,6 +63,7 @@ PUBLIC_COLUMNS = {
     "daily_prices": DAILY_PRICES.fieldNames(),
     "data_quality_log": QUALITY_LOG.fieldNames(),
     "mart_stock_analytics": MART_STOCK_ANALYTICS.fieldNames(),
+    "load_report": LOAD_REPORT.fieldNames(),
 }
 
 
@@ -94,25 +98,27 @@ class Warehouse:
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Append rows, bound to the table's columns by name."""
-        schema, _ = LAYOUTS[table]
+        schema, partitions = LAYOUTS[table]
         derived = {k: make() for k, make in DERIVED.get(table, {}).items() if k not in rows.columns}
         ordered = rows.withColumns(derived).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        if partitions:  # files follow the partitions, not the tasks that made the rows
+            ordered = ordered.hint("rebalance", *partitions)
         ordered.write.mode("append").insertInto(self.name(table))
 
-    def overwrite_partitions(self, rows: DataFrame, table: str) -> None:
-        """Replace the partitions that ``rows`` hold; other partitions stay.
+    def overwrite_partitions(self, rows: DataFrame, table: str, others: str = "keep") -> None:
+        """Replace the partitions that ``rows`` hold.
 
-        The write runs in dynamic partition-overwrite mode whatever the
-        session's setting, so it can never truncate the whole table.
+        Other partitions stay, whatever the session's partition-overwrite
+        mode, unless ``others`` is "drop": then the table holds ``rows`` alone.
         """
         schema, partitions = LAYOUTS[table]
         if not partitions:
             raise ValueError(f"{table} is not partitioned")
-        ordered = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        ordered = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).hint("rebalance", *partitions)
         conf = ordered.sparkSession.conf
         key = "spark.sql.sources.partitionOverwriteMode"
         before = conf.get(key)
-        conf.set(key, "dynamic")
+        conf.set(key, "static" if others == "drop" else "dynamic")
         try:
             ordered.write.mode("overwrite").insertInto(self.name(table))
         finally:
@@ -131,7 +137,7 @@ def _exists(spark: SparkSession, location: str) -> bool:
 
 
 def open_warehouse(spark: SparkSession, database: str, root: str) -> Warehouse:
-    """Create (or attach to) the database and its four tables under ``root``."""
+    """Create (or attach to) the database and its tables under ``root``."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{root}'")
     house = Warehouse(database, root)
     for table, (schema, partitions) in LAYOUTS.items():
@@ -146,5 +152,5 @@ def open_warehouse(spark: SparkSession, database: str, root: str) -> Warehouse:
 
 
 def load_time() -> _dt.datetime:
-    """One timestamp for every row a load stores (UTC, microseconds)."""
-    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    """One timestamp for every row a load stores; it carries its time zone."""
+    return _dt.datetime.now(_dt.timezone.utc)

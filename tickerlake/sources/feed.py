@@ -8,6 +8,7 @@ would silently swap, say, open and close.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerlake.schemas import PRICE_FEED
@@ -33,6 +34,14 @@ def _check_parquet_columns(spark: SparkSession, path: str, schema: T.StructType)
         raise FeedSchemaError(f"columns {retyped} of {path} have unexpected types")
 
 
+def _check_json_names(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    # Writers leave NULL fields out, so a line may lack a name but never has another one.
+    names = spark.read.text(path).select(F.explode(F.json_object_keys("value")).alias("name")).distinct()
+    unknown = [r.name for r in names.where(~F.col("name").isin(schema.fieldNames())).limit(10).collect()]
+    if unknown:
+        raise FeedSchemaError(f"{path} has columns {sorted(unknown)} that are not declared")
+
+
 def scan_price_files(spark: SparkSession, path: str, fmt: str = "parquet",
                      schema: T.StructType = PRICE_FEED) -> DataFrame:
     """Read landed feed files with a declared schema, binding by column name.
@@ -57,5 +66,6 @@ def scan_price_files(spark: SparkSession, path: str, fmt: str = "parquet",
             .csv(path)
         )
     if fmt == "json":
+        _check_json_names(spark, path, schema)
         return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
     raise ValueError(f"unsupported feed format {fmt!r}")

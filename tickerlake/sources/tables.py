@@ -31,25 +31,3 @@ def scan_raw_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     prices = spark.read.schema(DAILY_PRICES).parquet(table_path(data_dir, "daily_prices"))
     stocks = spark.read.schema(STOCKS).parquet(table_path(data_dir, "stocks"))
     return prices, stocks
-
-
-def _ddl(schema: T.StructType) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-
-
-def attach_table(spark: SparkSession, name: str, location: str, schema: T.StructType,
-                 partition_by: list[str] | None = None) -> str:
-    """Register (or reuse) an external Parquet catalog table over a location."""
-    partition = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet{partition} "
-        f"LOCATION '{location}'"
-    )
-    if partition_by:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-    return name
-
-
-def read_stored(spark: SparkSession, name: str) -> DataFrame:
-    """A stored catalog table; each read lists its current files."""
-    return spark.table(name)

@@ -34,7 +34,7 @@ from tickerlake.sinks.warehouse import Warehouse, load_time
 def landed_feed_stream(spark: SparkSession, landing: str, fmt: str = "parquet",
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """The landed files under ``landing`` as a stream, bound by column name."""
-    reader = spark.readStream.schema(PRICE_FEED)
+    reader = spark.readStream.schema(PRICE_FEED).option("mode", "FAILFAST")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if fmt == "csv":
