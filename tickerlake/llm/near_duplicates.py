@@ -278,7 +278,8 @@ def near_duplicate_components(documents: DataFrame, id_column: str = "doc_id") -
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(batch.column(0)[row].as_py(), _packed(members)) for row, members in text_sets(batch.column(1))]
+            nodes = batch.column(0).to_pylist()  # another row may have the same id and another text
+            found = [(nodes[row], _packed(members)) for row, members in text_sets(batch.column(1)) if set_digest(members) == nodes[row]]
             yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in found], pa.int64()), pa.array([x for _, x in found], pa.binary())], ["node", "members"])
 
     sets = texts.join(involved, "doc_id").select("node", "text").mapInArrow(pack, "node long, members binary")
