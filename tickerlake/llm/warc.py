@@ -135,6 +135,10 @@ def capture_payloads(records: DataFrame) -> DataFrame:
     )
     captures = assemble(slim).select("capture_id", "metadata.page_id", "response.record_type", "response.refers_to", "response.bytes", "response.digest")
     referred = captures.where("record_type = 'response'").select(F.col("capture_id").alias("refers_to"), F.col("page_id").alias("original"), F.col("bytes").alias("original_bytes"))
-    followed = captures.join(referred, "refers_to", "left")
-    size = F.when(F.col("record_type") == "revisit", F.col("original_bytes")).otherwise(F.col("bytes"))
-    return followed.select("page_id", size.alias("payload_bytes"), F.col("digest").alias("payload_digest"), "record_type", F.col("original").alias("refers_to"))
+    # a response refers to itself here, so that responses don't all meet under NULL
+    followed = captures.withColumn("refers_to", F.coalesce("refers_to", "capture_id")).join(referred, "refers_to", "left")
+    revisits = F.col("record_type") == "revisit"
+    return followed.select(
+        "page_id", F.when(revisits, F.col("original_bytes")).otherwise(F.col("bytes")).alias("payload_bytes"), F.col("digest").alias("payload_digest"),
+        "record_type", F.when(revisits, F.col("original")).alias("refers_to"),
+    )
