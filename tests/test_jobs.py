@@ -140,23 +140,48 @@ def test_views_follow_later_inserts(spark, tables):
 
 def test_incremental_refresh_equals_full_rebuild(spark, tables):
     house = new_house(spark, tables)
-    incremental.build_mart(spark, house, AS_OF, buckets=8)
-    untouched = incremental.ticker_bucket(F.lit("ZZZ.XC"), 8)
-    zzz_bucket = spark.range(1).select(untouched).first()[0]
-    zzz_dir = os.path.join(house.location("mart_stock_analytics"), f"ticker_bucket={zzz_bucket}")
-    zzz_files = sorted(os.listdir(zzz_dir))
+    incremental.build_mart(spark, house, AS_OF)
+    raw = spark.table(house.name("mart_stock_analytics"))
+    before = set(raw.inputFiles())
     report = ingestion.load_prices(spark, house, tables["price_feed"], tables["watchlist"], AS_OF, 6, "NMX")
-    touched = incremental.refresh_mart(spark, house, report.new_prices, report.new_stocks, AS_OF, buckets=8)
+    touched = incremental.refresh_mart(spark, house, report.new_prices, report.new_stocks, AS_OF)
     # CCC.XC has no bars but a new stocks row.
     assert sorted(r.ticker for r in touched.collect()) == ["AAA.XC", "BBB.XC", "CCC.XC"]
     stored = house.read(spark, "mart_stock_analytics")
     rebuilt = mart_stock_analytics(house.read(spark, "daily_prices"), house.read(spark, "stocks"), AS_OF)
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, rebuilt.collect()))
     assert stored.columns == MART_STOCK_ANALYTICS.fieldNames()
-    zzz_buckets = {spark.range(1).select(incremental.ticker_bucket(F.lit(t), 8)).first()[0]
-                   for t in ("AAA.XC", "BBB.XC", "CCC.XC")}
-    if zzz_bucket not in zzz_buckets:
-        assert sorted(os.listdir(zzz_dir)) == zzz_files
+    # Files written before stay, and the new ones hold touched tickers only.
+    files = set(spark.table(house.name("mart_stock_analytics")).inputFiles())
+    assert before < files
+    written = spark.read.parquet(*(files - before)).select("ticker").distinct()
+    assert sorted(r.ticker for r in written.collect()) == ["AAA.XC", "BBB.XC"]
+
+
+def test_refresh_that_stops_half_way_shows_nothing_and_can_be_repeated(spark, tables, monkeypatch):
+    def mart():
+        return sorted(map(tuple, house.read(spark, "mart_stock_analytics").collect()), key=repr)
+
+    house = new_house(spark, tables)
+    incremental.build_mart(spark, house, AS_OF)
+    before = mart()
+    load(spark, house, tables)
+    append = type(house).append
+
+    def stop_at_changes(self, rows, table):
+        if table == "mart_changes":
+            raise RuntimeError("stopped")
+        append(self, rows, table)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(house), "append", stop_at_changes)
+        with pytest.raises(RuntimeError, match="stopped"):
+            incremental.refresh_pending(spark, house, AS_OF)
+    assert mart() == before
+    incremental.refresh_pending(spark, house, AS_OF)
+    refreshed = mart()
+    incremental.build_mart(spark, house, AS_OF)
+    assert refreshed == mart() and refreshed != before
 
 
 def test_stream_stores_each_key_once_across_restarts(spark, tables):
@@ -207,14 +232,14 @@ def test_refresh_of_a_late_bar_recomputes_only_the_tail(spark, tables):
     local["price_feed"] = spark.createDataFrame(feed, PRICE_FEED)
     local["watchlist"] = spark.createDataFrame([("AAA.XC", "Alpha")], WATCHLIST)
     house = new_house(spark, local)
-    incremental.build_mart(spark, house, AS_OF, buckets=8)
+    incremental.build_mart(spark, house, AS_OF)
     report = ingestion.load_prices(spark, house, local["price_feed"], local["watchlist"], AS_OF, 6, "NMX")
     starts = incremental.change_starts(report.new_prices, report.new_stocks, AS_OF)
     assert [tuple(r) for r in starts.collect()] == [("AAA.XC", days[70])]
     context = incremental.context_starts(spark.table(house.name("mart_stock_analytics")), starts)
     # 49 rows at two rows per day reach back 25 days.
     assert [tuple(r) for r in context.collect()] == [("AAA.XC", days[45])]
-    incremental.refresh_mart(spark, house, report.new_prices, report.new_stocks, AS_OF, buckets=8)
+    incremental.refresh_mart(spark, house, report.new_prices, report.new_stocks, AS_OF)
     stored_mart = house.read(spark, "mart_stock_analytics")
     rebuilt = mart_stock_analytics(house.read(spark, "daily_prices"), house.read(spark, "stocks"), AS_OF)
     assert sorted(map(tuple, stored_mart.collect()), key=repr) == sorted(map(tuple, rebuilt.collect()), key=repr)
@@ -226,13 +251,13 @@ def test_pending_refresh_equals_rebuild_whatever_was_loaded_before(spark, tables
 
     house = new_house(spark, tables)
     earlier = dt.date(2026, 8, 15)
-    incremental.build_mart(spark, house, earlier, buckets=16)
+    incremental.build_mart(spark, house, earlier)
     load(spark, house, tables)  # stops before its refresh
     incremental.build_mart(spark, house, earlier)
     load(spark, house, tables)
     incremental.refresh_pending(spark, house, AS_OF)
     refreshed = mart(house)
-    incremental.build_mart(spark, house, AS_OF, buckets=4)
+    incremental.build_mart(spark, house, AS_OF)
     assert refreshed == mart(house)
 
 

@@ -1,10 +1,8 @@
 """The stored mart, refreshed after a load for the tickers the load touched.
 
-``mart_stock_analytics`` is stored partitioned by a hash bucket of the
-ticker (see :mod:`tickerlake.sinks.warehouse`). A load changes the mart
-of a ticker only if it appended bars of that ticker (a late bar moves the
-windows of up to 49 later rows) or a stocks row with that ticker (the join
-then gives another copy of every bar). The refresh
+A load changes the mart of a ticker only if it appended bars of that ticker
+(a late bar moves the windows of up to 49 later rows) or a stocks row with
+that ticker (the join then gives another copy of every bar). The refresh
 
 1. finds, per touched ticker, the first date whose rows can change
    (``since``: its earliest new clean bar, or its whole history when it got
@@ -13,49 +11,49 @@ then gives another copy of every bar). The refresh
    leaving 49 stored mart rows before ``since``, from per-day row counts;
 3. recomputes the mart of the touched tickers from that date on, with the
    same plan as a full build, and keeps the rows from ``since`` on;
-4. rewrites only the buckets that hold a touched ticker: the recomputed
-   rows, the stored rows of those tickers before ``since``, and the stored
-   rows of the other tickers of those buckets, copied unchanged.
-
-Rows of untouched buckets are not read or written. Rows before ``since``
-cannot change (frames only look back) and rows from ``since`` on see the
-same frames as in a full build, so the stored mart equals a full rebuild
-row for row. The new bucket contents are checkpointed before the overwrite,
-since a table cannot be overwritten by a plan that still reads it.
+4. appends those rows as a new generation, then names in ``mart_changes``
+   the tickers and dates whose older rows it replaces (see
+   :mod:`tickerlake.sinks.warehouse`).
+
+No stored row is rewritten. Rows before ``since`` cannot change (frames only
+look back) and rows from ``since`` on see the same frames as in a full build,
+so the stored mart equals a full rebuild row for row. A refresh that stops
+before its last step leaves the mart as it was. Replaced rows stay in their
+files until the next full build, which also makes reads cheaper again.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import time
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerlake.operators.marts import mart_stock_analytics
 from tickerlake.operators.staging import stg_daily_prices
-from tickerlake.schemas import DAILY_PRICES, MART_STOCK_ANALYTICS
+from tickerlake.schemas import DAILY_PRICES
 from tickerlake.settings import LONG_WINDOW
 from tickerlake.session import shared_dir
-from tickerlake.sinks.warehouse import MART_BUCKET, Warehouse
-
-# Hash buckets of the stored mart. A refresh rewrites whole buckets, so
-# more buckets mean less collateral rewriting and more, smaller files.
-MART_BUCKETS = 256
+from tickerlake.sinks.warehouse import GENERATION, Warehouse
 
 # Rows a recomputed mart row can look back on: the long frame's reach.
 CONTEXT_ROWS = LONG_WINDOW - 1
 
 
-def ticker_bucket(ticker: Column, buckets: int = MART_BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(ticker), F.lit(buckets)).cast("int")
+def next_generation(spark: SparkSession, house: Warehouse) -> int:
+    """A number above every finished generation, new even after one that stopped half way."""
+    last = house.read(spark, "mart_changes").agg(F.max(GENERATION)).first()[0] or 0
+    return max(last + 1, time.time_ns() // 1000)
 
 
-def build_mart(spark: SparkSession, house: Warehouse, as_of: _dt.date,
-               buckets: int = MART_BUCKETS) -> None:
-    """Full build: compute the mart over the stored tables and store it."""
+def build_mart(spark: SparkSession, house: Warehouse, as_of: _dt.date) -> None:
+    """Full build: compute the mart over the stored tables and store it alone."""
+    generation = F.lit(next_generation(spark, house)).alias(GENERATION)
     mart = mart_stock_analytics(house.read(spark, "daily_prices"), house.read(spark, "stocks"), as_of)
-    house.overwrite_partitions(mart.withColumn(MART_BUCKET, ticker_bucket(F.col("ticker"), buckets)),
-                               "mart_stock_analytics", others="drop")
+    house.append(spark.range(1).select(F.lit(None).alias("ticker"), F.lit(None).alias("since"), generation),
+                 "mart_changes")
+    house.overwrite(mart.select("*", generation), "mart_stock_analytics")
 
 
 def pending_changes(spark: SparkSession, house: Warehouse, as_of: _dt.date) -> tuple[DataFrame, DataFrame]:
@@ -120,19 +118,16 @@ def context_starts(stored_mart: DataFrame, starts: DataFrame) -> DataFrame:
 
 
 def refresh_mart(spark: SparkSession, house: Warehouse, new_prices: DataFrame,
-                 new_stocks: DataFrame, as_of: _dt.date, buckets: int = MART_BUCKETS) -> DataFrame:
-    """Rewrite the mart rows a load can change; returns the touched tickers.
+                 new_stocks: DataFrame, as_of: _dt.date) -> DataFrame:
+    """Store anew the mart rows a load can change; returns the touched tickers.
 
     Only rows from each ticker's ``since`` on are recomputed, with the
-    CONTEXT_ROWS rows before them read as window context; the buckets that
-    hold a touched ticker are rewritten with those rows and the stored rows
-    that cannot change.
+    CONTEXT_ROWS rows before them read as window context.
     """
     shared_dir(spark)
-    starts = change_starts(new_prices, new_stocks, as_of)
-    stored = spark.table(house.name("mart_stock_analytics"))
-    plan = (starts.join(context_starts(stored, starts), on="ticker", how="left")
-            .withColumn("_touched", F.lit(True)).checkpoint(eager=True))
+    starts = change_starts(new_prices, new_stocks, as_of).where(F.col("ticker").isNotNull())
+    stored = house.read(spark, "mart_stock_analytics")
+    plan = starts.join(context_starts(stored, starts), on="ticker", how="left").checkpoint(eager=True)
 
     reads_from = F.col("since").isNull() | F.col("context_from").isNull() | (
         F.col("price_date") >= F.col("context_from"))
@@ -146,19 +141,12 @@ def refresh_mart(spark: SparkSession, house: Warehouse, new_prices: DataFrame,
               .select(*DAILY_PRICES.fieldNames()))
     stocks = house.read(spark, "stocks").join(plan.select("ticker"), on="ticker", how="left_semi")
     changed = F.col("since").isNull() | (F.col("price_date") >= F.col("since"))
+    generation = F.lit(next_generation(spark, house))
     recomputed = (
         mart_stock_analytics(prices, stocks, as_of)
         .join(plan.select("ticker", "since"), on="ticker").where(changed)
-        .withColumn(MART_BUCKET, ticker_bucket(F.col("ticker"), buckets))
-        .select(*MART_STOCK_ANALYTICS.fieldNames(), MART_BUCKET)
-    )
-
-    touched_buckets = plan.select(ticker_bucket(F.col("ticker"), buckets).alias(MART_BUCKET)).distinct()
-    kept = (
-        stored.join(touched_buckets, on=MART_BUCKET, how="left_semi")
-        .join(plan.select("ticker", "since", "_touched"), on="ticker", how="left")
-        .where(F.col("_touched").isNull() | (F.col("since").isNotNull() & (F.col("price_date") < F.col("since"))))
-        .select(*MART_STOCK_ANALYTICS.fieldNames(), MART_BUCKET)
+        .withColumn(GENERATION, generation)
     )
-    house.overwrite_partitions(kept.unionByName(recomputed).checkpoint(eager=True), "mart_stock_analytics")
+    house.append(recomputed, "mart_stock_analytics")
+    house.append(plan.select("ticker", "since", generation.alias(GENERATION)), "mart_changes")
     return plan.select("ticker")

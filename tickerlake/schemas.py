@@ -90,3 +90,11 @@ LOAD_REPORT = T.StructType([
     T.StructField("inserted", T.LongType()),
     T.StructField("landed", T.BooleanType()),
 ])
+
+# A generation of the stored mart replaces a ticker's older rows from ``since``
+# on (NULL: all of them). A full build has one row without a ticker.
+MART_CHANGES = T.StructType([
+    T.StructField("ticker", T.StringType()),
+    T.StructField("since", T.DateType()),
+    T.StructField("generation", T.LongType()),
+])

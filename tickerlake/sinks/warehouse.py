@@ -12,8 +12,10 @@ Tables:
   a load's insert-if-absent reads only the months its batch can hold;
 * ``data_quality_log``: every violation of every run, partitioned by
   ``run_id`` so one run's rows are read back without scanning the others;
-* ``mart_stock_analytics``: the stored mart, partitioned by a hash bucket
-  of the ticker so a refresh rewrites only the buckets it touches;
+* ``mart_stock_analytics``: the stored mart, partitioned by generation: each
+  refresh appends the rows it changes and rewrites none;
+* ``mart_changes``: which older mart rows a generation replaces. A generation
+  counts only once it is named here, so a refresh that stops shows nothing;
 * ``load_report``: per load and tracked ticker, the bars added and whether
   the vendor sent any.
 """
@@ -28,12 +30,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickerlake.schemas import DAILY_PRICES, LOAD_REPORT, MART_STOCK_ANALYTICS, QUALITY_LOG, STOCKS
+from tickerlake.schemas import DAILY_PRICES, LOAD_REPORT, MART_CHANGES, MART_STOCK_ANALYTICS, QUALITY_LOG, STOCKS
 
-MART_BUCKET = "ticker_bucket"
+GENERATION = "generation"
 PRICE_MONTH = "price_month"
 MART_TABLE_SCHEMA = T.StructType(
-    MART_STOCK_ANALYTICS.fields + [T.StructField(MART_BUCKET, T.IntegerType())]
+    MART_STOCK_ANALYTICS.fields + [T.StructField(GENERATION, T.LongType())]
 )
 
 # Table name -> (schema in stored column order, partition columns).
@@ -46,7 +48,8 @@ LAYOUTS: dict[str, tuple[T.StructType, list[str]]] = {
                      + [T.StructField("run_id", T.StringType())]),
         ["run_id"],
     ),
-    "mart_stock_analytics": (MART_TABLE_SCHEMA, [MART_BUCKET]),
+    "mart_stock_analytics": (MART_TABLE_SCHEMA, [GENERATION]),
+    "mart_changes": (MART_CHANGES, []),
     "load_report": (LOAD_REPORT, []),
 }
 
@@ -56,13 +59,18 @@ DERIVED = {
     "daily_prices": {PRICE_MONTH: lambda: F.trunc(F.col("price_date"), "month")},
 }
 
+# Columns that rows are grouped by into files, where not by partition: a
+# generation of the mart is one partition, however many rows it has.
+GROUPED_BY = {"mart_stock_analytics": ["ticker"]}
+
 # Columns a read returns, in their documented order (storage-only columns,
-# such as the mart's bucket, are left out).
+# such as the mart's generation, are left out).
 PUBLIC_COLUMNS = {
     "stocks": STOCKS.fieldNames(),
     "daily_prices": DAILY_PRICES.fieldNames(),
     "data_quality_log": QUALITY_LOG.fieldNames(),
     "mart_stock_analytics": MART_STOCK_ANALYTICS.fieldNames(),
+    "mart_changes": MART_CHANGES.fieldNames(),
     "load_report": LOAD_REPORT.fieldNames(),
 }
 
@@ -82,7 +90,20 @@ class Warehouse:
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The table as it is now, in the order of its declared schema."""
-        return spark.table(self.name(table)).select(*PUBLIC_COLUMNS[table])
+        rows = spark.table(self.name(table))
+        if table == "mart_stock_analytics":
+            rows = self._current(rows, spark.table(self.name("mart_changes")))
+        return rows.select(*PUBLIC_COLUMNS[table])
+
+    @staticmethod
+    def _current(mart: DataFrame, changes: DataFrame) -> DataFrame:
+        """Mart rows of finished generations that no later generation replaces."""
+        later = changes.select(F.col("ticker").alias("_ticker"), F.col("since").alias("_since"),
+                               F.col(GENERATION).alias("_later"))
+        replaced = ((F.col("ticker") == F.col("_ticker")) & (F.col("_later") > F.col(GENERATION))
+                    & (F.col("_since").isNull() | (F.col("price_date") >= F.col("_since"))))
+        finished = changes.select(GENERATION).distinct()
+        return mart.join(finished, on=GENERATION, how="left_semi").join(later, replaced, "left_anti")
 
     def read_prices_since(self, spark: SparkSession, since: _dt.date | None) -> DataFrame:
         """Stored bars dated on or after ``since`` (all when None).
@@ -102,23 +123,18 @@ class Warehouse:
         derived = {k: make() for k, make in DERIVED.get(table, {}).items() if k not in rows.columns}
         ordered = rows.withColumns(derived).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         if partitions:  # files follow the partitions, not the tasks that made the rows
-            ordered = ordered.hint("rebalance", *partitions)
+            ordered = ordered.hint("rebalance", *GROUPED_BY.get(table, partitions))
         ordered.write.mode("append").insertInto(self.name(table))
 
-    def overwrite_partitions(self, rows: DataFrame, table: str, others: str = "keep") -> None:
-        """Replace the partitions that ``rows`` hold.
-
-        Other partitions stay, whatever the session's partition-overwrite
-        mode, unless ``others`` is "drop": then the table holds ``rows`` alone.
-        """
+    def overwrite(self, rows: DataFrame, table: str) -> None:
+        """Replace all rows of a partitioned table, whatever the session's partition-overwrite mode."""
         schema, partitions = LAYOUTS[table]
-        if not partitions:
-            raise ValueError(f"{table} is not partitioned")
-        ordered = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).hint("rebalance", *partitions)
+        ordered = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        ordered = ordered.hint("rebalance", *GROUPED_BY.get(table, partitions))
         conf = ordered.sparkSession.conf
         key = "spark.sql.sources.partitionOverwriteMode"
         before = conf.get(key)
-        conf.set(key, "static" if others == "drop" else "dynamic")
+        conf.set(key, "static")
         try:
             ordered.write.mode("overwrite").insertInto(self.name(table))
         finally:
