@@ -48,6 +48,11 @@ def _broken(rule: Rule) -> Column:
     return F.coalesce(rule.predicate, F.lit(False))
 
 
+def sound_bars(prices: DataFrame, rules: list[Rule]) -> DataFrame:
+    """The bars that break none of the rules."""
+    return prices.where(~F.greatest(*[_broken(r) for r in rules]))
+
+
 def quality_violations(prices: DataFrame, rules: list[Rule]) -> DataFrame:
     """One row per (bar, broken rule): ticker, price_date, check_name, issue."""
     tagged = F.array_compact(F.array(*[

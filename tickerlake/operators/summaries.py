@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.coerce import bar_date
-from tickerlake.functions.decimals import price_ticks, rounded_mean, rounded_sample_std
+from tickerlake.functions.decimals import price_ticks, rounded_mean, rounded_return_pct, rounded_sample_std
 from tickerlake.schemas import PRICE
 
 
@@ -58,6 +58,25 @@ def mart_ticker_summary(clean_prices: DataFrame, counted_stocks: DataFrame) -> D
         "from_date", "to_date")
 
 
+def period_bars(prices: DataFrame) -> DataFrame:
+    """Weekly and monthly bars per ticker, each with its return on the period before.
+
+    A week starts on Monday. Periods without bars have no row; the return then
+    looks back to the last one that has. Of several bars on a period's first or
+    last date, that with the smallest open or the largest close counts. Only the
+    few rows per ticker and period reach the window.
+    """
+    periods = F.array(*[F.struct(F.lit(p).alias("period"), F.to_date(F.date_trunc(p, "price_date")).alias("period_start"))
+                        for p in ("week", "month")])
+    rolled = prices.select("*", F.inline(periods)).groupBy("ticker", "period", "period_start").agg(
+        F.min(F.struct("price_date", "open"))["open"].alias("open"),
+        F.max("high").alias("high"), F.min("low").alias("low"),
+        F.max(F.struct("price_date", "close"))["close"].alias("close"),
+        F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("bars"))
+    before = F.lag("close").over(Window.partitionBy("ticker", "period").orderBy("period_start"))
+    return rolled.withColumn("return_pct", rounded_return_pct(F.col("close"), before))
+
+
 def inserted_counts(batch: DataFrame, inserted: DataFrame) -> DataFrame:
     """New rows per ticker of the batch; 0 when the batch was all stored."""
     per_ticker = inserted.groupBy("ticker").agg(F.count(F.lit(1)).alias("inserted"))

@@ -306,3 +306,10 @@ def mart_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     as_of = settings.report_date(spark)
     clean = staging.stg_daily_prices(_prices(spark, data_dir), as_of)
     return summaries.mart_freshness(clean, _watchlist(spark, data_dir), as_of)
+
+
+def period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly and monthly bars of every ticker, from the clean bars that break no quality rule."""
+    as_of = settings.report_date(spark)
+    clean = staging.stg_daily_prices(_prices(spark, data_dir), as_of)
+    return summaries.period_bars(quality.sound_bars(clean, quality.default_rules(as_of)))
