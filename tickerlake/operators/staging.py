@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.schemas import DAILY_PRICES, STOCKS
@@ -54,3 +54,32 @@ def staging_rejects(prices: DataFrame, as_of: _dt.date) -> DataFrame:
         prices.select(*DAILY_PRICES.fieldNames(), reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
+
+
+def bar_gaps(prices: DataFrame, as_of: _dt.date) -> DataFrame:
+    """Runs of trading days between two usable bars of a ticker that analytics bridge.
+
+    A trading day is a date up to ``as_of`` with a stored bar of any ticker.
+    ``rejected_days`` counts the missing days on which the ticker has bars, all
+    of them dropped by cleaning. Numbering the days takes one task, but sees one
+    row per calendar day however many bars there are.
+    """
+    days = (
+        prices.where(F.col("price_date") <= F.lit(as_of))
+        .groupBy("ticker", "price_date")
+        .agg(F.max(F.coalesce(clean_bar(as_of), F.lit(False))).alias("usable"))
+    )
+    by_date = Window.orderBy("price_date")
+    calendar = days.select("price_date").distinct().select(
+        "price_date", F.row_number().over(by_date).alias("number"),
+        F.lag("price_date").over(by_date).alias("day_before"), F.lead("price_date").over(by_date).alias("day_after"))
+    of_ticker = Window.partitionBy("ticker").orderBy("price_date")
+    usable = days.withColumn("rejected", F.count_if(~F.col("usable")).over(of_ticker)).where("usable")
+    following = F.lead(F.struct("number", "day_before", "rejected")).over(of_ticker)
+    return (
+        usable.join(calendar, on="price_date").withColumn("next", following)
+        .where(F.col("next.number") > F.col("number") + 1)
+        .select("ticker", F.col("day_after").alias("first_day"), F.col("next.day_before").alias("last_day"),
+                (F.col("next.number") - F.col("number") - 1).cast("bigint").alias("missing_days"),
+                (F.col("next.rejected") - F.col("rejected")).alias("rejected_days"))
+    )

@@ -313,3 +313,8 @@ def period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     as_of = settings.report_date(spark)
     clean = staging.stg_daily_prices(_prices(spark, data_dir), as_of)
     return summaries.period_bars(quality.sound_bars(clean, quality.default_rules(as_of)))
+
+
+def bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trading days that each ticker's analytics bridge, for want of a usable bar."""
+    return staging.bar_gaps(_prices(spark, data_dir), settings.report_date(spark))
