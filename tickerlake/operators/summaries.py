@@ -77,6 +77,31 @@ def period_bars(prices: DataFrame) -> DataFrame:
     return rolled.withColumn("return_pct", rounded_return_pct(F.col("close"), before))
 
 
+def index_beta(prices: DataFrame, index: str) -> DataFrame:
+    """Per ticker, how its returns move with those of the index: beta and correlation.
+
+    ``prices`` holds one sound bar per ticker and day. Returns run over the days
+    that both have, so a day missing on one side is bridged on both. Returns
+    that agree to 12 places count as equal; then there is no beta.
+    """
+    own = prices.where(F.col("ticker") != F.lit(index)).select("ticker", "price_date", F.col("close").cast("double").alias("close"))
+    market = prices.where(F.col("ticker") == F.lit(index)).select("price_date", F.col("close").cast("double").alias("level"))
+    by_date = Window.partitionBy("ticker").orderBy("price_date")
+    returns = own.join(market, on="price_date").select(
+        "ticker", (F.col("close") / F.lag("close").over(by_date) - 1).alias("own"),
+        (F.col("level") / F.lag("level").over(by_date) - 1).alias("market"))
+
+    def varies(column: str) -> Column:
+        return F.min(F.round(column, 12)) < F.max(F.round(column, 12))
+
+    # corr() fails on a side that never varies.
+    correlation = F.try_divide(F.covar_samp("own", "market"), F.stddev_samp("own") * F.stddev_samp("market"))
+    return returns.groupBy("ticker").agg(
+        F.count("market").alias("n_returns"),
+        F.when(varies("market"), F.try_divide(F.covar_samp("own", "market"), F.var_samp("market"))).alias("beta"),
+        F.when(varies("market") & varies("own"), correlation).alias("correlation"))
+
+
 def inserted_counts(batch: DataFrame, inserted: DataFrame) -> DataFrame:
     """New rows per ticker of the batch; 0 when the batch was all stored."""
     per_ticker = inserted.groupBy("ticker").agg(F.count(F.lit(1)).alias("inserted"))

@@ -318,3 +318,10 @@ def period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trading days that each ticker's analytics bridge, for want of a usable bar."""
     return staging.bar_gaps(_prices(spark, data_dir), settings.report_date(spark))
+
+
+def index_beta(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Beta and correlation of every ticker's returns with those of the market index."""
+    as_of = settings.report_date(spark)
+    clean = staging.stg_daily_prices(_prices(spark, data_dir), as_of)
+    return summaries.index_beta(quality.sound_bars(clean, quality.default_rules(as_of)), settings.INDEX_TICKER)

@@ -33,6 +33,9 @@ HISTORY_TICKER_CONF = "spark.tickerlake.historyTicker"
 SHORT_WINDOW = 20
 LONG_WINDOW = 50
 
+# The market index that returns are compared with.
+INDEX_TICKER = "QNDX.XC"
+
 
 def as_date(value: _dt.date | str) -> _dt.date:
     if isinstance(value, _dt.datetime):
