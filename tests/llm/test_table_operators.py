@@ -79,6 +79,15 @@ def test_main_text_leaves_out_what_is_not_the_article():
     assert [html.main_text(x) for x in (None, "", "<", "plain", "<p", "<script>x")] == ["", "", "<", "plain", "<p", ""]
 
 
+@pytest.mark.parametrize("page", [
+    '<article class="post has-sidebar"><p>Story</p></article>', '<div id="main" class="no-sidebar"><p>Story</p></div>',
+    '<div class="search-results"><article>Story</article></div>', '<div id="related-work"><div><main>Story</main></div></div>',
+    '<main><article class="comments-open">Story</article><div id="comments"><article class="comment">Reply</article></div></main>',
+])
+def test_names_around_an_article_do_not_rule_it_out(page):
+    assert html.main_text(f'<body><div class="share">Send</div>{page}</body>') == "Story"
+
+
 def test_text_that_all_pages_of_a_host_share_is_template(spark):
     pages = [(i, f"http://a.example/{i}", f"<body><div>Welcome to us</div><div>Story {i}</div></body>") for i in range(12)]
     pages += [(20, "http://b.example/", "<body><div>Welcome to us</div></body>"), (21, None, None)]

@@ -7,7 +7,8 @@ of a host are its template, and their containers nest into the page's frame.
 Where the template has an article container, the text in it is the slot to
 extract. Otherwise the slots are all blocks that are not template text
 themselves. Containers whose tag or name marks them as menu, header, footer,
-sidebar, notice, advert, form or comments never count.
+sidebar, notice, advert, form or comments never count; a part of a name doesn't
+rule out an article container, nor one that stands inside.
 
 NULL and empty pages have an empty text. Hosts with few pages have no template
 text, only marked containers.
@@ -45,6 +46,8 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
 #: Elements and roles that hold no main text, and parts of class names and ids that say the same.
 MARKED_TAGS = {"nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu", "head"}
 MARKED_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "header", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe"}
+#: Whole class names and ids of reader comments, whose entries are often article containers of their own.
+COMMENT_NAMES = {"comment", "comments"}
 _CLOSED_BY_BLOCK = {"p", "h1", "h2", "h3", "h4", "h5", "h6"}
 _CLOSED_BY_SAME = {"li", "dt", "dd", "tr", "td", "th", "option"}
 
@@ -60,7 +63,8 @@ class Block:
 
 def blocks(html: str) -> Iterator[Block]:
     """The text blocks of a page in order; unclosed and stray tags are tolerated."""
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+    # name, path, marked for good, marked by a part of a name, main
+    stack: list[tuple[str, str, bool, bool, bool]] = [("", "", False, False, False)]
     held: list[str] = []
     at, n = 0, len(html)
 
@@ -68,8 +72,8 @@ def blocks(html: str) -> Iterator[Block]:
         text = _SPACE.sub(" ", unescape("".join(held))).strip()
         held.clear()
         if text:
-            _, path, marked, main = stack[-1]
-            yield Block(text, path, marked, main)
+            _, path, marked, named, main = stack[-1]
+            yield Block(text, path, marked or named, main)
 
     while at < n:
         tag = _TOKEN.search(html, at)
@@ -101,10 +105,14 @@ def blocks(html: str) -> Iterator[Block]:
         if name in VOID or tag[3].rstrip().endswith("/"):
             continue
         names = " ".join(m[2] or m[3] or m[4] or "" for m in _NAMES.finditer(tag[3])).lower() if tag[3] else ""
-        _, path, marked, main = stack[-1]
-        marked = marked or name in MARKED_TAGS or (name not in ("html", "body") and not MARKED_NAMES.isdisjoint(_PARTS.split(names)))
-        main = main or name in ("article", "main") or "main" in names.split()
-        stack.append((name, f"{path}/{name}.{names}" if names else f"{path}/{name}", marked, main))
+        _, path, marked, named, main = stack[-1]
+        opens_main = name in ("article", "main") or "main" in names.split()
+        if name not in ("html", "body"):
+            marked = marked or name in MARKED_TAGS or not COMMENT_NAMES.isdisjoint(names.split())
+            # "has-sidebar" or "search-results" may describe the page around an article, so they never rule one out
+            named = not opens_main and (named or not MARKED_NAMES.isdisjoint(_PARTS.split(names)))
+        main = main or opens_main
+        stack.append((name, f"{path}/{name}.{names}" if names else f"{path}/{name}", marked, named, main))
     yield from flush()
 
 
