@@ -95,6 +95,13 @@ def test_text_that_all_pages_of_a_host_share_is_template(spark):
     assert found == {**{i: f"Story {i}" for i in range(12)}, 20: "Welcome to us", 21: ""}
 
 
+def test_template_text_is_left_out_of_articles_too(spark):
+    pages = [(i, f"http://a.example/{i}", f"<article><p>Story {i}</p><p>Tell your friends</p></article>") for i in range(12)]
+    pages += [(20 + i, "http://copies.example/", "<article><p>Only story</p></article>") for i in range(30)]
+    found = {r.page_id: r.text for r in html.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {**{i: f"Story {i}" for i in range(12)}, **{20 + i: "Only story" for i in range(30)}}
+
+
 def test_mixture_stays_within_a_block_of_its_weights(spark):
     weights = {"a": 0.5, "b": 0.25, "c": 0.13, None: 0.12}
     rows = [(i, s) for i, s in enumerate([*["a"] * 900, *["b"] * 300, *["c"] * 200, *[None] * 200])]

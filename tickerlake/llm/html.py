@@ -1,12 +1,13 @@
 """Main text of web pages, with the template of each host deduced from its pages.
 
-A page is read as tokens: its containers (tag, class and id, with their path)
-and its text blocks. Tokens of one host that occur equally often on exactly
-the same pages form an equivalence class. Classes that cover nearly all pages
-of a host are its template, and their containers nest into the page's frame.
-Where the template has an article container, the text in it is the slot to
-extract. Otherwise the slots are all blocks that are not template text
-themselves. Containers whose tag or name marks them as menu, header, footer,
+A page is read as text blocks, each with the path of its containers (tag, class
+and id). Blocks that stand on nearly all pages of a host, in the same path and
+with the same text, are its template. A page's text is what fills the rest: the
+blocks of its article container if it has one, else all blocks, in both cases
+without the template's. Copies of a page count once, so that a page stored many
+times doesn't make its own text a template.
+
+Containers whose tag or name marks them as menu, header, footer,
 sidebar, notice, advert, form or comments never count; a part of a name doesn't
 rule out an article container, nor one that stands inside.
 
@@ -17,7 +18,6 @@ text, only marked containers.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -28,7 +28,7 @@ from xxhash import xxh64_intdigest
 
 from tickerlake.llm.stages import checkpointed
 
-#: Pages that a host must have, and the share of them that a template class covers.
+#: Pages that a host must have, and the share of them that a template block stands on.
 MIN_PAGES = 10
 MIN_SHARE = 0.95
 
@@ -120,56 +120,40 @@ def _token(*parts: str) -> int:
     return xxh64_intdigest("\0".join(parts)) - (1 << 63)
 
 
-MAIN_SLOT = _token("main")
 EVERY_PAGE = _token("page")
 
 
-def page_tokens(html: str | None) -> Counter:
-    """How often each token stands on a page: text blocks in their containers, and the main slot."""
-    found = Counter()
-    for block in blocks(html or ""):
-        if block.marked:
-            continue
-        if block.main:
-            found[MAIN_SLOT] = 1
-        else:
-            found[_token(block.path, block.text)] += 1
-    return found
+def page_tokens(html: str | None) -> set[int]:
+    """The page's unmarked text blocks, each with its containers."""
+    return {_token(b.path, b.text) for b in blocks(html or "") if not b.marked}
 
 
 def main_text(html: str | None, template: frozenset[int] | set[int] = frozenset()) -> str:
-    """The page's text in its slots: blocks joined by an empty line."""
+    """The page's text without the template's: blocks joined by an empty line."""
     found = [b for b in blocks(html or "") if not b.marked]
-    in_main = [b.text for b in found if b.main]
-    if in_main:
-        return "\n\n".join(in_main)
+    found = [b for b in found if b.main] or found
     return "\n\n".join(b.text for b in found if _token(b.path, b.text) not in template)
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """Per host the tokens of its template.
-
-    A token's occurrence vector is kept as its page count and the sum of a hash
-    over its pages and counts, both of which add up in any order.
-    """
+    """Per host the tokens of its template."""
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, keys, vectors = [], [], []
+            hosts, keys, sources = [], [], []
             for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                page = xxh64_intdigest(html or "") >> 24
-                for token, n in [(EVERY_PAGE, 1), *page_tokens(html).items()]:
-                    hosts.append(host)
-                    keys.append(token)
-                    vectors.append(n * page)
-            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(keys, pa.int64()), pa.array(vectors, pa.int64())], ["host", "token", "vector"])
-
-    found = pages.select("host", "html").mapInArrow(tokens, "host string, token long, vector long")
-    vectors = found.groupBy("host", "token").agg(F.count("*").alias("pages"), F.sum(F.col("vector").cast("decimal(38,0)")).alias("vector"))
-    hosts = vectors.where(F.col("token") == EVERY_PAGE).select("host", F.col("pages").alias("all_pages")).where(F.col("all_pages") >= MIN_PAGES)
-    frequent = vectors.where(F.col("token") != EVERY_PAGE).join(hosts, "host").where(F.col("pages") >= MIN_SHARE * F.col("all_pages"))
-    classes = frequent.groupBy("host", "pages", "vector").agg(F.collect_set("token").alias("tokens"))
-    return classes.groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template"))
+                found = page_tokens(html)
+                page = xxh64_intdigest(b"".join(t.to_bytes(8, "little", signed=True) for t in sorted(found))) - (1 << 63)
+                hosts += [host] * (len(found) + 1)
+                keys += [EVERY_PAGE, *found]
+                sources += [page] * (len(found) + 1)
+            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(keys, pa.int64()), pa.array(sources, pa.int64())], ["host", "token", "page"])
+
+    found = pages.select("host", "html").mapInArrow(tokens, "host string, token long, page long").distinct()
+    counts = found.groupBy("host", "token").agg(F.count("*").alias("pages"))
+    hosts = counts.where(F.col("token") == EVERY_PAGE).select("host", F.col("pages").alias("all_pages")).where(F.col("all_pages") >= MIN_PAGES)
+    frequent = counts.where(F.col("token") != EVERY_PAGE).join(hosts, "host").where(F.col("pages") >= MIN_SHARE * F.col("all_pages"))
+    return frequent.groupBy("host").agg(F.collect_list("token").alias("template"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
