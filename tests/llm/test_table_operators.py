@@ -174,6 +174,18 @@ def test_passages_are_found_where_they_were_put(spark):
     assert {r.doc_id: (r.start_word, r.end_word) for r in found} == planted
 
 
+def found_passages(spark, texts):
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    return sorted((r.doc_id, r.start_word, r.end_word) for r in found.collect())
+
+
+def test_two_passages_of_one_pair_are_both_found(spark):
+    one, two = [f"a{i}" for i in range(60)], [f"b{i}" for i in range(60)]
+    texts = [[*one, *(f"{own}{i}" for i in range(100)), *two] for own in "xy"]
+    assert found_passages(spark, texts) == [(d, *place) for d in (0, 1) for place in ((0, 60), (160, 220))]
+
+
 def test_stages_keep_the_columns_of_documents(spark, data_root):
     documents = spark.read.parquet(f"{data_root}/odd/documents.parquet")
     kept = documents

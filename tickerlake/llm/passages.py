@@ -153,26 +153,35 @@ def _word_hashes(text: pa.Scalar, first: int, last: int) -> tuple[int, np.ndarra
     return first, hash_ranges(texts.data, words.start[first:last], words.end[first:last], fold_case=True)
 
 
-def align(x: np.ndarray, y: np.ndarray) -> tuple[int, int, float]:
-    """First and last word of ``x`` that ``y`` repeats, and the share of words between that match."""
+def stretches(matched: np.ndarray) -> list[tuple[int, int]]:
+    """All stretches, first to last, in which a matching word gains what a differing one, at the least similarity allowed, costs."""
+    gain = np.concatenate(([0.0], np.cumsum(np.where(matched, 1 - MIN_SIMILARITY, -MIN_SIMILARITY))))
+    found, open_parts = [], [(0, len(matched))]
+    while open_parts:
+        low, high = open_parts.pop()
+        part = gain[low : high + 1]
+        last = int(np.argmax(part - np.minimum.accumulate(part)))
+        first = int(np.argmin(part[: last + 1]))
+        if last > first:
+            found.append((low + first, low + last))
+            open_parts += [(low, low + first), (low + last, high)]
+    return sorted(found)
+
+
+def align(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, float]]:
+    """First and last word of each stretch of ``x`` that ``y`` repeats, and the share of its words that match."""
     n = ALIGN_WORDS
     if min(len(x), len(y)) < n:
-        return 0, 0, 0.0
+        return []
     odd = (np.arange(n, dtype=np.uint64) * np.uint64(2) + np.uint64(0xD6E8FEB86659FD93)) ** np.uint64(3)
     runs = [(np.lib.stride_tricks.sliding_window_view(z, n) * odd).sum(axis=1, dtype=np.uint64) for z in (x, y)]
     if len(runs[0]) == len(runs[1]) and (runs[0] == runs[1]).all():
-        return 0, len(x), 1.0
-    blocks = [b for b in SequenceMatcher(None, runs[0].tolist(), runs[1].tolist(), autojunk=False).get_matching_blocks() if b.size]
-    if not blocks:
-        return 0, 0, 0.0
+        return [(0, len(x), 1.0)]
     matched = np.zeros(len(x), dtype=bool)
-    for b in blocks:
-        matched[b.a : b.a + b.size + n - 1] = True
-    # the best stretch: a matching word gains what a differing one, at the least similarity allowed, costs
-    gain = np.concatenate(([0.0], np.cumsum(np.where(matched, 1 - MIN_SIMILARITY, -MIN_SIMILARITY))))
-    last = int(np.argmax(gain - np.minimum.accumulate(gain)))
-    first = int(np.argmin(gain[: last + 1]))
-    return first, last, float(matched[first:last].mean()) if last > first else 0.0
+    for b in SequenceMatcher(None, runs[0].tolist(), runs[1].tolist(), autojunk=False).get_matching_blocks():
+        if b.size:
+            matched[b.a : b.a + b.size + n - 1] = True
+    return [(first, last, float(matched[first:last].mean())) for first, last in stretches(matched)]
 
 
 def repeated_passages(documents: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -195,9 +204,8 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id") -> DataFr
         for batch in batches:
             rows = []
             for c, words, text in zip(batch.select(_CHAIN).to_pylist(), batch.column(6), batch.column(7), strict=True):
-                first, last, similarity = align(np.frombuffer(words.as_py(), dtype=np.uint64), _word_hashes(text, c["other_start"], c["other_end"])[1])
-                if last > first:
-                    rows.append((c["doc"], c["start"] + first, c["start"] + last, c["other"], similarity))
+                found = align(np.frombuffer(words.as_py(), dtype=np.uint64), _word_hashes(text, c["other_start"], c["other_end"])[1])
+                rows += [(c["doc"], c["start"] + first, c["start"] + last, c["other"], similarity) for first, last, similarity in found]
             if rows:
                 yield _batch(rows, ["doc", "start", "end", "other", "similarity"])
 
