@@ -186,6 +186,17 @@ def test_two_passages_of_one_pair_are_both_found(spark):
     assert found_passages(spark, texts) == [(d, *place) for d in (0, 1) for place in ((0, 60), (160, 220))]
 
 
+def test_passages_with_many_edits_are_found(spark):
+    texts = []
+    for every in (10, 15):
+        for n in range(15):
+            passage = [f"p{every}_{n}_{i}" for i in range(60)]
+            texts += [passage, [f"edit{n}" if i % every == every - 1 and i < 59 else w for i, w in enumerate(passage)]]
+    found = found_passages(spark, texts)
+    assert [d for d, *_ in found] == list(range(len(texts)))
+    assert all(end - start >= 59 for _, start, end in found)
+
+
 def test_stages_keep_the_columns_of_documents(spark, data_root):
     documents = spark.read.parquet(f"{data_root}/odd/documents.parquet")
     kept = documents

@@ -1,10 +1,10 @@
 """Repeated passages: seeds shared by documents, chained and aligned.
 
-Runs of ``SEED_WORDS`` words are sampled so that any ``WINDOW`` runs in a row
-have one in the sample; two copies of a passage sample the same ones. Each seed
+Every run of ``SEED_WORDS`` words is a seed, so edits only hide a copy where
+they leave no such run between them. Each seed
 joins its document with the first document that has it, and that one with the
 second, so a seed in n documents gives n matches, never n squared. A Fenwick
-tree chains the matches of two documents in order, paying for gaps, and each
+tree chains the exact runs of two documents in order, paying for gaps, and each
 chain is aligned over the words themselves, which finds passages that were
 edited here and there. Passages of one document that touch are joined, whatever
 documents they were found in, and kept from ``MIN_WORDS`` words on.
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -28,66 +29,72 @@ from tickerlake.llm.stages import checkpointed
 from tickerlake.llm.texts import hash_ranges, shingles, slices, split_words
 
 SEED_WORDS = 8
-WINDOW = 16
 MIN_WORDS = 50
 #: Chains shorter than this, in words, are not aligned.
 MIN_CHAIN_WORDS = 20
-#: What a word of gap between two matches costs; a match is worth its words.
+#: What a word of gap between two exact runs costs; a run is worth its words.
 GAP_COST = 0.1
 #: Words compared at a time in an alignment, the least share of them that must match, and words looked at beyond a chain's ends.
 ALIGN_WORDS = 5
 MIN_SIMILARITY = 0.75
-MARGIN = WINDOW + SEED_WORDS
+MARGIN = 3 * SEED_WORDS
 
 
 def seeds(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Row, first word and hash of the sampled runs of each text."""
+    """Row, first word and hash of the runs of each text."""
     for texts in slices(column):
         words = split_words(texts)
         runs, first = shingles(hash_ranges(texts.data, words.start, words.end, fold_case=True), words, SEED_WORDS)
         text = words.text[first]
-        chosen = np.zeros(len(runs), dtype=bool)
-        if len(runs) >= WINDOW:
-            inside = np.flatnonzero(text[: len(text) - WINDOW + 1] == text[WINDOW - 1 :])
-            least = np.lib.stride_tricks.sliding_window_view(runs, WINDOW).argmin(axis=1)
-            chosen[inside + least[inside]] = True
-        yield text[chosen] + texts.first, first[chosen] - words.bounds[text[chosen]], runs[chosen]
+        yield text + texts.first, first - words.bounds[text], runs
 
 
-def chain(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int, int]]:
-    """Best chains of matches at ``(x, y)``: first and last x, first and last y.
+def exact_runs(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First words in both documents and length of the runs that matches at ``(x, y)`` add up to, in order of x."""
+    order = np.lexsort((x, y - x))
+    x, shift = x[order], (y - x)[order]
+    cuts = np.flatnonzero((shift[1:] != shift[:-1]) | (x[1:] - x[:-1] > SEED_WORDS)) + 1
+    first, last = np.concatenate(([0], cuts)), np.concatenate((cuts, [len(x)])) - 1
+    order = np.lexsort((shift[first], x[first]))
+    first, last = first[order], last[order]
+    return x[first], x[first] + shift[first], x[last] - x[first] + SEED_WORDS
 
-    Matches must come in order of x. In a chain both coordinates rise. The tree
-    holds, by rank of y, the best score so far plus the gap cost saved, so the
-    best predecessor of a match is one prefix maximum.
+
+def chain(x: np.ndarray, y: np.ndarray, words: np.ndarray) -> list[tuple[int, int, int, int]]:
+    """Best chains of exact runs: the word ranges that each spans in x and in y.
+
+    Runs must come in order of x. In a chain each run starts after the one
+    before ends, in both documents. The tree holds, by rank of the end in y, the
+    best score so far plus the gap cost saved, so the best predecessor of a run
+    is one prefix maximum.
     """
-    rank = np.searchsorted(np.unique(y), y) + 1
-    size = int(rank.max(initial=0))
-    tree: list[tuple[float, int]] = [(-1e18, -1)] * (size + 1)
+    x_end, y_end = x + words, y + words
+    ends = np.unique(y_end)
+    rank, before = (np.searchsorted(ends, y_end) + 1).tolist(), np.searchsorted(ends, y, side="right").tolist()
+    tree: list[tuple[float, int]] = [(-1e18, -1)] * (len(ends) + 1)
     score, start = [0.0] * len(x), list(range(len(x)))
-    pending: list[int] = []
+    pending: list[tuple[int, int]] = []
     best_end: dict[int, int] = {}
-    for i, (a, b, r) in enumerate(zip(x.tolist(), y.tolist(), rank.tolist(), strict=True)):
-        if pending and x[pending[0]] < a:  # matches at the same x can't follow each other
-            for j in pending:
-                value, at = (score[j] + GAP_COST * (int(x[j]) + int(y[j])), j), int(rank[j])
-                while at <= size:
-                    tree[at] = max(tree[at], value)
-                    at += at & -at
-            pending.clear()
-        best, at = (-1e18, -1), r - 1
+    for i, (a, b, size, a_end) in enumerate(zip(x.tolist(), y.tolist(), words.tolist(), x_end.tolist(), strict=True)):
+        while pending and pending[0][0] <= a:
+            end, j = heappop(pending)
+            value, at = (score[j] + GAP_COST * (end + int(y_end[j])), j), rank[j]
+            while at <= len(ends):
+                tree[at] = max(tree[at], value)
+                at += at & -at
+        best, at = (-1e18, -1), before[i]
         while at > 0:
             best = max(best, tree[at])
             at -= at & -at
         gained = best[0] - GAP_COST * (a + b)
-        score[i] = SEED_WORDS + max(0.0, gained)
+        score[i] = size + max(0.0, gained)
         if gained > 0:
             start[i] = start[best[1]]
-        pending.append(i)
+        heappush(pending, (a_end, i))
         last = best_end.get(start[i])
         if last is None or score[i] > score[last]:
             best_end[start[i]] = i
-    return [(int(x[i]), int(x[j]), int(y[i]), int(y[j])) for i, j in best_end.items()]
+    return [(int(x[i]), int(x_end[j]), int(y[i]), int(y_end[j])) for i, j in best_end.items()]
 
 
 def _groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[tuple[int, ...], np.ndarray]]:
@@ -127,7 +134,7 @@ def chained_passages(matches: DataFrame) -> DataFrame:
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple[int, ...]] = []
         for key, part in _groups(batches, 2):
-            rows += [(*key, a, b + SEED_WORDS, c, d + SEED_WORDS) for a, b, c, d in chain(part[:, 2], part[:, 3]) if b + SEED_WORDS - a >= MIN_CHAIN_WORDS]
+            rows += [(*key, *spans) for spans in chain(*exact_runs(part[:, 2], part[:, 3])) if spans[1] - spans[0] >= MIN_CHAIN_WORDS]
             if len(rows) >= 10_000:
                 yield _batch(rows, _CHAIN)
                 rows = []
