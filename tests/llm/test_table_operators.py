@@ -197,6 +197,12 @@ def test_passages_with_many_edits_are_found(spark):
     assert all(end - start >= 59 for _, start, end in found)
 
 
+def test_passages_of_lines_that_other_documents_have_are_found(spark):
+    lines = [[f"l{n}_{i}" for i in range(12)] for n in range(5)]
+    passage = [w for line in lines for w in line]
+    assert found_passages(spark, [*lines, passage, ["before", *passage]]) == [(5, 0, 60), (6, 1, 61)]
+
+
 def test_stages_keep_the_columns_of_documents(spark, data_root):
     documents = spark.read.parquet(f"{data_root}/odd/documents.parquet")
     kept = documents

@@ -6,8 +6,9 @@ joins its document with the first document that has it, and that one with the
 second, so a seed in n documents gives n matches, never n squared. A Fenwick
 tree chains the exact runs of two documents in order, paying for gaps, and each
 chain is aligned over the words themselves, which finds passages that were
-edited here and there. Passages of one document that touch are joined, whatever
-documents they were found in, and kept from ``MIN_WORDS`` words on.
+edited here and there. The words of a document that are repeated anywhere are
+then taken together, whatever documents they were found in, and stretches of
+them are kept from ``MIN_WORDS`` words on.
 
 Texts are compared without regard to the case of A-Z. NULL, empty and short
 texts have no passages; a passage that repeats only within its own document is
@@ -30,7 +31,7 @@ from tickerlake.llm.texts import hash_ranges, shingles, slices, split_words
 
 SEED_WORDS = 8
 MIN_WORDS = 50
-#: Chains shorter than this, in words, are not aligned.
+#: Chains shorter than this, in words, are not aligned; their exact runs count as they are.
 MIN_CHAIN_WORDS = 20
 #: What a word of gap between two exact runs costs; a run is worth its words.
 GAP_COST = 0.1
@@ -129,19 +130,21 @@ def seed_matches(documents: DataFrame) -> DataFrame:
 
 
 def chained_passages(matches: DataFrame) -> DataFrame:
-    """``doc``, ``other`` and the word ranges in both that a chain of matches spans."""
+    """``doc``, ``other`` and the word ranges in both of each exact run, and, as ``chained``, of each chain to align."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple[int, ...]] = []
         for key, part in _groups(batches, 2):
-            rows += [(*key, *spans) for spans in chain(*exact_runs(part[:, 2], part[:, 3])) if spans[1] - spans[0] >= MIN_CHAIN_WORDS]
+            x, y, words = exact_runs(part[:, 2], part[:, 3])
+            rows += [(*key, *spans, False) for spans in zip(x.tolist(), (x + words).tolist(), y.tolist(), (y + words).tolist(), strict=True)]
+            rows += [(*key, *spans, True) for spans in chain(x, y, words) if spans[1] - spans[0] >= MIN_CHAIN_WORDS]
             if len(rows) >= 10_000:
-                yield _batch(rows, _CHAIN)
+                yield _batch(rows, [*_CHAIN, "chained"])
                 rows = []
         if rows:
-            yield _batch(rows, _CHAIN)
+            yield _batch(rows, [*_CHAIN, "chained"])
 
-    return matches.repartition("doc").sortWithinPartitions("doc", "other", "x", "y").mapInArrow(build, ", ".join(f"{c} long" for c in _CHAIN))
+    return matches.repartition("doc").sortWithinPartitions("doc", "other", "x", "y").mapInArrow(build, ", ".join(f"{c} long" for c in _CHAIN) + ", chained boolean")
 
 
 _CHAIN = ["doc", "other", "start", "end", "other_start", "other_end"]
@@ -175,20 +178,46 @@ def stretches(matched: np.ndarray) -> list[tuple[int, int]]:
     return sorted(found)
 
 
-def align(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, float]]:
-    """First and last word of each stretch of ``x`` that ``y`` repeats, and the share of its words that match."""
+def align(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int]]:
+    """The word ranges of ``x`` that ``y`` repeats in the same order."""
     n = ALIGN_WORDS
     if min(len(x), len(y)) < n:
         return []
     odd = (np.arange(n, dtype=np.uint64) * np.uint64(2) + np.uint64(0xD6E8FEB86659FD93)) ** np.uint64(3)
     runs = [(np.lib.stride_tricks.sliding_window_view(z, n) * odd).sum(axis=1, dtype=np.uint64) for z in (x, y)]
     if len(runs[0]) == len(runs[1]) and (runs[0] == runs[1]).all():
-        return [(0, len(x), 1.0)]
-    matched = np.zeros(len(x), dtype=bool)
-    for b in SequenceMatcher(None, runs[0].tolist(), runs[1].tolist(), autojunk=False).get_matching_blocks():
-        if b.size:
-            matched[b.a : b.a + b.size + n - 1] = True
-    return [(first, last, float(matched[first:last].mean())) for first, last in stretches(matched)]
+        return [(0, len(x))]
+    blocks = SequenceMatcher(None, runs[0].tolist(), runs[1].tolist(), autojunk=False).get_matching_blocks()
+    return [(b.a, b.a + b.size + n - 1) for b in blocks if b.size]
+
+
+def joined_ranges(ranges: DataFrame) -> DataFrame:
+    """Passages made of the repeated ranges ``doc``, ``start``, ``end``, ``other`` of each document."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[tuple] = []
+        for (doc,), part in _groups(batches, 1):
+            start, end, other = part[:, 1], part[:, 2], part[:, 3]
+            offset = int(start.min())
+            depth = np.zeros(int(end.max()) - offset + 1, dtype=np.int64)
+            np.add.at(depth, start - offset, 1)
+            np.add.at(depth, end - offset, -1)
+            matched = np.cumsum(depth)[:-1] > 0
+            for first, last in stretches(matched):
+                if last - first >= MIN_WORDS:
+                    shared = np.minimum(end, last + offset) - np.maximum(start, first + offset)
+                    rows.append((doc, first + offset, last + offset, int(other[np.argmax(shared)]), float(matched[first:last].mean())))
+            if len(rows) >= 10_000:
+                yield _batch(rows, _PASSAGE)
+                rows = []
+        if rows:
+            yield _batch(rows, _PASSAGE)
+
+    dealt = ranges.select("doc", "start", "end", "other").repartition("doc").sortWithinPartitions("doc", "start", "end", "other")
+    return dealt.mapInArrow(join, "doc_id long, start_word long, end_word long, other_doc_id long, similarity double")
+
+
+_PASSAGE = ["doc_id", "start_word", "end_word", "other_doc_id", "similarity"]
 
 
 def repeated_passages(documents: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -197,7 +226,8 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id") -> DataFr
     ``other_doc_id`` is the document that the longest part was found in.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("doc"), "text").where("doc IS NOT NULL AND text IS NOT NULL")
-    chains = checkpointed(chained_passages(seed_matches(texts)))
+    found = checkpointed(chained_passages(seed_matches(texts)))
+    chains = found.where("chained")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -212,27 +242,12 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id") -> DataFr
             rows = []
             for c, words, text in zip(batch.select(_CHAIN).to_pylist(), batch.column(6), batch.column(7), strict=True):
                 found = align(np.frombuffer(words.as_py(), dtype=np.uint64), _word_hashes(text, c["other_start"], c["other_end"])[1])
-                rows += [(c["doc"], c["start"] + first, c["start"] + last, c["other"], similarity) for first, last, similarity in found]
+                rows += [(c["doc"], c["start"] + first, c["start"] + last, c["other"]) for first, last in found]
             if rows:
-                yield _batch(rows, ["doc", "start", "end", "other", "similarity"])
+                yield _batch(rows, ["doc", "start", "end", "other"])
 
     columns = ", ".join(f"{c} long" for c in _CHAIN)
     own = chains.join(texts, "doc").select(*_CHAIN, "text").mapInArrow(cut, f"{columns}, words binary")
     both = own.join(texts.select(F.col("doc").alias("other"), "text"), "other").select(*_CHAIN, "words", "text")
-    aligned = both.mapInArrow(compare, "doc long, start long, end long, other long, similarity double")
-
-    spans = F.array_sort(F.collect_set(F.struct("start", "end", "other", "similarity")))
-    empty = F.array().cast("array<struct<start:bigint,end:bigint,other:bigint,similarity:double,longest:bigint>>")
-
-    def join_up(done, span):
-        fresh = F.struct(span["start"].alias("start"), span["end"].alias("end"), span["other"].alias("other"), span["similarity"].alias("similarity"), (span["end"] - span["start"]).alias("longest"))
-        last = F.try_element_at(done, F.lit(-1))
-        longer = fresh["longest"] > last["longest"]
-        grown = F.struct(
-            last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"), F.when(longer, span["other"]).otherwise(last["other"]).alias("other"),
-            F.when(longer, span["similarity"]).otherwise(last["similarity"]).alias("similarity"), F.greatest(last["longest"], fresh["longest"]).alias("longest"),
-        )
-        return F.when((F.size(done) > 0) & (F.try_element_at(done, F.lit(-1))["end"] >= span["start"]), F.concat(F.slice(done, 1, F.size(done) - 1), F.array(grown))).otherwise(F.concat(done, F.array(fresh)))
-
-    merged = aligned.groupBy("doc").agg(spans.alias("spans")).select("doc", F.explode(F.aggregate("spans", empty, join_up)).alias("p"))
-    return merged.where(F.col("p.end") - F.col("p.start") >= MIN_WORDS).select(F.col("doc").alias("doc_id"), F.col("p.start").alias("start_word"), F.col("p.end").alias("end_word"), F.col("p.other").alias("other_doc_id"), F.col("p.similarity").alias("similarity"))
+    aligned = both.mapInArrow(compare, "doc long, start long, end long, other long")
+    return joined_ranges(aligned.union(found.where("NOT chained").select("doc", "start", "end", "other")))
