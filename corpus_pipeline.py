@@ -35,8 +35,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document's token ids."""
-    return bpe.encode_documents(docs, bpe.vocabulary_path())
+    """Each document's token ids and its ``position`` in the mixture."""
+    return bpe.encode_documents(mixing.with_stored_position(docs), bpe.vocabulary_path(), keep=("position",))
 
 
 STAGES = [

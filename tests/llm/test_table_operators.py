@@ -203,6 +203,16 @@ def test_passages_of_lines_that_other_documents_have_are_found(spark):
     assert found_passages(spark, [*lines, passage, ["before", *passage]]) == [(5, 0, 60), (6, 1, 61)]
 
 
+def test_token_ids_carry_the_order_of_the_mixture(spark):
+    rows = [(i, "word " * (1 + i * i % 977), "ab"[i % 3 == 0]) for i in range(600)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = [r.doc_id for r in mixing.mix_sources(documents).sort("mix_position").collect()]
+    path = f"{fresh_dir(spark, 'mixture')}/rows"
+    mixing.in_mixed_order(documents).repartitionByRange(5, F.array_position(F.lit(mixed), F.col("doc_id"))).sortWithinPartitions(F.array_position(F.lit(mixed), F.col("doc_id"))).write.parquet(path)
+    encoded = corpus_pipeline.encode(spark, spark.read.parquet(path), "")
+    assert [r.doc_id for r in encoded.sort("position").collect()] == mixed
+
+
 def test_stages_keep_the_columns_of_documents(spark, data_root):
     documents = spark.read.parquet(f"{data_root}/odd/documents.parquet")
     kept = documents

@@ -217,17 +217,19 @@ def vocabulary_path(folder: str | None = None, name: str = "byte_bpe_50k.json")
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def encode_documents(documents: DataFrame, path: str, id_column: str = "doc_id") -> DataFrame:
-    """Per document its id and ``token_ids``, the encoding of its whole text."""
+def encode_documents(documents: DataFrame, path: str, id_column: str = "doc_id", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per document its id, ``token_ids``, the encoding of its whole text, and the columns to ``keep``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tokenizer(path)
         for batch in batches:
             for rows in _small(batch):
                 ids = [encoder.encode(t.as_py() or "") for t in rows.column(1)]
-                yield pa.RecordBatch.from_arrays([rows.column(0), _lists(ids)], [id_column, "token_ids"])
+                yield pa.RecordBatch.from_arrays([rows.column(0), _lists(ids), *rows.columns[2:]], [id_column, "token_ids", *keep])
 
-    return documents.select(id_column, "text").mapInArrow(encode, f"{id_column} {documents.schema[id_column].dataType.simpleString()}, token_ids array<int>")
+    kinds = {c: documents.schema[c].dataType.simpleString() for c in (id_column, *keep)}
+    columns = [f"{id_column} {kinds[id_column]}", "token_ids array<int>", *(f"{c} {kinds[c]}" for c in keep)]
+    return documents.select(id_column, "text", *keep).mapInArrow(encode, ", ".join(columns))
 
 
 def round_trip_digests(documents: DataFrame, path: str, id_column: str = "doc_id") -> DataFrame:

@@ -105,6 +105,19 @@ def mix_sources(documents: DataFrame, weights: DataFrame | None = None, id_colum
     return placed.withColumn("mix_position", F.col("mix_slot") * block_rows + F.col("_rank") % block_rows).drop("_source", "slots", "own", "_rank")
 
 
+def with_stored_position(documents: DataFrame) -> DataFrame:
+    """The documents with ``position``: their place in the order in which they were written.
+
+    Files are read by size, not in order, so the place comes from the number in
+    the file's name and the row's place in the file. Rows that come from no file
+    are numbered as they stand. Positions rise but leave gaps.
+    """
+    if not documents.inputFiles():
+        return documents.withColumn("position", F.monotonically_increasing_id())
+    part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("long")
+    return documents.withColumn("position", F.shiftleft(part, 33) + F.col("_metadata.row_index"))
+
+
 def in_mixed_order(documents: DataFrame, weights: DataFrame | None = None, id_column: str = "doc_id") -> DataFrame:
     """The documents with their own columns, sorted into the mixture's order."""
     mixed = mix_sources(documents.select(F.struct("*").alias("row"), "source", id_column), weights, id_column)
