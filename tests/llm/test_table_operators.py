@@ -1,5 +1,6 @@
 import base64
 import hashlib
+import itertools
 import random
 import re
 from collections import Counter, defaultdict
@@ -203,6 +204,15 @@ def test_passages_of_lines_that_other_documents_have_are_found(spark):
     assert found_passages(spark, [*lines, passage, ["before", *passage]]) == [(5, 0, 60), (6, 1, 61)]
 
 
+def test_small_weights_are_exact_among_few_and_many_sources():
+    for weights, slots in (([0.9986, 0.0014], 1_000_000), ([0.5, *[0.00025] * 2000], 6000)):
+        taken = [0] * len(weights)
+        for source, _, slot in itertools.islice(mixing.deal_slots([slots] * len(weights), weights), slots):
+            taken[source] += 1
+            assert abs(taken[0] - weights[0] * (slot + 1)) < 1
+        assert all(abs(n - w * slots) < 1 for n, w in zip(taken, weights))
+
+
 def test_token_ids_carry_the_order_of_the_mixture(spark):
     rows = [(i, "word " * (1 + i * i % 977), "ab"[i % 3 == 0]) for i in range(600)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, source string")

@@ -1,31 +1,37 @@
 """Mixing sources to target weights with Pfair scheduling.
 
-Each source's documents are cut into blocks. Out of every cycle of slots a
-source owns as many as its weight says; its k-th block of a cycle is released
-at ``floor(k / w)`` and due at ``ceil((k + 1) / w)``. Filling every slot with
-the released block that is due first keeps each source less than one block
-from its exact share after every slot. The schedule of one cycle is computed
-once and repeats.
+Each source's documents are cut into blocks. Block k of a source with the
+share w of all weights is released at slot ``floor(k / w)`` and due at
+``ceil((k + 1) / w)``. Filling every slot with the released block that is due
+first keeps each source less than one block from its exact share after every
+slot, however many sources and blocks there are.
 
 No document is dropped or repeated. When a source has no blocks left its
 slots stay empty and the others keep their pace among themselves, so cutting
 the mixture at any earlier slot gives the target weights. A NULL source is a
-source of its own. Sources may be few or a few thousand; their documents may
-be any number, and one source may hold most of them.
+source of its own. Which block comes next depends on all before it, so one
+task deals the slots; it sees no documents, only the number of blocks of each
+source, and passes the slots on as it goes.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
+from collections.abc import Iterator
+from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tickerlake.llm.stages import checkpointed
 
 BLOCK_ROWS = 64
-#: Slots of a cycle; weights are rounded to this share, and each source gets one slot at least.
-CYCLE_SLOTS = 1_000
+#: Slots that are passed on at a time.
+BATCH_SLOTS = 10_000
 #: Power of a source's size that its default weight follows: 1 keeps the natural shares, 0 makes all equal.
 FLATTENING = 0.7
 
@@ -35,38 +41,61 @@ def size_weights(documents: DataFrame, power: float = FLATTENING) -> DataFrame:
     return documents.groupBy("source").agg(F.pow(F.count("*").cast("double"), F.lit(power)).alias("weight"))
 
 
-def _cycle(shares: Column, slots: Column) -> Column:
-    """Indexes of the sources in the order of one cycle's slots.
+def deal_slots(blocks: list[int], weights: list[float], first: int = 0) -> Iterator[tuple[int, int, int]]:
+    """``(source, block, slot)`` in the order of the slots, from ``first`` on; sources are indexes of the lists.
 
-    ``shares`` holds each source's slots in a cycle; ``slots`` is their sum.
+    Weights are taken exactly, as whole numbers over a common denominator.
+    """
+    exact = [Fraction(w) for w in weights]
+    scale = math.lcm(*(w.denominator for w in exact))
+    parts = [int(w * scale) for w in exact]
+    total = sum(parts)
+    waiting = [(0, i, 0) for i, n in enumerate(blocks) if n > 0]
+    ready: list[tuple[int, int, int]] = []
+    slot = 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            _, i, block = heapq.heappop(waiting)
+            heapq.heappush(ready, (-(-(block + 1) * total // parts[i]), i, block))
+        _, i, block = heapq.heappop(ready)
+        yield i, block, first + slot
+        if block + 1 < blocks[i]:
+            heapq.heappush(waiting, ((block + 1) * total // parts[i], i, block + 1))
+        slot += 1
+
+
+def block_slots(sources: DataFrame) -> DataFrame:
+    """``source``, ``block`` and ``slot`` of every block, from each source's number of ``blocks`` and ``weight``.
+
+    Sources without a positive weight have no share; they follow after all others, in equal parts.
     """
 
-    def fill(state: Column, slot: Column) -> Column:
-        def option(done: Column, i: Column) -> Column:
-            share = shares[i]
-            due = F.ceil((done + 1) * slots / share)
-            return F.when((done < share) & (F.floor(done * slots / share) <= slot), F.struct(due.alias("due"), i.alias("i")))
-
-        first = F.array_min(F.filter(F.transform(state["done"], option), lambda x: x.isNotNull()))["i"]
-        filled = F.transform(
-            F.array(first),
-            lambda pick: F.struct(F.transform(state["done"], lambda done, i: done + F.when(i == pick, 1).otherwise(0)).alias("done"), F.concat(state["order"], F.array(pick)).alias("order")),
-        )
-        return filled[0]
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in batch.to_pylist()]
+        rows.sort(key=lambda r: (r["source"] is not None, r["source"] if r["source"] is not None else 0))
+        shared = [r for r in rows if r["weight"] is not None and 0 < r["weight"] < math.inf]
+        rest = [r for r in rows if r["weight"] is None or not 0 < r["weight"] < math.inf]
+        slot = -1
+        for group, weights in ((shared, [r["weight"] for r in shared]), (rest, [1.0] * len(rest))):
+            dealt: list[tuple[int, int, int]] = []
 
-    start = F.struct(F.transform(shares, lambda _: F.lit(0)).alias("done"), F.array().cast("array<int>").alias("order"))
-    return F.aggregate(F.sequence(F.lit(0), (slots - 1).cast("int")), start, fill, lambda state: state["order"])
+            def batch() -> pa.RecordBatch:
+                columns = [pa.array([group[i]["source"] for i, _, _ in dealt], kind), pa.array([b for _, b, _ in dealt], pa.int64()), pa.array([s for _, _, s in dealt], pa.int64())]
+                return pa.RecordBatch.from_arrays(columns, ["source", "block", "slot"])
 
+            for i, block, slot in deal_slots([r["blocks"] for r in group], weights, slot + 1):
+                dealt.append((i, block, slot))
+                if len(dealt) == BATCH_SLOTS:
+                    yield batch()
+                    dealt.clear()
+            if dealt:
+                yield batch()
 
-def cycle_slots(weights: DataFrame) -> DataFrame:
-    """Per source its slots within a cycle, ascending, and the cycle's length."""
-    total = weights.where("weight > 0").agg(F.sum("weight").alias("total"))
-    share = F.greatest(F.lit(1), F.round(F.coalesce(F.col("weight"), F.lit(0.0)) / F.col("total") * CYCLE_SLOTS).cast("int"))
-    listed = weights.join(F.broadcast(total)).select("source", share.alias("share"))
-    listed = listed.agg(F.array_sort(F.collect_list(F.struct("source", "share"))).alias("all")).where(F.size("all") > 0)
-    listed = listed.withColumn("slots", F.aggregate("all.share", F.lit(0), lambda a, b: a + b))
-    order = listed.withColumn("order", _cycle(F.col("all.share"), F.col("slots"))).select("all", "slots", F.posexplode("order").alias("slot", "i"))
-    return order.groupBy(F.col("all")[F.col("i")]["source"].alias("source"), "slots").agg(F.array_sort(F.collect_list("slot")).alias("own"))
+    kind = to_arrow_type(sources.schema["source"].dataType)
+    schema = StructType([StructField("source", sources.schema["source"].dataType), StructField("block", LongType()), StructField("slot", LongType())])
+    return sources.select("source", "blocks", F.col("weight").cast("double").alias("weight")).repartition(1).mapInArrow(deal, schema)
 
 
 def _ranked(documents: DataFrame, id_column: str) -> DataFrame:
@@ -91,18 +120,15 @@ def mix_sources(documents: DataFrame, weights: DataFrame | None = None, id_colum
     """Documents with ``mix_block``, ``mix_slot`` and ``mix_position``.
 
     Sorting by ``mix_position`` gives the mixture. ``weights`` holds ``source``
-    and ``weight``; a source without one gets a single slot of each cycle.
+    and ``weight``; sources without one come after all others.
     """
-    sources = documents.select("source").distinct()
+    sources = documents.groupBy("source").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
     given = (weights if weights is not None else size_weights(documents)).select(F.col("source").alias("_source"), "weight")
-    known = sources.join(given, sources["source"].eqNullSafe(given["_source"]), "left").select("source", "weight")
-    cycle = checkpointed(cycle_slots(known)).select(F.col("source").alias("_source"), "slots", "own")
-    ranked = _ranked(documents, id_column)
-    placed = ranked.join(F.broadcast(cycle), ranked["source"].eqNullSafe(cycle["_source"]))  # one row per source, CYCLE_SLOTS entries in all
-    block = F.floor(F.col("_rank") / block_rows)
-    slot = F.floor(block / F.size("own")) * F.col("slots") + F.col("own")[(block % F.size("own")).cast("int")]
-    placed = placed.withColumn("mix_block", block).withColumn("mix_slot", slot)
-    return placed.withColumn("mix_position", F.col("mix_slot") * block_rows + F.col("_rank") % block_rows).drop("_source", "slots", "own", "_rank")
+    known = sources.join(given, sources["source"].eqNullSafe(given["_source"]), "left").select("source", "blocks", "weight")
+    slots = checkpointed(block_slots(known)).select(F.col("source").alias("_source"), F.col("block").alias("_block"), F.col("slot").alias("mix_slot"))
+    ranked = _ranked(documents, id_column).withColumn("mix_block", F.floor(F.col("_rank") / block_rows))
+    placed = ranked.join(slots, ranked["source"].eqNullSafe(slots["_source"]) & (ranked["mix_block"] == slots["_block"]))
+    return placed.withColumn("mix_position", F.col("mix_slot") * block_rows + F.col("_rank") % block_rows).drop("_source", "_block", "_rank")
 
 
 def with_stored_position(documents: DataFrame) -> DataFrame:
