@@ -204,6 +204,16 @@ def test_passages_of_lines_that_other_documents_have_are_found(spark):
     assert found_passages(spark, [*lines, passage, ["before", *passage]]) == [(5, 0, 60), (6, 1, 61)]
 
 
+def test_revealing_names_are_removed_far_from_the_identifier(spark):
+    # The name and the address are made up for the test.
+    far = "and so the long letter went on " * 5
+    texts = [f"Zelmira wrote {n}. {far} Write to post7@host.example now. {far} Yours, Zelmira" for n in ("one", "two", "three", "four")]
+    documents = spark.createDataFrame(list(enumerate([*texts, *[f"{far} Write now. Yours, {i}" for i in range(60)]])), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in pii.without_personal_data(documents).collect()}
+    assert [clean[i] for i in range(4)] == [t.replace("Zelmira", "[TERM]").replace("wrote", "[TERM]").replace("post7@host.example", "[EMAIL]") for t in texts]
+    assert all(clean[i] == t for i, t in documents.where("doc_id > 3").collect())
+
+
 def test_small_weights_are_exact_among_few_and_many_sources():
     for weights, slots in (([0.9986, 0.0014], 1_000_000), ([0.5, *[0.00025] * 2000], 6000)):
         taken = [0] * len(weights)

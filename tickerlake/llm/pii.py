@@ -1,10 +1,11 @@
 """Personal data: direct identifiers and the terms that give them away.
 
 E-mail and IP addresses, card and phone numbers are found by pattern and
-check. What stands near an identifier can reveal it too: corpus counts say how
-much of an identifier's information a nearby term carries, as the pointwise
+check. Words in the same document can reveal an identifier too: corpus counts
+say how much of an identifier's information a term carries, as the pointwise
 mutual information of the two over the information of the identifier. Terms
-above a threshold are treated like the identifier itself.
+above a threshold are treated like the identifier itself, wherever they stand
+in a document that holds it.
 
 Everything is built from Spark expressions. Spans are in code points, end
 exclusive. NULL and empty texts have no spans. Rows that repeat a document are
@@ -20,10 +21,8 @@ from tickerlake.llm.stages import checkpointed
 
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
-#: Code points on each side of an identifier in which terms are looked at.
-REACH = 40
-#: Different surroundings of one identifier in which a term must occur.
-MIN_SURROUNDINGS = 3
+#: Different texts in which a term must occur together with an identifier.
+MIN_TEXTS = 3
 #: Share of an identifier's information that a term may reveal.
 MAX_DISCLOSURE = 0.8
 
@@ -56,7 +55,7 @@ def _holds(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
-def _matches(text: Column, pattern: str, kind: Column) -> Column:
+def _matches(text: Column, pattern: str | Column, kind: Column) -> Column:
     """All matches of a pattern with their place: the lengths of what stands between them add up."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.transform(F.split(text, pattern, -1), lambda x: F.length(x))
@@ -85,50 +84,56 @@ def identifiers(text: Column) -> Column:
     return F.concat(*(F.when(worth[k], _of_kind(text, k)).otherwise(empty) for k in KINDS))
 
 
-def _surroundings(text: Column, span: Column) -> Column:
-    """The text on both sides of a span, each with its place; terms cut by the border or by the line's end stay out."""
-    first = F.greatest(span["start"] - REACH, F.lit(0))
-    before, after = F.substring(text, first + 1, span["start"] - first), F.substring(text, span["end"] + 1, F.lit(REACH))
-    return F.array(F.struct(first.alias("at"), before.alias("words")), F.struct(span["end"].alias("at"), after.alias("words")))
+def _words(text: Column) -> Column:
+    """The different words of a text as they are written."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(_WORD), F.lit(0)))
+
+
+def _term(word: Column) -> Column:
+    return F.xxhash64(F.lower(word))
 
 
 def find_identifiers(documents: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """Per document its id, a hash of its text, its identifiers and what stands around them."""
-    text = F.coalesce("text", F.lit(""))
-    found = documents.select(F.col(id_column).alias("id"), F.xxhash64("text").alias("text_hash"), text.alias("text"), identifiers(F.col("text")).alias("spans"))
-    around = F.flatten(F.transform("spans", lambda s: F.transform(_surroundings(F.col("text"), s), lambda side: F.struct(F.xxhash64(s["value"]).alias("entity"), side["at"].alias("at"), side["words"].alias("words")))))
-    return found.select("id", "text_hash", "spans", around.alias("around"))
+    """Per document its id, a hash of its text, its identifiers and, if it has any, its text."""
+    found = documents.select(F.col(id_column).alias("id"), F.xxhash64("text").alias("text_hash"), "text", identifiers(F.col("text")).alias("spans"))
+    return found.withColumn("text", F.when(F.size("spans") > 0, F.col("text")))
 
 
 def revealing_terms(documents: DataFrame, found: DataFrame) -> DataFrame:
-    """Spans of the terms that disclose too much of an identifier beside them.
+    """Per document ``id``, ``text_hash`` and ``risky``, hashes of the terms that disclose too much of its identifiers.
 
-    Probabilities are shares of documents. A term counts for an identifier once
-    for each different surrounding, so copies of a document prove nothing.
+    Probabilities are shares of documents. A term must stand with an identifier
+    in several different texts, so copies of a document prove nothing.
     """
-    sides = found.where(F.size("around") > 0).select("id", "text_hash", F.explode("around").alias("side")).select("id", "text_hash", "side.*")
-    terms = sides.withColumn("span", F.explode(_matches(F.col("words"), _WORD, F.lit(TERM))))
-    whole = (F.col("span.start") > 0) & (F.col("span.end") < F.length("words"))  # may otherwise go on beyond the border
-    terms = terms.where(whole).select("id", "text_hash", "entity", F.xxhash64(F.lower("span.value")).alias("term"), F.xxhash64("words").alias("surrounding"), F.struct(F.lit(TERM).alias("kind"), (F.col("at") + F.col("span.start")).alias("start"), (F.col("at") + F.col("span.end")).alias("end"), F.col("span.value").alias("value")).alias("span"))
-    together = terms.select("entity", "term", "surrounding").distinct().groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= MIN_SURROUNDINGS)
-    entities = sides.select("entity", F.xxhash64("words").alias("surrounding")).distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    words = F.array_distinct(F.transform(F.split(F.lower("text"), r"[^\p{L}]+"), lambda w: F.xxhash64(w)))
-    frequency = documents.where("text IS NOT NULL").select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    entities = F.array_distinct(F.transform("spans", lambda s: F.xxhash64(s["value"])))
+    held = found.where(F.size("spans") > 0).select("id", "text_hash", "text", F.explode(entities).alias("entity"))
+    known = held.groupBy("entity").agg(F.count("*").alias("n_entity"), F.count_distinct("text_hash").alias("texts")).where(F.col("texts") >= MIN_TEXTS).drop("texts")
+    terms = held.join(known.select("entity"), "entity", "left_semi").select("entity", "text_hash", F.explode(F.array_distinct(F.transform(_words(F.col("text")), _term))).alias("term"))
+    together = terms.groupBy("entity", "term", "text_hash").agg(F.count("*").alias("copies")).groupBy("entity", "term").agg(F.sum("copies").alias("together"), F.count("*").alias("texts")).where(F.col("texts") >= MIN_TEXTS)
+    frequency = documents.select(F.explode(F.array_distinct(F.transform(_words(F.col("text")), _term))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
     total = documents.agg(F.count("*").cast("double").alias("total"))
-    shared = together.join(entities, "entity").join(frequency, "term").join(F.broadcast(total))
-    information = F.log2(F.col("total") / F.least("n_entity", "total"))
-    mutual = F.log2(F.col("together") * F.col("total") / (F.col("n_entity") * F.greatest("n_term", "together")))
+    shared = together.join(known, "entity").join(frequency, "term").join(F.broadcast(total))
+    information = F.log2(F.col("total") / F.col("n_entity"))
+    mutual = F.log2(F.col("together") * F.col("total") / (F.col("n_entity") * F.col("n_term")))
     risky = shared.where((information > 0) & (mutual > MAX_DISCLOSURE * information)).select("entity", "term")
-    return terms.join(risky, ["entity", "term"], "left_semi").select("id", "text_hash", "span").distinct()
+    return held.select("id", "text_hash", "entity").distinct().join(risky, "entity").groupBy("id", "text_hash").agg(F.collect_set("term").alias("risky"))
+
+
+def _places(text: Column, words: Column, spans: Column) -> Column:
+    """Spans of every place of the words, except within identifiers."""
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(words, "|"), F.lit(r")(?!\p{L})"))
+    outside = F.filter(_matches(text, pattern, F.lit(TERM)), lambda t: ~F.exists(spans, lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+    return F.when(F.size(words) > 0, outside)
 
 
 def personal_spans(documents: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Per document ``id``, ``text_hash``, its identifiers (``spans``) and revealing terms (``terms``)."""
     found = checkpointed(find_identifiers(documents, id_column))
-    terms = revealing_terms(documents, found).groupBy("id", "text_hash").agg(F.array_sort(F.collect_set("span")).alias("terms"))
-    named = terms.select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), "terms")
-    joined = found.drop("around").join(named, F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left")
-    return joined.select("id", "text_hash", "spans", F.coalesce("terms", F.filter("spans", lambda _: F.lit(False))).alias("terms"))
+    named = revealing_terms(documents, found).select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash"), "risky")
+    joined = found.join(named, F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left")
+    words = F.when(F.col("risky").isNotNull(), F.filter(_words(F.col("text")), lambda w: F.array_contains("risky", _term(w))))
+    terms = _places(F.col("text"), F.col("words"), F.col("spans"))
+    return joined.withColumn("words", words).select("id", "text_hash", "spans", F.coalesce(terms, F.filter("spans", lambda _: F.lit(False))).alias("terms"))
 
 
 def redact(text: Column, spans: Column) -> Column:
