@@ -3,6 +3,8 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from market import small_tables
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -25,3 +27,6 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture()
+def tables(spark):
+    return small_tables(spark)

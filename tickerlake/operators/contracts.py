@@ -6,7 +6,7 @@ returns a small DataFrame; the caller decides whether to fail.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Columns that must never be NULL, per source table.
@@ -73,6 +73,36 @@ def source_tests(prices: DataFrame, stocks: DataFrame) -> DataFrame:
     return not_null.unionByName(unique)
 
 
+def broken_not_null_tests(table_name: str) -> Column:
+    """The not-null tests that a row of a source table breaks, comma-joined; empty if none."""
+    return F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(f"not_null({table_name}.{c})"))
+                              for c in NOT_NULL_COLUMNS[table_name]])
+
+
+def with_required_columns(relation: DataFrame, table_name: str) -> DataFrame:
+    """The rows that break no not-null test."""
+    return relation.dropna(subset=NOT_NULL_COLUMNS[table_name])
+
+
+def prices_left_out(prices: DataFrame) -> DataFrame:
+    """Stored bars that break a test, with ``broken_tests``."""
+    return prices.withColumn("broken_tests", broken_not_null_tests("daily_prices")).where("broken_tests <> ''")
+
+
+def first_registered(stocks: DataFrame) -> DataFrame:
+    """One row per ticker: the first by created_at, then name, then market, NULLs last."""
+    order = F.struct(*[part for c in ("created_at", "name", "market") for part in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))])
+    first = stocks.where(F.col("ticker").isNotNull()).groupBy("ticker").agg(F.min(order).alias("first"))
+    return first.select("ticker", *[F.col(f"first.{c}").alias(c) for c in ("name", "market", "created_at")])
+
+
+def stocks_left_out(stocks: DataFrame) -> DataFrame:
+    """All stocks rows but the first registered of each ticker, with ``broken_tests``."""
+    columns = ["ticker", "name", "market", "created_at"]
+    return stocks.select(*columns).exceptAll(first_registered(stocks)).withColumn(
+        "broken_tests", F.when(F.col("ticker").isNull(), "not_null(stocks.ticker)").otherwise("unique(stocks.ticker)"))
+
+
 def raise_on_failures(results: DataFrame) -> None:
     """Fail the run when any test result has ``passed`` false.
 

@@ -146,7 +146,7 @@ def _first_level(name: str) -> str:
     return text
 
 
-def _second_level(name: str) -> str | None:
+def second_level(name: str) -> str | None:
     """Second level of a flattened two-level header: "('Close', 'X')" -> "X"."""
     text = name.strip()
     tuple_form = re.match(r"^\(\s*'[^']*'\s*,\s*'([^']*)'", text)
@@ -162,7 +162,7 @@ def _one_row_per_ticker(frame: DataFrame) -> DataFrame:
     """A frame with columns of several tickers, as one row per ticker and line."""
     own: dict[str, dict[str, str]] = {}
     for column in frame.columns:
-        ticker, meaning = _second_level(column), HEADER_ALIASES.get(header_key(column))
+        ticker, meaning = second_level(column), HEADER_ALIASES.get(header_key(column))
         if ticker and meaning not in (None, "date_text", "ticker"):
             own.setdefault(ticker, {}).setdefault(meaning, column)
     if len(own) < 2:

@@ -48,9 +48,14 @@ def _broken(rule: Rule) -> Column:
     return F.coalesce(rule.predicate, F.lit(False))
 
 
+def breaks_any(rules: list[Rule]) -> Column:
+    """Whether a bar breaks at least one of the rules."""
+    return F.greatest(*[_broken(r) for r in rules])
+
+
 def sound_bars(prices: DataFrame, rules: list[Rule]) -> DataFrame:
     """The bars that break none of the rules."""
-    return prices.where(~F.greatest(*[_broken(r) for r in rules]))
+    return prices.where(~breaks_any(rules))
 
 
 def quality_violations(prices: DataFrame, rules: list[Rule]) -> DataFrame:

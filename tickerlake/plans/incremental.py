@@ -17,9 +17,9 @@ that ticker (the join then gives another copy of every bar). The refresh
 
 No stored row is rewritten. Rows before ``since`` cannot change (frames only
 look back) and rows from ``since`` on see the same frames as in a full build,
-so the stored mart equals a full rebuild row for row. A refresh that stops
-before its last step leaves the mart as it was. Replaced rows stay in their
-files until the next full build, which also makes reads cheaper again.
+so the stored mart equals a full rebuild row for row. A build or refresh that
+stops before its last step leaves the marts as they were. Reads skip replaced
+rows; :func:`compact_marts` makes them as cheap as after a full build.
 """
 
 from __future__ import annotations
@@ -27,15 +27,18 @@ from __future__ import annotations
 import datetime as _dt
 import time
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickerlake.operators.marts import mart_stock_analytics
+from tickerlake.operators.marts import counted_stocks, mart_stock_analytics, mart_ticker_summary
 from tickerlake.operators.staging import stg_daily_prices
-from tickerlake.schemas import DAILY_PRICES
+from tickerlake.operators.summaries import close_measures
+from tickerlake.schemas import BAR_COLUMNS, DAILY_PRICES, PRICE_KEY
 from tickerlake.settings import LONG_WINDOW
 from tickerlake.session import shared_dir
-from tickerlake.sinks.warehouse import GENERATION, Warehouse
+from tickerlake.sinks.warehouse import GENERATION, MARTS, Warehouse
 
 # Rows a recomputed mart row can look back on: the long frame's reach.
 CONTEXT_ROWS = LONG_WINDOW - 1
@@ -47,36 +50,65 @@ def next_generation(spark: SparkSession, house: Warehouse) -> int:
     return max(last + 1, time.time_ns() // 1000)
 
 
+def publish_marts(spark: SparkSession, house: Warehouse, marts: dict[str, DataFrame]) -> int:
+    """Store whole marts as a new generation; all of them count from one moment on. Returns the generation."""
+    generation = next_generation(spark, house)
+    number = F.lit(generation).alias(GENERATION)
+    for table, rows in marts.items():
+        house.append(rows.select("*", number), table)
+    house.append(spark.range(1).select(F.lit(None).alias("ticker"), F.lit(None).alias("since"), number), "mart_changes")
+    return generation
+
+
 def build_mart(spark: SparkSession, house: Warehouse, as_of: _dt.date) -> None:
-    """Full build: compute the mart over the stored tables and store it alone."""
-    generation = F.lit(next_generation(spark, house)).alias(GENERATION)
-    mart = mart_stock_analytics(house.read(spark, "daily_prices"), house.read(spark, "stocks"), as_of)
-    house.append(spark.range(1).select(F.lit(None).alias("ticker"), F.lit(None).alias("since"), generation),
-                 "mart_changes")
-    house.overwrite(mart.select("*", generation), "mart_stock_analytics")
+    """Full build: compute both marts over the stored tables and store them."""
+    prices, stocks = house.read(spark, "daily_prices"), house.read(spark, "stocks")
+    publish_marts(spark, house, {"mart_stock_analytics": mart_stock_analytics(prices, stocks, as_of),
+                                 "mart_ticker_summary": mart_ticker_summary(prices, stocks, as_of)})
 
 
-def pending_changes(spark: SparkSession, house: Warehouse, as_of: _dt.date) -> tuple[DataFrame, DataFrame]:
-    """Stored bars and stocks rows that the stored mart does not show yet.
+def compact_marts(spark: SparkSession, house: Warehouse) -> None:
+    """Store the marts' current rows as one generation, so reads skip what refreshes replaced."""
+    publish_marts(spark, house, {table: house.read(spark, table) for table in MARTS})
 
-    They are found by comparing keys, so bars of any earlier load, of a load
-    that stopped before its refresh, or dated up to a later report date are
-    among them.
+
+def pending_starts(spark: SparkSession, house: Warehouse, as_of: _dt.date) -> DataFrame:
+    """(ticker, since): from which date the stored mart differs from the stored tables.
+
+    A clean bar that the mart lacks, or shows with other values, counts from
+    its date on: bars of any earlier load, repaired ones, or those dated up to a
+    later report date. A ticker whose other rows are not as many as its bars and
+    stocks rows ask for is pending as a whole: a stocks row was added, a bar was
+    dropped, or the report date went back.
     """
     stored = house.read(spark, "mart_stock_analytics")
     clean = stg_daily_prices(house.read(spark, "daily_prices"), as_of)
-    bars = clean.join(stored.select("ticker", "price_date").distinct(), ["ticker", "price_date"], "left_anti")
-    shown = stored.select("ticker", F.struct("name", "market").alias("_shown")).distinct()
-    stocks = house.read(spark, "stocks").join(stored.select("ticker").distinct(), "ticker", "left_semi")
-    known = shown.withColumnRenamed("ticker", "_ticker")
-    fresh = stocks.join(known, (F.col("ticker") == F.col("_ticker")) & F.struct("name", "market").eqNullSafe(F.col("_shown")), "left_anti")
-    return bars.select(*DAILY_PRICES.fieldNames()), fresh
+    shown = stored.select(*[F.col(c).alias(f"_{c}") for c in BAR_COLUMNS]).distinct()
+    same = reduce(Column.__and__, [F.col(c) == F.col(f"_{c}") for c in PRICE_KEY]
+                  + [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in BAR_COLUMNS if c not in PRICE_KEY])
+    pending = clean.join(shown, same, "left_anti").select(*PRICE_KEY).distinct()
+    by_bars = pending.groupBy("ticker").agg(F.min("price_date").alias("since"))
+
+    # Rows per ticker, name and market on dates without a pending bar.
+    settled = clean.join(pending, PRICE_KEY, "left_anti").groupBy("ticker").agg(F.count("*").alias("_bars"))
+    wanted = settled.join(counted_stocks(house.read(spark, "stocks")), "ticker", "left").select(
+        "ticker", "name", "market", (F.col("_bars") * F.coalesce("copies", F.lit(1))).alias("_rows"))
+    present = (stored.join(pending, PRICE_KEY, "left_anti").groupBy("ticker", "name", "market")
+               .agg((-F.count("*")).alias("_rows")))
+    uneven = (wanted.unionByName(present).groupBy("ticker", "name", "market").agg(F.sum("_rows").alias("_rows"))
+              .where("_rows <> 0").select("ticker", F.lit(None).cast("date").alias("since")))
+    return _earliest(by_bars.unionByName(uneven))
 
 
 def refresh_pending(spark: SparkSession, house: Warehouse, as_of: _dt.date) -> DataFrame:
-    """Bring the stored mart up to the stored tables; returns the touched tickers."""
-    bars, stocks = pending_changes(spark, house, as_of)
-    return refresh_mart(spark, house, bars, stocks, as_of)
+    """Bring the stored marts up to the stored tables; returns the touched tickers."""
+    return store_changes(spark, house, pending_starts(spark, house, as_of), as_of)
+
+
+def _earliest(starts: DataFrame) -> DataFrame:
+    """Each ticker's earliest ``since``; NULL, its whole history, comes before all dates."""
+    whole = F.count_if(F.col("since").isNull()) > 0
+    return starts.groupBy("ticker").agg(F.when(~whole, F.min("since")).alias("since"))
 
 
 def change_starts(new_prices: DataFrame, new_stocks: DataFrame, as_of: _dt.date) -> DataFrame:
@@ -90,11 +122,7 @@ def change_starts(new_prices: DataFrame, new_stocks: DataFrame, as_of: _dt.date)
     by_bars = stg_daily_prices(new_prices, as_of).groupBy("ticker").agg(F.min("price_date").alias("since"))
     by_stocks = (new_stocks.where(F.col("ticker").isNotNull()).select("ticker").distinct()
                  .withColumn("since", F.lit(None).cast("date")))
-    whole = F.count_if(F.col("since").isNull()) > 0
-    return (
-        by_bars.unionByName(by_stocks).groupBy("ticker")
-        .agg(F.when(~whole, F.min("since")).alias("since"))
-    )
+    return _earliest(by_bars.unionByName(by_stocks))
 
 
 def context_starts(stored_mart: DataFrame, starts: DataFrame) -> DataFrame:
@@ -119,13 +147,18 @@ def context_starts(stored_mart: DataFrame, starts: DataFrame) -> DataFrame:
 
 def refresh_mart(spark: SparkSession, house: Warehouse, new_prices: DataFrame,
                  new_stocks: DataFrame, as_of: _dt.date) -> DataFrame:
-    """Store anew the mart rows a load can change; returns the touched tickers.
+    """Store anew the mart rows a load can change; returns the touched tickers."""
+    return store_changes(spark, house, change_starts(new_prices, new_stocks, as_of), as_of)
+
+
+def store_changes(spark: SparkSession, house: Warehouse, starts: DataFrame, as_of: _dt.date) -> DataFrame:
+    """Compute and store the mart rows of each ticker from its ``since`` on.
 
-    Only rows from each ticker's ``since`` on are recomputed, with the
-    CONTEXT_ROWS rows before them read as window context.
+    The CONTEXT_ROWS rows before them are read as window context. A ticker's
+    summary is aggregated anew from its mart rows.
     """
     shared_dir(spark)
-    starts = change_starts(new_prices, new_stocks, as_of).where(F.col("ticker").isNotNull())
+    starts = starts.where(F.col("ticker").isNotNull())
     stored = house.read(spark, "mart_stock_analytics")
     plan = starts.join(context_starts(stored, starts), on="ticker", how="left").checkpoint(eager=True)
 
@@ -148,5 +181,10 @@ def refresh_mart(spark: SparkSession, house: Warehouse, new_prices: DataFrame,
         .withColumn(GENERATION, generation)
     )
     house.append(recomputed, "mart_stock_analytics")
-    house.append(plan.select("ticker", "since", generation.alias(GENERATION)), "mart_changes")
+    changes = plan.select("ticker", "since", generation.cast("long").alias(GENERATION))
+    after = house.current_mart(spark, "mart_stock_analytics", house.read(spark, "mart_changes").unionByName(changes))
+    summaries = (after.join(plan.select("ticker"), on="ticker", how="left_semi")
+                 .groupBy("ticker", "name", "market").agg(*close_measures()))
+    house.append(summaries.withColumn(GENERATION, generation), "mart_ticker_summary")
+    house.append(changes, "mart_changes")
     return plan.select("ticker")

@@ -31,6 +31,7 @@ from tickerlake.schemas import BAR_COLUMNS, DAILY_PRICES, STOCKS
 from tickerlake.session import shared_dir
 from tickerlake.sinks.warehouse import Warehouse, load_time
 from tickerlake.sources.universe import ticker_universe
+from tickerlake.sources.vendor_files import as_feed, read_vendor_files
 
 log = logging.getLogger(__name__)
 
@@ -122,6 +123,30 @@ def report_load(house: Warehouse, per_ticker: DataFrame, missing: DataFrame, loa
         log.warning("no landed bars for %d tracked tickers; load_report names them, the load goes on", total)
 
 
+def set_aside(spark: SparkSession, house: Warehouse, damaged: DataFrame) -> DataFrame:
+    """List unusable files (file, missing_column, detail) in ``rejected_files``, each reason once."""
+    damaged = _frozen(spark, damaged.select("file", "missing_column", "detail"))
+    if not damaged.isEmpty():
+        listed = house.read(spark, "rejected_files").select("file", "detail")
+        house.append(damaged.join(listed, on=["file", "detail"], how="left_anti")
+                     .withColumn("rejected_at", F.lit(load_time()).cast("timestamp")), "rejected_files")
+        log.warning("some landed files lack columns; rejected_files names them, the load goes on")
+    return damaged
+
+
+def load_vendor_files(spark: SparkSession, house: Warehouse, folder: str, watchlist: DataFrame,
+                      as_of: _dt.date | None, months: int, market: str,
+                      arrivals: DataFrame | None = None) -> LoadReport:
+    """Load the vendor's own files, whatever their header layout (see :mod:`tickerlake.sources.vendor_files`).
+
+    Files are parsed once. Nothing is stored from an unusable one.
+    """
+    parsed = _frozen(spark, read_vendor_files(spark, folder))
+    set_aside(spark, house, parsed.where(F.col("detail").isNotNull()))
+    feed = as_feed(parsed.where(F.col("detail").isNull()), arrivals)
+    return load_prices(spark, house, feed, watchlist, as_of, months, market)
+
+
 def run_ingestion(spark: SparkSession, house: Warehouse, feed: DataFrame, watchlist: DataFrame,
                   as_of: _dt.date, months: int, market: str) -> DataFrame:
     """The daily load: the trailing ``months`` of bars; returns (ticker, inserted)."""

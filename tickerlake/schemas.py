@@ -98,3 +98,45 @@ MART_CHANGES = T.StructType([
     T.StructField("since", T.DateType()),
     T.StructField("generation", T.LongType()),
 ])
+
+# Landed files that were not loaded, with the column each lacks or another reason.
+REJECTED_FILES = T.StructType([
+    T.StructField("rejected_at", T.TimestampType()),
+    T.StructField("file", T.StringType()),
+    T.StructField("missing_column", T.StringType()),
+    T.StructField("detail", T.StringType()),
+])
+
+MART_TICKER_SUMMARY = T.StructType([
+    T.StructField("ticker", T.StringType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("market", T.StringType()),
+    T.StructField("trading_days", T.LongType()),
+    T.StructField("min_close", PRICE),
+    T.StructField("max_close", PRICE),
+    T.StructField("avg_close", PRICE),
+    T.StructField("std_close", STDDEV),
+    T.StructField("from_date", T.DateType()),
+    T.StructField("to_date", T.DateType()),
+])
+
+# Source rows left out of a mart build, with the declared tests that they break.
+_LEFT_OUT = [T.StructField("broken_tests", T.StringType()), T.StructField("generation", T.LongType())]
+PRICES_LEFT_OUT = T.StructType(DAILY_PRICES.fields + _LEFT_OUT)
+STOCKS_LEFT_OUT = T.StructType(STOCKS.fields + _LEFT_OUT)
+
+# Months of daily_prices whose files were replaced, and the folder that holds them now.
+MONTH_VERSIONS = T.StructType([
+    T.StructField("price_month", T.DateType()),
+    T.StructField("version", T.LongType()),
+    T.StructField("folder", T.StringType()),
+])
+
+# Catch-up runs: a row when one starts (bars stored by then) and one when it ends (bars it added).
+REPORT_RUNS = T.StructType([
+    T.StructField("as_of", T.DateType()),
+    T.StructField("finished", T.BooleanType()),
+    T.StructField("bars", T.LongType()),
+    T.StructField("issues", T.LongType()),
+    T.StructField("mart_rows", T.LongType()),
+])
