@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm import bpe, html, licenses, mixing, near_duplicates, passages, pii, quality, topk, warc
+from tickerlake.llm import bpe, exact_copies, html, licenses, mixing, near_duplicates, passages, pii, quality, topk, warc
 from tickerlake.session import fresh_dir
 
 BEST_MATCHES = 20
@@ -84,3 +84,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document its number of shingles and the smallest id among its near duplicates."""
     return near_duplicates.near_duplicate_components(_table(spark, data_dir, "documents"))
+
+
+def exact_copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document the newest one with exactly the same text, which stays, and the number of copies."""
+    return exact_copies.mark_exact_copies(_table(spark, data_dir, "documents").select("doc_id", "text"), keep="largest")
