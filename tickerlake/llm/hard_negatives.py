@@ -36,10 +36,10 @@ from tickerlake.llm.stages import checkpointed
 SCALE = 256
 ANCHOR_ROWS = 512
 CANDIDATE_ROWS = 4_096
-DIMENSIONS_AT_ONCE = 8
-_EXACT_DOUBLE = 2.0**53
+DIMENSIONS_AT_ONCE = 16
+_EXACT_FLOAT, _EXACT_DOUBLE = 2.0**24, 2.0**53
 
-Bounds = Callable[[np.ndarray, np.ndarray], np.ndarray]
+Bounds = Callable[[np.ndarray, np.ndarray, float, float], np.ndarray]
 
 
 def labelled_vectors(embeddings: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding", label_column: str = "label") -> DataFrame:
@@ -63,27 +63,29 @@ def scan(anchor: np.ndarray, columns: np.ndarray, extremes: np.ndarray, alive: n
     """Places and exact scores of the candidates that stay useful to the end.
 
     ``columns`` holds a row per dimension, ``extremes`` the least and largest
-    value of each. ``useful`` gets the candidates' lower and upper bounds.
+    value of each. ``useful`` gets the candidates' scores so far, with the least
+    and the most that the dimensions left can add to any of them.
     """
     order = np.argsort(-np.abs(anchor), kind="stable")
     reach = extremes[order] * anchor[order, None]
-    left = [np.concatenate((np.cumsum(side[::-1])[::-1], [0])) for side in (reach.min(axis=1), reach.max(axis=1))]
-    rows = np.flatnonzero(alive)
-    columns = columns[:, rows]
+    least, most = (np.concatenate((np.cumsum(side[::-1])[::-1], [0])) for side in (reach.min(axis=1), reach.max(axis=1)))
+    rows, bitmap = np.arange(len(alive)), alive
     score = np.zeros(len(rows), dtype=columns.dtype)
     for start in range(0, len(order), DIMENSIONS_AT_ONCE):
+        if 8 * np.count_nonzero(bitmap) < len(rows):  # only few are worth copying
+            left = np.flatnonzero(bitmap)
+            rows, score, columns = rows[left], score[left], columns.take(left, axis=1)
+            bitmap = np.ones(len(rows), dtype=bool)
         dimensions = order[start : start + DIMENSIONS_AT_ONCE]
         score = score + anchor[dimensions] @ columns[dimensions]
         done = start + len(dimensions)
-        bitmap = useful(score + left[0][done], score + left[1][done])
-        if not bitmap.all():
-            rows, score, columns = rows[bitmap], score[bitmap], columns[:, bitmap]
-    return rows, score
+        bitmap = bitmap & useful(score, bitmap, least[done], most[done])
+    return rows[bitmap], score[bitmap]
 
 
-def _among_best(lower: np.ndarray, upper: np.ndarray, k: int) -> np.ndarray:
-    """Whether a candidate can still be one of the ``k`` best."""
-    return upper >= np.partition(lower, -k)[-k] if len(lower) > k else np.ones(len(lower), dtype=bool)
+def _kth(values: np.ndarray, k: int) -> float:
+    """The k-th largest value; below all values if there are fewer."""
+    return np.partition(values, -k)[-k] if len(values) >= k else -math.inf
 
 
 def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
@@ -98,7 +100,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             plain = {k: v.to_numpy(zero_copy_only=False) for k, v in value.items() if not pa.types.is_list(v.type)}
             anchors, candidates = (plain[f"{n}_vector"].reshape(len(plain[f"{n}_id"]), -1) for n in ("anchor", "candidate"))
             bound = float(np.abs(anchors).max(initial=0)) * float(np.abs(candidates).max(initial=0)) * max(1, anchors.shape[1])
-            kind = np.float64 if bound < _EXACT_DOUBLE else object  # whole numbers of any size
+            # The smallest type that holds every sum exactly; objects are whole numbers of any size.
+            kind = np.float32 if bound < _EXACT_FLOAT else np.float64 if bound < _EXACT_DOUBLE else object
             columns = np.ascontiguousarray(candidates.T).astype(kind)
             extremes = np.stack((columns.min(axis=1), columns.max(axis=1)), axis=1) if columns.size else np.zeros((0, 2), dtype=kind)
             yield value, plain, anchors.astype(kind), columns, extremes
@@ -112,7 +115,7 @@ def _positives(pairs: DataFrame, k: int) -> DataFrame:
             ids, found = plain["candidate_id"], []
             for anchor, own, label in zip(anchors, plain["anchor_id"], plain["anchor_label"]):
                 alive = (plain["candidate_label"] == label) & (ids != own)
-                rows, score = scan(anchor, columns, extremes, alive, lambda lower, upper: _among_best(lower, upper, k))
+                rows, score = scan(anchor, columns, extremes, alive, lambda score, bitmap, low, high: score + high >= _kth(score[bitmap], k) + low)
                 found += [(own, ids[rows[i]], int(score[i])) for i in _best(ids[rows], score, k)]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*found) if found else [[]] * 3)], ["id", "positive_id", "positive_score"])
 
@@ -130,15 +133,21 @@ def _negatives(pairs: DataFrame, k: int, least: int, most: int) -> DataFrame:
                 windows = [(p, -(-least * p["positive_score"] // 100), most * p["positive_score"] // 100) for p in positives]
                 windows = [(p, low, high) for p, low, high in windows if low <= high]
 
-                def useful(lower: np.ndarray, upper: np.ndarray) -> np.ndarray:
-                    any_window = np.zeros(len(lower), dtype=bool)
+                floor, ceiling = min((low for _, low, _ in windows), default=1), max((high for *_, high in windows), default=0)
+
+                def useful(score: np.ndarray, bitmap: np.ndarray, least: float, most: float) -> np.ndarray:
+                    reached = (score >= floor - most) & (score <= ceiling - least)
+                    if most - least > ceiling - floor:  # no score is sure to be in a window yet
+                        return reached
+                    left = np.flatnonzero(reached & bitmap)
+                    score, wanted = score[left], np.zeros(len(left), dtype=bool)
                     for _, low, high in windows:
-                        reached = (upper >= low) & (lower <= high)
-                        inside = lower[(lower >= low) & (upper <= high)]
-                        if len(inside) >= k:  # so many are in the window for certain, at these scores or better
-                            reached &= upper >= np.partition(inside, -k)[-k]
-                        any_window |= reached
-                    return any_window
+                        sure = score[(score >= low - least) & (score <= high - most)]
+                        # k scores in the window, at these values or better, leave lesser ones no place
+                        wanted |= (score >= max(low, _kth(sure, k) + least) - most) & (score <= high - least)
+                    reached[:] = False
+                    reached[left[wanted]] = True
+                    return reached
 
                 alive = (plain["candidate_label"] != label) & (ids != own)
                 rows, score = scan(anchor, columns, extremes, alive, useful)
