@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake import settings
-from tickerlake.operators import contracts, feed, indicators, joins, marts, quality, staging, summaries
+from tickerlake.operators import contracts, feed, history, indicators, joins, marts, quality, staging, summaries, trades
 from tickerlake.sources.tables import read_table
 from tickerlake.sources.tables import scan_raw_tables as _scan_raw_tables
 from tickerlake.sources.feed import scan_price_files as _scan_price_files
@@ -325,3 +325,22 @@ def index_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     as_of = settings.report_date(spark)
     clean = staging.stg_daily_prices(_prices(spark, data_dir), as_of)
     return summaries.index_beta(quality.sound_bars(clean, quality.default_rules(as_of)), settings.INDEX_TICKER)
+
+
+def price_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every bar as the vendor restated it, and when it was known."""
+    return history.price_versions(_feed(spark, data_dir))
+
+
+def rebase_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tracked tickers' stored bars, each history on the price basis of its newest fetch."""
+    watchlist = _watchlist(spark, data_dir)
+    return history.rebase_history(joins.tracked_prices(_prices(spark, data_dir), watchlist),
+                                  joins.tracked_prices(_feed(spark, data_dir), watchlist))
+
+
+def crossover_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades of holding each ticker while its 20-day average is above its 50-day average."""
+    as_of = settings.report_date(spark)
+    clean = staging.stg_daily_prices(_prices(spark, data_dir), as_of)
+    return trades.crossover_trades(quality.sound_bars(clean, quality.default_rules(as_of)))

@@ -268,8 +268,52 @@ MART_FRESHNESS_SQL = f"""
     FROM watchlist w LEFT JOIN (SELECT ticker, max(price_date) AS last_clean_date FROM daily_prices
                                 WHERE {CLEAN_FILTER} GROUP BY ticker) c ON c.ticker = w.ticker"""
 
+_VERSIONED = ["open", "high", "low", "close", "volume"]
+_CHANGES = " OR ".join(
+    f"({c} IS NULL) <> (lag({c}) OVER w IS NULL) OR coalesce(abs({c} - lag({c}) OVER w) > "
+    f"greatest(abs({c}), abs(lag({c}) OVER w)) * 1e-6, false)" for c in _VERSIONED)
+PRICE_VERSIONS_SQL = f"""
+    WITH lines AS (
+        SELECT DISTINCT f.ticker, try_strptime(left(f.date_text, 10), '%Y-%m-%d')::DATE AS price_date,
+            f.fetched_at, f.source_file, f.line_no,
+            {", ".join(f"CASE WHEN lower(CAST(a.{c} AS VARCHAR)) NOT LIKE '%nan%' THEN a.{c} END AS {c}" for c in _VERSIONED)}
+        FROM price_feed f JOIN ({ADJUST_PRICES_SQL}) a ON a.source_file = f.source_file AND a.line_no = f.line_no),
+    marked AS (
+        SELECT *, row_number() OVER w = 1 OR {_CHANGES} AS starts FROM lines
+        WINDOW w AS (PARTITION BY ticker, price_date ORDER BY fetched_at, source_file, line_no))
+    SELECT ticker, price_date, row_number() OVER v AS version, fetched_at AS known_from,
+        lead(fetched_at) OVER v AS known_until, {", ".join(_VERSIONED)}
+    FROM marked WHERE starts
+    WINDOW v AS (PARTITION BY ticker, price_date ORDER BY fetched_at, source_file, line_no)"""
+
+# Each entry is matched with the exits after it by a search, not by their order.
+CROSSOVER_TRADES_SQL = f"""
+    WITH sound AS (
+        SELECT ticker, price_date, close, CAST(round(close * 10000) AS HUGEINT) AS t,
+            row_number() OVER (PARTITION BY ticker ORDER BY price_date) AS bar
+        FROM daily_prices WHERE {CLEAN_FILTER}
+            AND NOT ({" OR ".join(f"coalesce({predicate}, false)" for _, predicate, _ in _RULES)})),
+    signals AS (
+        SELECT *, bar >= 50 AND 5 * sum(t) OVER (PARTITION BY ticker ORDER BY bar ROWS 19 PRECEDING)
+            > 2 * sum(t) OVER (PARTITION BY ticker ORDER BY bar ROWS 49 PRECEDING) AS is_on FROM sound),
+    turned AS (
+        SELECT a.ticker, a.bar + 1 AS bar, a.is_on FROM signals a LEFT JOIN signals b ON a.ticker = b.ticker AND b.bar = a.bar - 1
+        WHERE a.is_on <> coalesce(b.is_on, false)),
+    ends AS (
+        SELECT e.ticker, e.bar, (SELECT min(x.bar) FROM turned x WHERE x.ticker = e.ticker AND NOT x.is_on AND x.bar > e.bar) AS left_at,
+            (SELECT max(s.bar) FROM sound s WHERE s.ticker = e.ticker) AS last_bar
+        FROM turned e WHERE e.is_on)
+    SELECT n.ticker, n.price_date AS entry_date, n.close AS entry_close, x.price_date AS exit_date, x.close AS exit_close,
+        CAST(coalesce(x.bar, e.last_bar) - n.bar AS BIGINT) AS bars_held,
+        {_ticks_to(_div_half_away("(coalesce(x.t, l.t) - n.t) * 1000000", "n.t"), 22)} AS return_pct
+    FROM ends e JOIN sound n ON n.ticker = e.ticker AND n.bar = e.bar
+    JOIN sound l ON l.ticker = e.ticker AND l.bar = e.last_bar
+    LEFT JOIN sound x ON x.ticker = e.ticker AND x.bar = e.left_at"""
+
 # Query name -> statement of its result.
 STATEMENTS = {
+    "price_versions": PRICE_VERSIONS_SQL,
+    "crossover_trades": CROSSOVER_TRADES_SQL,
     "ma_20d": MA_20D_SQL,
     "ma_50d": MA_50D_SQL,
     "prev_close": PREV_CLOSE_SQL,
