@@ -1,7 +1,7 @@
 import base64
 import hashlib
-import itertools
 import random
+import math
 import re
 from collections import Counter, defaultdict
 
@@ -104,10 +104,10 @@ def test_template_text_is_left_out_of_articles_too(spark):
 
 
 def test_mixture_stays_within_a_block_of_its_weights(spark):
-    weights = {"a": 0.5, "b": 0.25, "c": 0.13, None: 0.12}
+    weights = {"a": 50, "b": 25, "c": 13, None: 12}
     rows = [(i, s) for i, s in enumerate([*["a"] * 900, *["b"] * 300, *["c"] * 200, *[None] * 200])]
     documents = spark.createDataFrame(rows, "doc_id long, source string")
-    mixed = mixing.mix_sources(documents, spark.createDataFrame(list(weights.items()), "source string, weight double"), block_rows=4).collect()
+    mixed = mixing.mix_sources(documents, spark.createDataFrame(list(weights.items()), "source string, weight long"), block_rows=4).collect()
     assert Counter(r.doc_id for r in mixed) == Counter(i for i, _ in rows)
     assert len({r.mix_position for r in mixed}) == len(rows)
     slots = {r.mix_slot: r.source for r in mixed}
@@ -115,7 +115,7 @@ def test_mixture_stays_within_a_block_of_its_weights(spark):
     taken = dict.fromkeys(weights, 0)
     for slot in range(whole):
         taken[slots[slot]] += 1
-        assert all(abs(taken[s] - w * (slot + 1)) < 1 for s, w in weights.items())
+        assert all(abs(taken[s] - w / 100 * (slot + 1)) < 1 for s, w in weights.items())
     assert mixing.mix_sources(documents.limit(0)).count() == 0
 
 
@@ -214,13 +214,35 @@ def test_revealing_names_are_removed_far_from_the_identifier(spark):
     assert all(clean[i] == t for i, t in documents.where("doc_id > 3").collect())
 
 
-def test_small_weights_are_exact_among_few_and_many_sources():
-    for weights, slots in (([0.9986, 0.0014], 1_000_000), ([0.5, *[0.00025] * 2000], 6000)):
-        taken = [0] * len(weights)
-        for source, _, slot in itertools.islice(mixing.deal_slots([slots] * len(weights), weights), slots):
-            taken[source] += 1
-            assert abs(taken[0] - weights[0] * (slot + 1)) < 1
-        assert all(abs(n - w * slots) < 1 for n, w in zip(taken, weights))
+def earliest_deadline_first(weights, slots):
+    """The source of each slot, dealt one by one from all released blocks."""
+    total, taken = sum(weights), [0] * len(weights)
+    for slot in range(slots):
+        released = [i for i, w in enumerate(weights) if taken[i] * total // w <= slot]
+        first = min(released, key=lambda i: (-(-(taken[i] + 1) * total // weights[i]), i))
+        yield first, taken[first]
+        taken[first] += 1
+
+
+@pytest.mark.parametrize("weights", [[4993, 7], [300, *[1] * 300], [1], [6, 4, 2], [5, 5, 5, 7]])
+def test_one_period_is_dealt_as_slot_by_slot(spark, weights):
+    table = spark.createDataFrame([(f"{i:04d}", w) for i, w in enumerate(weights)], "source string, weight long")
+    dealt = [(int(r.source), r.block) for r in mixing.period_slots(table).sort("slot").collect()]
+    period = sum(weights) // math.gcd(*weights)
+    assert dealt == list(earliest_deadline_first(weights, period))
+    taken = [0] * len(weights)
+    for slot, (source, _) in enumerate(dealt):
+        taken[source] += 1
+        assert abs(taken[source] - weights[source] * (slot + 1) / sum(weights)) < 1
+
+
+def test_later_periods_repeat_the_first_and_sources_without_weight_follow(spark):
+    rows = [(i, s) for i, s in enumerate([*["a"] * 70, *["b"] * 40, *["c"] * 6, *["d"] * 3])]
+    documents = spark.createDataFrame(rows, "doc_id long, source string").withColumns({"slot": F.lit("clash"), "weight": F.lit("clash")})
+    weights = spark.createDataFrame([("a", 3), ("b", 2), ("c", 0), ("unknown", 5)], "source string, weight long")
+    mixed = mixing.mix_sources(documents, weights, block_rows=1).sort("mix_position").collect()
+    assert [r.source for r in mixed[:100]] == ["ab"[i] for i, _ in earliest_deadline_first([3, 2], 100)]
+    assert [r.source for r in mixed[-9:]] == ["c", "d"] * 3 + ["c"] * 3 and len(mixed) == len(rows)
 
 
 def test_token_ids_carry_the_order_of_the_mixture(spark):

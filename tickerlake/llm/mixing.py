@@ -1,101 +1,103 @@
 """Mixing sources to target weights with Pfair scheduling.
 
-Each source's documents are cut into blocks. Block k of a source with the
-share w of all weights is released at slot ``floor(k / w)`` and due at
-``ceil((k + 1) / w)``. Filling every slot with the released block that is due
-first keeps each source less than one block from its exact share after every
-slot, however many sources and blocks there are.
-
-No document is dropped or repeated. When a source has no blocks left its
-slots stay empty and the others keep their pace among themselves, so cutting
-the mixture at any earlier slot gives the target weights. A NULL source is a
-source of its own. Which block comes next depends on all before it, so one
-task deals the slots; it sees no documents, only the number of blocks of each
-source, and passes the slots on as it goes.
+Each source's documents are cut into blocks. With whole-number weights that add
+up to P, block k of a source of weight w is released at slot ``k * P / w``
+(rounded down) and due at ``(k + 1) * P / w`` (rounded up). Filling every slot
+with the released block that is due first keeps each source less than one block
+from its exact share after every slot, however many sources and blocks there
+are.
+
+After P slots every source has exactly its share, so the schedule repeats. Only
+one period is dealt, from the weights alone; the slot of any block then follows
+by arithmetic, and documents find theirs by a join. The time to deal a period
+grows with P times the number of sources, so pass small weights (7 and 3, not
+7,000,001 and 3,000,000); a common divisor is taken out.
+
+No document is dropped or repeated. When a source has no blocks left its slots
+stay empty and the others keep their pace among themselves, so cutting the
+mixture at any earlier slot gives the target weights. A NULL source is a source
+of its own. Sources without a positive weight have no share; they follow after
+all others, in equal parts. Rows that repeat an id are mixed like others; texts
+are not read. An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
-from collections.abc import Iterator
-from fractions import Fraction
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import LongType, StructField, StructType
 
 from tickerlake.llm.stages import checkpointed
 
 BLOCK_ROWS = 64
-#: Slots that are passed on at a time.
-BATCH_SLOTS = 10_000
 #: Power of a source's size that its default weight follows: 1 keeps the natural shares, 0 makes all equal.
 FLATTENING = 0.7
+#: Average default weight of a source: the steps in which shares differ.
+RESOLUTION = 100
+#: Blocks that one task writes out at a time.
+CHUNK_BLOCKS = 100_000
 
 
 def size_weights(documents: DataFrame, power: float = FLATTENING) -> DataFrame:
-    """``source`` and a ``weight`` that follows its number of documents, flattened."""
-    return documents.groupBy("source").agg(F.pow(F.count("*").cast("double"), F.lit(power)).alias("weight"))
+    """``source`` and a whole ``weight`` that follows its number of documents, flattened."""
+    sizes = documents.groupBy("source").agg(F.pow(F.count("*").cast("double"), F.lit(power)).alias("size"))
+    every = Window.partitionBy(F.lit(0))  # one row per source
+    share = F.col("size") / F.avg("size").over(every)
+    return sizes.select("source", F.greatest(F.round(share * RESOLUTION), F.lit(1)).cast("long").alias("weight"))
 
 
-def deal_slots(blocks: list[int], weights: list[float], first: int = 0) -> Iterator[tuple[int, int, int]]:
-    """``(source, block, slot)`` in the order of the slots, from ``first`` on; sources are indexes of the lists.
+#: A source's block as the schedule sees it; the smallest of these is due first.
+_BLOCK = """named_struct(
+    'due', ((({block}) + 1) * period + {weight} - 1) div {weight}, 'number', {number},
+    'release', (({block}) * period) div {weight}, 'block', {block}, 'weight', {weight})"""
 
-    Weights are taken exactly, as whole numbers over a common denominator.
-    """
-    exact = [Fraction(w) for w in weights]
-    scale = math.lcm(*(w.denominator for w in exact))
-    parts = [int(w * scale) for w in exact]
-    total = sum(parts)
-    waiting = [(0, i, 0) for i, n in enumerate(blocks) if n > 0]
-    ready: list[tuple[int, int, int]] = []
-    slot = 0
-    while waiting or ready:
-        if not ready:
-            slot = max(slot, waiting[0][0])
-        while waiting and waiting[0][0] <= slot:
-            _, i, block = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(block + 1) * total // parts[i]), i, block))
-        _, i, block = heapq.heappop(ready)
-        yield i, block, first + slot
-        if block + 1 < blocks[i]:
-            heapq.heappush(waiting, ((block + 1) * total // parts[i], i, block + 1))
-        slot += 1
+#: Fills the slots of a period in turn. The state holds each source's next block and the blocks dealt so far.
+_DEAL = f"""aggregate(sequence(0L, period - 1),
+    named_struct('next', transform(weights, (w, i) -> {_BLOCK.format(block='0L', weight='w', number='i')}),
+                 'dealt', CAST(array() AS ARRAY<STRUCT<number: INT, block: BIGINT>>)),
+    (state, slot) -> transform(array(array_min(filter(state.next, b -> b.release <= slot))), first -> named_struct(
+        'next', transform(state.next, b -> if(b.number = first.number, {_BLOCK.format(block='b.block + 1', weight='b.weight', number='b.number')}, b)),
+        'dealt', concat(state.dealt, array(named_struct('number', first.number, 'block', first.block)))))[0],
+    state -> state.dealt)"""
 
 
-def block_slots(sources: DataFrame) -> DataFrame:
-    """``source``, ``block`` and ``slot`` of every block, from each source's number of ``blocks`` and ``weight``.
+def period_slots(weights: DataFrame) -> DataFrame:
+    """``source``, ``block``, ``slot``, ``weight`` and ``period`` of every block of one period.
 
-    Sources without a positive weight have no share; they follow after all others, in equal parts.
+    ``weights`` holds each source once with a positive whole ``weight``.
     """
+    sources = F.array_sort(F.collect_list(F.struct(F.col("source").isNotNull().alias("named"), "source", F.col("weight").cast("long").alias("weight"))))
+    divisor = "array_max(filter(sequence(1L, array_min(weights)), d -> forall(weights, w -> w % d = 0)))"
+    row = weights.agg(sources.alias("sources")).where("size(sources) > 0").withColumn("weights", F.col("sources.weight"))
+    row = row.withColumn("divisor", F.expr(divisor)).withColumn("weights", F.expr("transform(weights, w -> w div divisor)"))
+    row = row.withColumn("period", F.expr("aggregate(weights, 0L, (total, w) -> total + w)"))
+    dealt = row.select("sources", "weights", "period", F.posexplode(F.expr(_DEAL)).alias("slot", "dealt"))
+    return dealt.select(F.get("sources", F.col("dealt.number"))["source"].alias("source"), "dealt.block", F.col("slot").cast("long").alias("slot"),
+                        F.get("weights", F.col("dealt.number")).alias("weight"), "period")
+
+
+def _scheduled(sources: DataFrame) -> DataFrame:
+    """``source``, ``block`` and ``slot`` of every block of sources with a positive weight."""
+    dealt = checkpointed(period_slots(sources))
+    turns = dealt.where("block = 0").select(F.col("source").alias("_source"), F.col("weight").alias("_turns"), "period")
+    blocks = sources.select("source", "blocks").join(turns, F.col("source").eqNullSafe(F.col("_source")))
+    # A large source's blocks are written out by many tasks.
+    chunks = blocks.select("source", "blocks", "_turns", "period", F.explode(F.sequence(F.lit(0), F.floor((F.col("blocks") - 1) / CHUNK_BLOCKS))).alias("_chunk"))
+    first = F.col("_chunk") * CHUNK_BLOCKS
+    blocks = chunks.repartition("source", "_chunk").select("source", "_turns", "period", F.explode(F.sequence(first, F.least(first + CHUNK_BLOCKS, "blocks") - 1)).alias("_block"))
+    own = dealt.select(F.col("source").alias("_source"), "block", "slot")
+    placed = blocks.join(own, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_block") % F.col("_turns") == F.col("block")))
+    return placed.select("source", F.col("_block").alias("block"), (F.floor(F.col("_block") / F.col("_turns")) * F.col("period") + F.col("slot")).alias("slot"))
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [row for batch in batches for row in batch.to_pylist()]
-        rows.sort(key=lambda r: (r["source"] is not None, r["source"] if r["source"] is not None else 0))
-        shared = [r for r in rows if r["weight"] is not None and 0 < r["weight"] < math.inf]
-        rest = [r for r in rows if r["weight"] is None or not 0 < r["weight"] < math.inf]
-        slot = -1
-        for group, weights in ((shared, [r["weight"] for r in shared]), (rest, [1.0] * len(rest))):
-            dealt: list[tuple[int, int, int]] = []
-
-            def batch() -> pa.RecordBatch:
-                columns = [pa.array([group[i]["source"] for i, _, _ in dealt], kind), pa.array([b for _, b, _ in dealt], pa.int64()), pa.array([s for _, _, s in dealt], pa.int64())]
-                return pa.RecordBatch.from_arrays(columns, ["source", "block", "slot"])
 
-            for i, block, slot in deal_slots([r["blocks"] for r in group], weights, slot + 1):
-                dealt.append((i, block, slot))
-                if len(dealt) == BATCH_SLOTS:
-                    yield batch()
-                    dealt.clear()
-            if dealt:
-                yield batch()
-
-    kind = to_arrow_type(sources.schema["source"].dataType)
-    schema = StructType([StructField("source", sources.schema["source"].dataType), StructField("block", LongType()), StructField("slot", LongType())])
-    return sources.select("source", "blocks", F.col("weight").cast("double").alias("weight")).repartition(1).mapInArrow(deal, schema)
+def block_slots(sources: DataFrame) -> DataFrame:
+    """``source``, ``block`` and ``slot`` of every block, from each source's number of ``blocks`` and ``weight``."""
+    known = checkpointed(sources.withColumn("shared", F.coalesce(F.col("weight") > 0, F.lit(False))))
+    shared = checkpointed(_scheduled(known.where("shared")))
+    after = shared.agg(F.coalesce(F.max("slot") + 1, F.lit(0))).first()[0]
+    rest = known.where("NOT shared").withColumn("weight", F.lit(1))
+    return shared.unionByName(_scheduled(rest).withColumn("slot", F.col("slot") + after))
 
 
 def _ranked(documents: DataFrame, id_column: str) -> DataFrame:
@@ -120,10 +122,10 @@ def mix_sources(documents: DataFrame, weights: DataFrame | None = None, id_colum
     """Documents with ``mix_block``, ``mix_slot`` and ``mix_position``.
 
     Sorting by ``mix_position`` gives the mixture. ``weights`` holds ``source``
-    and ``weight``; sources without one come after all others.
+    and a whole ``weight``; sources without one come after all others.
     """
     sources = documents.groupBy("source").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    given = (weights if weights is not None else size_weights(documents)).select(F.col("source").alias("_source"), "weight")
+    given = (weights if weights is not None else size_weights(documents)).select(F.col("source").alias("_source"), F.col("weight").cast("long").alias("weight"))
     known = sources.join(given, sources["source"].eqNullSafe(given["_source"]), "left").select("source", "blocks", "weight")
     slots = checkpointed(block_slots(known)).select(F.col("source").alias("_source"), F.col("block").alias("_block"), F.col("slot").alias("mix_slot"))
     ranked = _ranked(documents, id_column).withColumn("mix_block", F.floor(F.col("_rank") / block_rows))
