@@ -158,7 +158,7 @@ def store_changes(spark: SparkSession, house: Warehouse, starts: DataFrame, as_o
     summary is aggregated anew from its mart rows.
     """
     shared_dir(spark)
-    starts = starts.where(F.col("ticker").isNotNull())
+    starts = starts.where(F.col("ticker").isNotNull()).checkpoint(eager=True)
     stored = house.read(spark, "mart_stock_analytics")
     plan = starts.join(context_starts(stored, starts), on="ticker", how="left").checkpoint(eager=True)
 
