@@ -12,9 +12,13 @@ large set's lists.
 
 A list is not paired out. Its members are first compared with one centre, and
 only members left in different components are compared with each other: pair by
-pair in short lists, in blocks by matrix products in long ones. Every
-comparison is of whole sets. Texts without words are linked with nothing; a
-text of fewer than five words has one shingle.
+pair in short lists, in blocks by matrix products in long ones. Texts without
+words are linked with nothing; a text of fewer than five words has one shingle.
+
+Whole sets are as large as their texts, so they only travel for pairs that can
+be linked. A set's outline, the number of its shingles in each of 256 parts of
+the hash range, tells which: two sets share no more than the sum of the smaller
+numbers. What is left is compared by whole sets.
 
 Frequent shingles only steer the order, so missing one costs time, not links.
 For a set with few of them the light shingles stand in random order, and the
@@ -24,7 +28,7 @@ first ``_list_length`` of them miss a link with a chance below 1e-12.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +51,7 @@ BLOCK_SETS = 256
 _COUNTED_AT_ONCE = 4_000_000
 _MISS_EXPONENT = 27.7  # -ln(1e-12)
 _HASH_BYTES = 6
+_PARTS = 256
 
 
 def text_sets(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -135,6 +140,24 @@ def join_keys(members: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def outline(members: np.ndarray) -> bytes | None:
+    """The number of shingles in each part of the hash range; None for sets too large to count in bytes."""
+    counts = np.bincount((members >> np.uint64(56)).astype(np.int64), minlength=_PARTS)
+    return counts.astype(np.uint8).tobytes() if counts.max() < 256 else None
+
+
+def _outlines(column: pa.Array) -> np.ndarray:
+    """Outlines as rows of numbers; an unknown one could share anything."""
+    return np.stack([np.full(_PARTS, 255, dtype=np.uint8) if x is None else np.frombuffer(x, dtype=np.uint8) for x in column.to_pylist()])
+
+
+def _reach(a: np.ndarray, b: np.ndarray, a_size: np.ndarray, b_size: np.ndarray) -> np.ndarray:
+    """Whether sets of these outlines and sizes can be linked."""
+    most = np.minimum(a, b).sum(axis=-1, dtype=np.int64)
+    unknown = (a == 255).all(axis=-1) | (b == 255).all(axis=-1)
+    return _similar(np.where(unknown, np.minimum(a_size, b_size), most), a_size, b_size)
+
+
 def _similar(common: np.ndarray | int, a: np.ndarray | int, b: np.ndarray | int) -> np.ndarray | bool:
     return 100 * common >= SIMILAR_PERCENT * (a + b - common)
 
@@ -154,8 +177,23 @@ def _unpacked(data: bytes) -> np.ndarray:
     return wide.view(np.uint64).ravel()
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _plausible(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` whose outlines allow a link."""
+    a, b = (nodes.select(F.col("node").alias(n), F.col("size").alias(f"{n}_size"), F.col("outline").alias(f"{n}_outline")) for n in "ab")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                keep = _reach(*(_outlines(batch.column(c)) for c in (4, 5)), *(batch.column(c).to_numpy() for c in (2, 3)))
+                yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+    met = pairs.join(b, "b").join(a, "a").select("a", "b", "a_size", "b_size", "a_outline", "b_outline")
+    return checkpointed(met.mapInArrow(compare, "a long, b long"))
+
+
+def _linked(pairs: DataFrame, sets_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The pairs ``(a, b)`` of nodes whose sets are similar."""
+    sets = sets_of(pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node"))).distinct())
     left = sets.select(F.col("node").alias("a"), F.col("members").alias("a_members"))
     right = sets.select(F.col("node").alias("b"), F.col("members").alias("b_members"))
 
@@ -192,18 +230,36 @@ def _common(sets: list[np.ndarray]) -> np.ndarray:
     return total.astype(np.int64)
 
 
-def _linked_in_blocks(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links between the members of long lists, enough to connect all that are similar.
-
-    Lists that share members form a group. Its members are dealt into blocks
-    and each two blocks are compared once, in a task of their own.
-    """
-    groups = connected(members.select(F.col("node").alias("a"), F.col("first").alias("b"))).withColumnRenamed("component", "group")
+def _in_blocks(groups: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
+    """Columns of ``rows`` by pairs of blocks: a group's members are dealt into blocks and each two meet once."""
     blocks = groups.groupBy("group").agg(F.ceil(F.count("*") / F.lit(BLOCK_SETS)).alias("blocks"))
     dealt = groups.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
     dealt = dealt.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     dealt = dealt.select("node", "group", F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j"))
-    packed = dealt.join(sets, "node").groupBy("group", "i", "j").agg(F.collect_list(F.struct("node", "members")).alias("rows")).select("rows.node", "rows.members")
+    packed = dealt.join(rows, "node").groupBy("group", "i", "j").agg(F.collect_list(F.struct("node", *columns)).alias("rows"))
+    return packed.select("rows.node", *[f"rows.{c}" for c in columns])
+
+
+def _linked_in_blocks(members: DataFrame, nodes: DataFrame, sets_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links between the members of long lists, enough to connect all that are similar.
+
+    Lists that share members form a group. Outlines are compared first; members
+    that can't be linked with one of another component go no further.
+    """
+    groups = checkpointed(connected(members.select(F.col("node").alias("a"), F.col("first").alias("b"))).withColumnRenamed("component", "group"))
+    known = members.select("node", "component").distinct().join(nodes.select("node", "size", "outline"), "node")
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                node, component, size, outlines = (batch.column(c)[row].values for c in range(4))
+                component, size, outlines = component.to_numpy(), size.to_numpy(), _outlines(outlines)
+                near = [bool((_reach(outlines[i], outlines, size[i], size) & (component != component[i])).any()) for i in range(len(size))]
+                yield pa.RecordBatch.from_arrays([node.filter(pa.array(near))], ["node"])
+
+    near = _in_blocks(groups, known, "component", "size", "outline").mapInArrow(sift, "node long")
+    groups = checkpointed(groups.join(near.distinct(), "node", "left_semi"))
+    packed = _in_blocks(groups, sets_of(groups.select("node")), "members")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -263,28 +319,31 @@ def near_duplicate_components(documents: DataFrame, id_column: str = "doc_id") -
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, nodes, keys = np.zeros(batch.num_rows, dtype=np.int64), np.zeros(batch.num_rows, dtype=np.int64), [None] * batch.num_rows
+            outlines = [None] * batch.num_rows
             for row, members in text_sets(batch.column(1)):
                 sizes[row], nodes[row], keys[row] = len(members), set_digest(members), join_keys(members, frequent.value).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(nodes, mask=sizes == 0), pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "size", "node", "keys"])
+                outlines[row] = outline(members)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(nodes, mask=sizes == 0), pa.array(keys, pa.list_(pa.int64())), pa.array(outlines, pa.binary())], ["doc_id", "size", "node", "keys", "outline"])
 
-    measured = checkpointed(texts.mapInArrow(measure, "doc_id long, size long, node long, keys array<long>"))
-    nodes = measured.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("size").alias("size"))
+    measured = checkpointed(texts.mapInArrow(measure, "doc_id long, size long, node long, keys array<long>, outline binary"))
+    nodes = measured.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("size").alias("size"), F.min("outline").alias("outline"))
     lists = measured.where("node IS NOT NULL").select("node", "size", F.explode("keys").alias("key")).distinct()
     drawn = F.xxhash64(F.pmod("key", F.lit(CENTRES)), "node")
     centres = lists.groupBy("key").agg(F.min_by(F.struct("node", "size"), F.struct(drawn, "node")).alias("centre"), F.count("*").alias("n")).where("n > 1")
     met = checkpointed(lists.join(centres, "key").select("key", "n", "node", "size", F.col("centre.node").alias("centre"), F.col("centre.size").alias("centre_size")))
 
-    involved = met.select("node").distinct().join(nodes, "node").select("node", "doc_id")
-
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nodes = batch.column(0).to_pylist()  # another row may have the same id and another text
             found = [(nodes[row], _packed(members)) for row, members in text_sets(batch.column(1)) if set_digest(members) == nodes[row]]
             yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in found], pa.int64()), pa.array([x for _, x in found], pa.binary())], ["node", "members"])
 
-    sets = texts.join(involved, "doc_id").select("node", "text").mapInArrow(pack, "node long, members binary")
+    def sets_of(wanted: DataFrame) -> DataFrame:
+        holders = wanted.join(nodes, "node").select("node", "doc_id")
+        return texts.join(holders, "doc_id").select("node", "text").mapInArrow(pack, "node long, members binary")
+
     to_centre = met.where("node <> centre").where(_sizes_fit("size", "centre_size")).select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
-    links = checkpointed(_linked(to_centre, sets))
+    links = checkpointed(_linked(_plausible(to_centre, nodes), sets_of))
     labels = connected(links)
 
     labelled = met.join(labels, "node", "left").select("key", "n", "node", "size", F.coalesce("component", "node").alias("component"))
@@ -293,7 +352,7 @@ def near_duplicate_components(documents: DataFrame, id_column: str = "doc_id") -
     short = apart.where(F.col("n") <= LONG_LIST)
     other = short.select("key", F.col("node").alias("b"), F.col("size").alias("b_size"), F.col("component").alias("b_component"))
     crossing = short.join(other, "key").where("node < b AND component <> b_component").where(_sizes_fit("size", "b_size")).select(F.col("node").alias("a"), "b").distinct()
-    found = _linked(crossing, sets).union(_linked_in_blocks(apart.where(F.col("n") > LONG_LIST), sets))
+    found = _linked(_plausible(crossing, nodes), sets_of).union(_linked_in_blocks(apart.where(F.col("n") > LONG_LIST), nodes, sets_of))
     labels = connected(links.union(found))
 
     named = measured.select("doc_id", "size", "node").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
