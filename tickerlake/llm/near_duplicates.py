@@ -52,6 +52,8 @@ _COUNTED_AT_ONCE = 4_000_000
 _MISS_EXPONENT = 27.7  # -ln(1e-12)
 _HASH_BYTES = 6
 _PARTS = 256
+#: Links that one task takes when components are searched.
+LINKS_IN_TASK = 20_000
 
 
 def text_sets(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -288,7 +290,9 @@ def connected(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node it is connected with, for nodes with a link.
 
     Each round hooks every node's larger, then its smaller neighbours to the
-    smallest one, so chains shorten by half and a star is left at last.
+    smallest one, so chains shorten by half and a star is left at last. A round
+    shuffles several times, so its tasks follow the number of links: hundreds of
+    tasks with a few links each would mostly write empty files.
     """
     edges = checkpointed(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u <> v").distinct())
 
@@ -297,12 +301,15 @@ def connected(links: DataFrame) -> DataFrame:
 
     known = state(edges)
     while known[0]:
+        tasks = math.ceil(known[0] / LINKS_IN_TASK)
+        edges = edges.coalesce(tasks)
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select(F.col("u").alias("at"), F.least("u", "m").alias("m"))
-        hooked = both.join(least, F.col("u") == F.col("at")).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v").distinct()
+        hooked = both.join(least, F.col("u") == F.col("at")).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v").coalesce(tasks).distinct().coalesce(tasks)
         least = hooked.groupBy("u").agg(F.min("v").alias("m")).withColumnRenamed("u", "at")
         near = hooked.join(least, F.col("u") == F.col("at"))
-        edges = checkpointed(near.select(F.col("v").alias("u"), F.col("m").alias("v")).union(least.select(F.col("at").alias("u"), F.col("m").alias("v"))).where("u <> v").distinct())
+        edges = near.select(F.col("v").alias("u"), F.col("m").alias("v")).union(least.select(F.col("at").alias("u"), F.col("m").alias("v"))).where("u <> v")
+        edges = checkpointed(edges.coalesce(tasks).distinct().coalesce(tasks))
         before, known = known, state(edges)
         if before == known:
             break
