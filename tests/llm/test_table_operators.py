@@ -3,8 +3,10 @@ import hashlib
 import random
 import math
 import re
+import time
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -263,3 +265,30 @@ def test_stages_keep_the_columns_of_documents(spark, data_root):
         assert kept.columns == documents.columns
         assert kept.count() == before if name in ("personal data", "source mixture") else 0 < kept.count() < before
     assert corpus_pipeline.STAGES[-1][1](spark, kept, data_root).count() == kept.count()
+
+
+def test_aligning_a_long_repetitive_text_takes_no_square_time():
+    words = np.full(200_000, 7, dtype=np.uint64)
+    edited = words.copy()
+    edited[1000] = 8
+    started = time.monotonic()
+    assert passages.align(edited, words) == [(0, 1000), (1001, 200_000)]
+    assert time.monotonic() - started < 5
+
+
+def test_seeds_in_many_small_groups_match_as_a_plain_search(spark, monkeypatch):
+    monkeypatch.setattr(passages, "HELD_SEEDS", 50)
+    monkeypatch.setattr(passages, "BUCKET_BYTES", 100)
+    rng = random.Random(8)
+    lines = [" ".join(f"w{rng.randrange(40)}" for _ in range(12)) for _ in range(15)]
+    rows = [(i, " ".join(rng.choice(lines) for _ in range(rng.randrange(6)))) for i in range(60)]
+    holders = defaultdict(set)
+    for i, text in rows:
+        words = text.split()
+        for x in range(len(words) - 7):
+            holders[tuple(words[x : x + 8])].add(i)
+    shared = {(i, x) for i, text in rows for x in range(len(text.split()) - 7) if len(holders[tuple(text.split()[x : x + 8])]) > 1}
+    found = passages.seed_matches(spark.createDataFrame(rows, "doc long, text string").repartition(4)).collect()
+    texts = {i: text.split() for i, text in rows}
+    assert {(r.doc, r.x) for r in found} == shared
+    assert all(r.doc != r.other and texts[r.doc][r.x : r.x + 8] == texts[r.other][r.y : r.y + 8] for r in found)

@@ -18,19 +18,26 @@ none either. Documents that repeat an id count as one document.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from difflib import SequenceMatcher
+from bisect import bisect_left
 from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.llm.stages import checkpointed
-from tickerlake.llm.texts import hash_ranges, shingles, slices, split_words
+from tickerlake.llm.texts import hash_ranges, mix, shingles, slices, split_words
 
 SEED_WORDS = 8
 MIN_WORDS = 50
+#: Seeds that a task matches at a time, text bytes whose seeds meet in one group, least number of groups,
+#: and the bytes of a seed that tell it apart within its group.
+HELD_SEEDS = 1_000_000
+BUCKET_BYTES = 4_000_000
+MIN_BUCKETS = 32
+SEED_BYTES = 6
 #: Chains shorter than this, in words, are not aligned; their exact runs count as they are.
 MIN_CHAIN_WORDS = 20
 #: What a word of gap between two exact runs costs; a run is worth its words.
@@ -113,20 +120,95 @@ def _groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[tupl
         yield tuple(held[0, :keys].tolist()), held
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """Whole numbers as compressed differences, with bytes of equal weight side by side."""
+    return zstandard.compress(np.diff(values, prepend=0).astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), dtype=np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view("<i8").ravel())
+
+
+def _held_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Seeds, documents and words of many texts at a time, in that order."""
+    held: list[tuple[np.ndarray, ...]] = []
+
+    def taken() -> tuple[np.ndarray, ...]:
+        seed, doc, word = (np.concatenate(column) for column in zip(*held, strict=True))
+        held.clear()
+        order = np.lexsort((word, doc, seed))
+        return seed[order], doc[order], word[order]
+
+    for batch in batches:
+        ids = batch.column(0).to_numpy(zero_copy_only=False)
+        for row, word, seed in seeds(batch.column(1)):
+            held.append((seed, ids[row], word))
+            if sum(len(part[0]) for part in held) >= HELD_SEEDS:
+                yield taken()
+    if held:
+        yield taken()
+
+
+def match_seeds(seed: np.ndarray, doc: np.ndarray, word: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
+    """Matches among sorted seeds, and which seeds belong to the first document that has them.
+
+    Every place is matched with the first document that has the seed, and those
+    of the first with the last, so n places give n matches at most.
+    """
+    starts = np.flatnonzero(np.concatenate(([True], seed[1:] != seed[:-1]))) if len(seed) else np.zeros(0, dtype=np.int64)
+    sizes = np.diff(np.concatenate((starts, [len(seed)])))
+    first, last = np.repeat(starts, sizes), np.repeat(starts + sizes - 1, sizes)
+    of_first = doc == doc[first]
+    partner = np.where(of_first, last, first)
+    found = np.flatnonzero(doc != doc[partner])
+    partner = partner[found]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in (doc[found], doc[partner], word[found], word[partner])], _MATCH), of_first
+
+
+_MATCH = ["doc", "other", "x", "y"]
+_MATCH_COLUMNS = "doc long, other long, x long, y long"
+
+
 def seed_matches(documents: DataFrame) -> DataFrame:
-    """``doc``, ``other``, ``x``, ``y``: a seed at word x of one document and at word y of another."""
+    """``doc``, ``other``, ``x``, ``y``: a seed at word x of one document and at word y of another.
 
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for row, word, seed in seeds(batch.column(1)):
-                yield pa.RecordBatch.from_arrays([pa.array(seed.view(np.int64)), pa.array(ids[row]), pa.array(word)], ["seed", "doc", "x"])
+    Texts read together are matched on the spot. Of each seed only the places in
+    the first of them go on to meet those of other tasks, so a passage that very
+    many documents share stays small. They travel once, packed by ranges of the
+    seed that hold about ``BUCKET_BYTES`` of text each.
+    """
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(MIN_BUCKETS, -(-size // BUCKET_BYTES))
+
+    def match_nearby(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in _held_seeds(batches):
+            yield match_seeds(*held)[0]
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in _held_seeds(batches):
+            seed, doc, word = (column[match_seeds(*held)[1]] for column in held)
+            bucket = ((seed >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+            order = np.lexsort((word, doc, bucket))
+            seed, doc, word, bucket = seed[order], doc[order], word[order], bucket[order]
+            rest = seed.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :SEED_BYTES]
+            cuts = np.concatenate(([0], np.flatnonzero(bucket[1:] != bucket[:-1]) + 1, [len(bucket)])) if len(bucket) else np.zeros(1, dtype=np.int64)
+            rows = [(int(bucket[i]), rest[i:j].tobytes(), _pack(doc[i:j]), _pack(word[i:j])) for i, j in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)]
+            if rows:
+                yield _batch(rows, ["bucket", "seeds", "docs", "words"])
 
-    found = documents.mapInArrow(sample, "seed long, doc long, x long")
-    ends = found.groupBy("seed").agg(F.min(F.struct("doc", "x")).alias("first"), F.max(F.struct("doc", "x")).alias("last")).where("first.doc <> last.doc")
-    joined = found.join(ends, "seed")
-    other = F.when(F.col("doc") == F.col("first.doc"), F.col("last")).otherwise(F.col("first"))
-    return joined.select("doc", other["doc"].alias("other"), "x", other["x"].alias("y"))
+    def match_bucket(dealt: pa.Table) -> pa.Table:
+        rest = np.frombuffer(b"".join(dealt["seeds"].to_pylist()), dtype=np.uint8).reshape(-1, SEED_BYTES)
+        seed = np.zeros((len(rest), 8), dtype=np.uint8)
+        seed[:, :SEED_BYTES] = rest
+        seed = seed.view("<u8").ravel()
+        doc, word = (np.concatenate([_unpack(x) for x in dealt[c].to_pylist()]) for c in ("docs", "words"))
+        order = np.lexsort((word, doc, seed))
+        return pa.Table.from_batches([match_seeds(seed[order], doc[order], word[order])[0]])
+
+    nearby = documents.mapInArrow(match_nearby, _MATCH_COLUMNS)
+    dealt = documents.mapInArrow(deal, "bucket long, seeds binary, docs binary, words binary")
+    return nearby.union(dealt.groupBy("bucket").applyInArrow(match_bucket, _MATCH_COLUMNS))
 
 
 def chained_passages(matches: DataFrame) -> DataFrame:
@@ -154,13 +236,11 @@ def _batch(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names)
 
 
-def _word_hashes(text: pa.Scalar, first: int, last: int) -> tuple[int, np.ndarray]:
-    """Hashes of the words from ``first`` to ``last`` and a margin, and the first one's place."""
-    texts = next(slices(pa.array([text.as_py()], pa.string())))
+def _word_hashes(text: str) -> np.ndarray:
+    """Hashes of the words of a text."""
+    texts = next(slices(pa.array([text], pa.string())))
     words = split_words(texts)
-    first = max(0, first - MARGIN)
-    last = min(len(words.start), last + MARGIN)
-    return first, hash_ranges(texts.data, words.start[first:last], words.end[first:last], fold_case=True)
+    return hash_ranges(texts.data, words.start, words.end, fold_case=True)
 
 
 def stretches(matched: np.ndarray) -> list[tuple[int, int]]:
@@ -178,17 +258,49 @@ def stretches(matched: np.ndarray) -> list[tuple[int, int]]:
     return sorted(found)
 
 
+def _numbered(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs in order of value with their place; equal ones are told apart by their number."""
+    order = np.argsort(runs, kind="stable")
+    ordered = runs[order]
+    starts = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
+    number = np.arange(len(runs)) - np.repeat(starts, np.diff(np.concatenate((starts, [len(runs)]))))
+    return mix(ordered + number.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), order
+
+
 def align(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int]]:
-    """The word ranges of ``x`` that ``y`` repeats in the same order."""
+    """The word ranges of ``x`` that ``y`` repeats in the same order.
+
+    The n-th place of a run in one is matched with its n-th place in the other,
+    and the longest series of matches that rises in both is kept, so the time
+    grows with n log n, for repetitive texts too.
+    """
     n = ALIGN_WORDS
     if min(len(x), len(y)) < n:
         return []
     odd = (np.arange(n, dtype=np.uint64) * np.uint64(2) + np.uint64(0xD6E8FEB86659FD93)) ** np.uint64(3)
-    runs = [(np.lib.stride_tricks.sliding_window_view(z, n) * odd).sum(axis=1, dtype=np.uint64) for z in (x, y)]
-    if len(runs[0]) == len(runs[1]) and (runs[0] == runs[1]).all():
-        return [(0, len(x))]
-    blocks = SequenceMatcher(None, runs[0].tolist(), runs[1].tolist(), autojunk=False).get_matching_blocks()
-    return [(b.a, b.a + b.size + n - 1) for b in blocks if b.size]
+    (a, a_at), (b, b_at) = (_numbered((np.lib.stride_tricks.sliding_window_view(z, n) * odd).sum(axis=1, dtype=np.uint64)) for z in (x, y))
+    _, i, j = np.intersect1d(a, b, return_indices=True)
+    order = np.argsort(a_at[i])
+    at, other = a_at[i][order], b_at[j][order]
+    if (other[1:] < other[:-1]).any():
+        lows: list[int] = []
+        ends: list[int] = []
+        before: list[int] = []
+        for k, place in enumerate(other.tolist()):
+            length = bisect_left(lows, place)
+            lows[length : length + 1] = [place]
+            ends[length : length + 1] = [k]
+            before.append(ends[length - 1] if length else -1)
+        kept, k = [], ends[-1]
+        while k >= 0:
+            kept.append(k)
+            k = before[k]
+        at = at[kept[::-1]]
+    if not len(at):
+        return []
+    cuts = np.flatnonzero(at[1:] - at[:-1] > 1) + 1
+    first, last = at[np.concatenate(([0], cuts))], at[np.concatenate((cuts, [len(at)])) - 1]
+    return list(zip(first.tolist(), (last + n).tolist(), strict=True))
 
 
 def joined_ranges(ranges: DataFrame) -> DataFrame:
@@ -227,27 +339,32 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id") -> DataFr
     """
     texts = documents.select(F.col(id_column).cast("long").alias("doc"), "text").where("doc IS NOT NULL AND text IS NOT NULL")
     found = checkpointed(chained_passages(seed_matches(texts)))
-    chains = found.where("chained")
+    chain = F.struct(*_CHAIN)
+    ends = F.array(F.struct(F.col("doc").alias("at"), "start", "end"), F.struct(F.col("other").alias("at"), F.col("other_start").alias("start"), F.col("other_end").alias("end")))
+    sides = found.where("chained").select(chain.alias("chain"), F.posexplode(ends).alias("side", "part")).select("chain", "side", "part.*")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, words = None, np.zeros(0, dtype=np.uint64)
         for batch in batches:
-            numbers = batch.select(_CHAIN).to_pylist()
-            found = [_word_hashes(t, c["start"], c["end"]) for c, t in zip(numbers, batch.column(6), strict=True)]
-            columns = [batch.column(i) for i in range(6)]
-            columns[2] = pa.array([f for f, _ in found], pa.int64())
-            yield pa.RecordBatch.from_arrays([*columns, pa.array([w.tobytes() for _, w in found], pa.binary())], [*_CHAIN, "words"])
+            pieces = []
+            for start, end, text in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), batch.column(4).to_pylist(), strict=True):
+                if text != held:
+                    held, words = text, _word_hashes(text)
+                pieces.append(words[max(0, start - MARGIN) : end + MARGIN].astype(np.uint32).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(pieces, pa.binary())], ["chain", "side", "words"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for c, words, text in zip(batch.select(_CHAIN).to_pylist(), batch.column(6), batch.column(7), strict=True):
-                found = align(np.frombuffer(words.as_py(), dtype=np.uint64), _word_hashes(text, c["other_start"], c["other_end"])[1])
-                rows += [(c["doc"], c["start"] + first, c["start"] + last, c["other"]) for first, last in found]
+            for c, own, others in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                offset = max(0, c["start"] - MARGIN)
+                found = align(*(np.frombuffer(w, dtype=np.uint32).astype(np.uint64) for w in (own, others)))
+                rows += [(c["doc"], offset + first, offset + last, c["other"]) for first, last in found]
             if rows:
                 yield _batch(rows, ["doc", "start", "end", "other"])
 
-    columns = ", ".join(f"{c} long" for c in _CHAIN)
-    own = chains.join(texts, "doc").select(*_CHAIN, "text").mapInArrow(cut, f"{columns}, words binary")
-    both = own.join(texts.select(F.col("doc").alias("other"), "text"), "other").select(*_CHAIN, "words", "text")
-    aligned = both.mapInArrow(compare, "doc long, start long, end long, other long")
+    kind = f"struct<{', '.join(f'{c}: bigint' for c in _CHAIN)}>"
+    words = sides.join(texts, F.col("at") == F.col("doc")).select("chain", "side", "start", "end", "text").mapInArrow(cut, f"chain {kind}, side int, words binary")
+    pairs = words.groupBy("chain").agg(F.max(F.when(F.col("side") == 0, F.col("words"))).alias("own"), F.max(F.when(F.col("side") == 1, F.col("words"))).alias("others"))
+    aligned = pairs.mapInArrow(compare, "doc long, start long, end long, other long")
     return joined_ranges(aligned.union(found.where("NOT chained").select("doc", "start", "end", "other")))
