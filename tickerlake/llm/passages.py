@@ -57,15 +57,17 @@ def seeds(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray
         yield text + texts.first, first - words.bounds[text], runs
 
 
-def exact_runs(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First words in both documents and length of the runs that matches at ``(x, y)`` add up to, in order of x."""
-    order = np.lexsort((x, y - x))
-    x, shift = x[order], (y - x)[order]
-    cuts = np.flatnonzero((shift[1:] != shift[:-1]) | (x[1:] - x[:-1] > SEED_WORDS)) + 1
-    first, last = np.concatenate(([0], cuts)), np.concatenate((cuts, [len(x)])) - 1
-    order = np.lexsort((shift[first], x[first]))
-    first, last = first[order], last[order]
-    return x[first], x[first] + shift[first], x[last] - x[first] + SEED_WORDS
+def exact_runs(matches: np.ndarray) -> np.ndarray:
+    """The runs that matches ``doc, other, x, y`` add up to, as ``doc, other, start, end, other_start, other_end`` in that order."""
+    doc, other, x, y = matches.T
+    order = np.lexsort((x, y - x, other, doc))
+    doc, other, x, shift = doc[order], other[order], x[order], (y - x)[order]
+    apart = (doc[1:] != doc[:-1]) | (other[1:] != other[:-1]) | (shift[1:] != shift[:-1]) | (x[1:] - x[:-1] > SEED_WORDS)
+    cuts = np.flatnonzero(apart) + 1
+    first, last = np.insert(cuts, 0, 0), np.append(cuts, len(x)) - 1
+    start, end, shift = x[first], x[last] + SEED_WORDS, shift[first]
+    runs = np.column_stack((doc[first], other[first], start, end, start + shift, end + shift))
+    return runs[np.lexsort((shift, start, runs[:, 1], runs[:, 0]))]
 
 
 def chain(x: np.ndarray, y: np.ndarray, words: np.ndarray) -> list[tuple[int, int, int, int]]:
@@ -105,19 +107,22 @@ def chain(x: np.ndarray, y: np.ndarray, words: np.ndarray) -> list[tuple[int, in
     return [(int(x[i]), int(x_end[j]), int(y[i]), int(y_end[j])) for i, j in best_end.items()]
 
 
-def _groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[tuple[int, ...], np.ndarray]]:
-    """Rows of whole numbers grouped by their first columns; the input is sorted by them."""
+def _blocks(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of whole numbers in blocks of whole groups, with the places where a group begins; the input is sorted by its first columns, the keys."""
     held = np.zeros((0, 0), dtype=np.int64)
     for batch in batches:
         rows = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
         held = np.concatenate((held, rows)) if held.size else rows
-        cuts = np.flatnonzero((held[1:, :keys] != held[:-1, :keys]).any(axis=1)) + 1
+        cuts = _cuts(held, keys)
         if len(cuts):
-            for part in np.split(held[: cuts[-1]], cuts[:-1]):
-                yield tuple(part[0, :keys].tolist()), part
+            yield held[: cuts[-1]], cuts[:-1]
             held = held[cuts[-1] :]
     if held.size:
-        yield tuple(held[0, :keys].tolist()), held
+        yield held, np.zeros(0, dtype=np.int64)
+
+
+def _cuts(rows: np.ndarray, keys: int) -> np.ndarray:
+    return np.flatnonzero((rows[1:, :keys] != rows[:-1, :keys]).any(axis=1)) + 1
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -131,39 +136,39 @@ def _unpack(packed: bytes) -> np.ndarray:
 
 
 def _held_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Seeds, documents and words of many texts at a time, in that order."""
+    """Seeds, documents and words of many texts at a time."""
     held: list[tuple[np.ndarray, ...]] = []
-
-    def taken() -> tuple[np.ndarray, ...]:
-        seed, doc, word = (np.concatenate(column) for column in zip(*held, strict=True))
-        held.clear()
-        order = np.lexsort((word, doc, seed))
-        return seed[order], doc[order], word[order]
-
     for batch in batches:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
         for row, word, seed in seeds(batch.column(1)):
             held.append((seed, ids[row], word))
             if sum(len(part[0]) for part in held) >= HELD_SEEDS:
-                yield taken()
+                yield tuple(map(np.concatenate, zip(*held, strict=True)))
+                held = []
     if held:
-        yield taken()
+        yield tuple(map(np.concatenate, zip(*held, strict=True)))
 
 
 def match_seeds(seed: np.ndarray, doc: np.ndarray, word: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
-    """Matches among sorted seeds, and which seeds belong to the first document that has them.
+    """Matches among the seeds, and which of these belong to the first document that has them.
 
     Every place is matched with the first document that has the seed, and those
     of the first with the last, so n places give n matches at most.
     """
-    starts = np.flatnonzero(np.concatenate(([True], seed[1:] != seed[:-1]))) if len(seed) else np.zeros(0, dtype=np.int64)
-    sizes = np.diff(np.concatenate((starts, [len(seed)])))
-    first, last = np.repeat(starts, sizes), np.repeat(starts + sizes - 1, sizes)
-    of_first = doc == doc[first]
-    partner = np.where(of_first, last, first)
-    found = np.flatnonzero(doc != doc[partner])
-    partner = partner[found]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in (doc[found], doc[partner], word[found], word[partner])], _MATCH), of_first
+    order = np.argsort(seed)
+    same = seed[order[1:]] == seed[order[:-1]]
+    at = order[np.append(same, False)[: len(order)] | np.insert(same, 0, False)[: len(order)]]
+    at = at[np.lexsort((word[at], doc[at], seed[at]))]
+    starts = np.flatnonzero(np.insert(seed[at[1:]] != seed[at[:-1]], 0, True)[: len(at)])
+    sizes = np.diff(np.append(starts, len(at)))
+    first, last = at[np.repeat(starts, sizes)], at[np.repeat(starts + sizes - 1, sizes)]
+    later = doc[at] != doc[first]
+    of_first = np.ones(len(seed), dtype=bool)
+    of_first[at[later]] = False
+    partner = np.where(later, first, last)
+    found = doc[at] != doc[partner]
+    at, partner = at[found], partner[found]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in (doc[at], doc[partner], word[at], word[partner])], _MATCH), of_first
 
 
 _MATCH = ["doc", "other", "x", "y"]
@@ -187,9 +192,10 @@ def seed_matches(documents: DataFrame) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for held in _held_seeds(batches):
-            seed, doc, word = (column[match_seeds(*held)[1]] for column in held)
+            of_first = match_seeds(*held)[1]
+            seed, doc, word = (column[of_first] for column in held)
             bucket = ((seed >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-            order = np.lexsort((word, doc, bucket))
+            order = np.argsort(bucket.astype(np.uint16) if buckets <= 1 << 16 else bucket, kind="stable")
             seed, doc, word, bucket = seed[order], doc[order], word[order], bucket[order]
             rest = seed.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :SEED_BYTES]
             cuts = np.concatenate(([0], np.flatnonzero(bucket[1:] != bucket[:-1]) + 1, [len(bucket)])) if len(bucket) else np.zeros(1, dtype=np.int64)
@@ -203,8 +209,7 @@ def seed_matches(documents: DataFrame) -> DataFrame:
         seed[:, :SEED_BYTES] = rest
         seed = seed.view("<u8").ravel()
         doc, word = (np.concatenate([_unpack(x) for x in dealt[c].to_pylist()]) for c in ("docs", "words"))
-        order = np.lexsort((word, doc, seed))
-        return pa.Table.from_batches([match_seeds(seed[order], doc[order], word[order])[0]])
+        return pa.Table.from_batches([match_seeds(seed, doc, word)[0]])
 
     nearby = documents.mapInArrow(match_nearby, _MATCH_COLUMNS)
     dealt = documents.mapInArrow(deal, "bucket long, seeds binary, docs binary, words binary")
@@ -215,16 +220,20 @@ def chained_passages(matches: DataFrame) -> DataFrame:
     """``doc``, ``other`` and the word ranges in both of each exact run, and, as ``chained``, of each chain to align."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: list[tuple[int, ...]] = []
-        for key, part in _groups(batches, 2):
-            x, y, words = exact_runs(part[:, 2], part[:, 3])
-            rows += [(*key, *spans, False) for spans in zip(x.tolist(), (x + words).tolist(), y.tolist(), (y + words).tolist(), strict=True)]
-            rows += [(*key, *spans, True) for spans in chain(x, y, words) if spans[1] - spans[0] >= MIN_CHAIN_WORDS]
-            if len(rows) >= 10_000:
-                yield _batch(rows, [*_CHAIN, "chained"])
-                rows = []
-        if rows:
-            yield _batch(rows, [*_CHAIN, "chained"])
+        for block, _ in _blocks(batches, 2):
+            runs = exact_runs(block)
+            cuts = _cuts(runs, 2)
+            sizes = np.diff(np.concatenate(([0], cuts, [len(runs)])))
+            single = np.repeat(sizes == 1, sizes)
+            chains = [runs[single]]
+            for part in np.split(runs, cuts):
+                if len(part) > 1:
+                    spans = np.array(chain(part[:, 2], part[:, 4], part[:, 3] - part[:, 2]), dtype=np.int64)
+                    chains.append(np.column_stack((np.repeat(part[:1, :2], len(spans), axis=0), spans)))
+            long = np.concatenate(chains)
+            long = long[long[:, 3] - long[:, 2] >= MIN_CHAIN_WORDS]
+            for rows, chained in ((runs, False), (long, True)):
+                yield pa.RecordBatch.from_arrays([*map(pa.array, np.ascontiguousarray(rows.T)), pa.array(np.full(len(rows), chained))], [*_CHAIN, "chained"])
 
     return matches.repartition("doc").sortWithinPartitions("doc", "other", "x", "y").mapInArrow(build, ", ".join(f"{c} long" for c in _CHAIN) + ", chained boolean")
 
@@ -308,8 +317,8 @@ def joined_ranges(ranges: DataFrame) -> DataFrame:
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple] = []
-        for (doc,), part in _groups(batches, 1):
-            start, end, other = part[:, 1], part[:, 2], part[:, 3]
+        for part in (part for block, cuts in _blocks(batches, 1) for part in np.split(block, cuts)):
+            doc, start, end, other = int(part[0, 0]), part[:, 1], part[:, 2], part[:, 3]
             offset = int(start.min())
             depth = np.zeros(int(end.max()) - offset + 1, dtype=np.int64)
             np.add.at(depth, start - offset, 1)
