@@ -76,7 +76,7 @@ def test_license_phrases_equal_a_word_by_word_search(spark, data_root):
     ("MIT OR GPL-3.0-only AND LGPL-2.1", ["gpl-3.0-only", "lgpl-2.1", "mit"], 1.0),
     ("(MIT OR GPL-3.0-only) AND GPL-2.0", ["gpl-2.0", "gpl-3.0-only", "mit"], 0.5),
     ("GPL-2.0 WITH Classpath-exception-2.0", ["gpl-2.0"], 0.7),
-    ("Apache-2.0 and then words", ["apache-2.0", "then"], 0.1),
+    ("Apache-2.0 and then words", ["apache-2.0"], 1.0), ("MIT and more text follows here", ["mit"], 1.0), ("MIT AND LicenseRef-Own", ["licenseref-own", "mit"], 0.1),
     ("Apache-2.0 */ next", ["apache-2.0"], 1.0),
     ("(MIT", ["mit"], 1.0), ("AND", [], None), ("", [], None), (")(", [], None), ("MIT OR", ["mit"], 1.0),
 ])

@@ -50,6 +50,7 @@ WITH_EXCEPTION, UNKNOWN = 0.7, 0.1
 _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 _EXPRESSION = re.compile(r"spdx-license-identifier:[ \t]*([^\r\n]*)", re.IGNORECASE)
 _TOKEN = re.compile(r"[()]|[a-z0-9.+-]+")
+_IDENTIFIER = re.compile(r"[a-z0-9.+]+(?:-[a-z0-9.+]+)+|[a-z]+[0-9][a-z0-9.+]*")
 _FOLD = bytes((b + 32 if 65 <= b <= 90 else b) if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
 
@@ -59,6 +60,11 @@ def freedom(name: str) -> float:
     return FREEDOM[max(known, key=len)] if known else UNKNOWN
 
 
+def _names_licence(token: str) -> bool:
+    """Whether a word after an operator is a licence: a known name, or one with a version or parts like an identifier."""
+    return freedom(token) != UNKNOWN or bool(_IDENTIFIER.fullmatch(token))
+
+
 def postfix(expression: str) -> list[str]:
     """A licence expression in postfix order; ``with`` binds tightest, then ``and``.
 
@@ -72,7 +78,7 @@ def postfix(expression: str) -> list[str]:
         if operand:
             if token == "(":
                 waiting.append(token)
-            elif token == ")" or token in _PRECEDENCE:
+            elif token == ")" or token in _PRECEDENCE or (out and not _names_licence(token.strip("."))):
                 break
             else:
                 out.append(token.strip("."))
