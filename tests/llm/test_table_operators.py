@@ -292,3 +292,32 @@ def test_seeds_in_many_small_groups_match_as_a_plain_search(spark, monkeypatch):
     texts = {i: text.split() for i, text in rows}
     assert {(r.doc, r.x) for r in found} == shared
     assert all(r.doc != r.other and texts[r.doc][r.x : r.x + 8] == texts[r.other][r.y : r.y + 8] for r in found)
+
+
+@pytest.mark.parametrize("part", ['<section class="social-history">Kept</section>', '<p id="search">Kept</p>', "<math>Kept</math>", '<div class="ad">Buy</div><p>Kept</p>'])
+def test_parts_of_an_article_stay_whatever_their_names(part):
+    assert html.main_text(f"<article><p>Story</p>{part}</article>") == "Story\n\nKept"
+
+
+@pytest.mark.parametrize("broken", ["<a ", "<a '>'x ", "<div>", "<div></p>", '<a "', "<", "<!-", "<p class='x"])
+def test_a_megabyte_of_broken_markup_is_read_in_seconds(broken):
+    started = time.monotonic()
+    html.main_text(broken * (1_000_000 // len(broken)) + '"')
+    assert time.monotonic() - started < 10
+
+
+def test_classes_count_only_in_order_and_nested():
+    assert html.template_places([1, 9, 2, 8, 3], [[1, 2, 3]]) == {0, 2, 4}
+    assert html.template_places([2, 9, 1], [[1, 2]]) == set()
+    assert html.template_places([1, 5, 9, 6, 2], [[1, 2], [5, 6]]) == {0, 1, 3, 4}
+    assert html.template_places([1, 5, 2, 6], [[1, 2], [5, 6]]) == {0, 2}
+    assert html.template_places([1, 2, 9, 1, 2], [[1, 2]]) == {0, 1, 3, 4}
+
+
+def test_templates_are_the_same_whether_sent_to_all_tasks_or_dealt(spark, monkeypatch):
+    pages = [(i, f"http://{i % 2}.example/{i}", f"<article><p>Follow us</p><p>Story {i}</p><p>Thanks for reading</p></article>") for i in range(40)]
+    rows = spark.createDataFrame(pages, "page_id long, url string, html string")
+    sent = sorted(html.extract_text(rows).collect())
+    monkeypatch.setattr(html, "MAX_BROADCAST", 0)
+    assert sorted(html.extract_text(rows).collect()) == sent
+    assert [r.text for r in sent] == [f"Story {i}" for i in range(40)]
