@@ -1,9 +1,9 @@
 """Repeated passages: seeds shared by documents, chained and aligned.
 
 Every run of ``SEED_WORDS`` words is a seed, so edits only hide a copy where
-they leave no such run between them. Each seed
-joins its document with the first document that has it, and that one with the
-second, so a seed in n documents gives n matches, never n squared. A Fenwick
+they leave no such run between them. Each place of a seed is matched with one other
+document, the first that has it among those compared together, so a seed in n
+documents gives about n matches, never n squared. A Fenwick
 tree chains the exact runs of two documents in order, paying for gaps, and each
 chain is aligned over the words themselves, which finds passages that were
 edited here and there. The words of a document that are repeated anywhere are
@@ -12,7 +12,8 @@ them are kept from ``MIN_WORDS`` words on.
 
 Texts are compared without regard to the case of A-Z. NULL, empty and short
 texts have no passages; a passage that repeats only within its own document is
-none either. Documents that repeat an id count as one document.
+none either. Documents that repeat an id count as one document. Very long texts
+are read whole; aligning them takes n log n time.
 """
 
 from __future__ import annotations
