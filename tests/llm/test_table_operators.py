@@ -321,3 +321,13 @@ def test_templates_are_the_same_whether_sent_to_all_tasks_or_dealt(spark, monkey
     monkeypatch.setattr(html, "MAX_BROADCAST", 0)
     assert sorted(html.extract_text(rows).collect()) == sent
     assert [r.text for r in sent] == [f"Story {i}" for i in range(40)]
+
+
+def test_passages_and_page_texts_on_odd_and_empty_tables(spark, data_root):
+    documents = spark.read.parquet(f"{data_root}/odd/documents.parquet").withColumns({"doc": F.lit("clash"), "start": F.lit("clash")})
+    pages = spark.read.parquet(f"{data_root}/odd/pages.parquet").withColumns({"host": F.lit("clash"), "template": F.lit("clash")})
+    ids = {r.doc_id for r in documents.select("doc_id").collect()}
+    assert all(r.doc_id in ids and r.other_doc_id in ids and r.end_word - r.start_word >= 50 for r in passages.repeated_passages(documents).collect())
+    assert html.extract_text(pages).count() == pages.count()
+    assert passages.repeated_passages(documents.limit(0)).count() == 0
+    assert html.extract_text(pages.limit(0)).count() == 0
