@@ -43,6 +43,19 @@ def test_copies_with_null_and_repeated_ids(spark):
         mark_exact_copies(table, "first")
 
 
+def test_copies_in_partitions_of_several_batches(spark):
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "7")
+    try:
+        table = spark.range(0, 300, 1, 2).select(F.col("id").alias("doc_id"), (F.col("id") % 90).cast("string").alias("text"))
+        found = {tuple(r)[:4] for r in mark_exact_copies(table, "largest").collect()}
+    finally:
+        spark.conf.set(size, before)
+    groups = {n: range(n, 300, 90) for n in range(90)}
+    assert found == {(i, max(ids), len(ids), i == max(ids)) for ids in groups.values() for i in ids}
+
+
 def tree(nodes):
     levels = [nodes]
     while len(levels[-1]) > 1:

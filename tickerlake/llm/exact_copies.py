@@ -58,7 +58,7 @@ def _merged(entries: DataFrame, keep_largest: bool) -> DataFrame:
         open_entry = None  # the last entry may go on in the next batch
         for batch in batches:
             if batch.num_rows:
-                table = pa.Table.from_batches([batch])
+                table = pa.Table.from_arrays(batch.columns, names=batch.schema.names)  # columns nullable, as in the open entry
                 table = _folded(table if open_entry is None else pa.concat_tables([open_entry, table]), keep_largest)
                 open_entry = table.slice(table.num_rows - 1)
                 yield from table.slice(0, table.num_rows - 1).to_batches()
