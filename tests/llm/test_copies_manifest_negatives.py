@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tickerlake.llm import hard_negatives
 from tickerlake.llm.exact_copies import mark_exact_copies
 from tickerlake.llm.hard_negatives import labelled_vectors, mine_hard_negatives
 from tickerlake.llm.manifest import row_digest, verified_manifest
@@ -132,6 +133,17 @@ def test_hard_negatives_equal_a_full_comparison(spark):
     assert mine_hard_negatives(rows.limit(0), rows.limit(0)).count() == 0
 
 
+def test_copied_anchors_are_shuffled_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "CANDIDATE_ROWS", 20)
+    draw = random.Random(4)
+    vectors = [(i, i % 3, [draw.gauss(0.3, 1) for _ in range(5)]) for i in range(300)]
+    rows = labelled_vectors(spark.createDataFrame(vectors, "vec_id long, label int, embedding array<double>"))
+    found = mine_hard_negatives(rows.where("id % 10 = 0"), rows)
+    assert found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [size" in plan and "BroadcastHashJoin [size" not in plan
+
+
 def test_scores_beyond_doubles_stay_exact(spark):
     big = 2.0**22
     table = spark.createDataFrame([(0, 0, [big, 1.0]), (1, 0, [big, 1.0]), (2, 1, [big * 0.75, 1.0]), (3, 1, [big * 0.75, 2.0])],

@@ -169,12 +169,18 @@ def mine_hard_negatives(anchors: DataFrame, vectors: DataFrame, positives: int =
     """
     n_anchors, n_vectors = anchors.count(), vectors.count()
     blocks = max(1, math.ceil(n_vectors / CANDIDATE_ROWS))
-    offered = checkpointed(_packed(vectors, n_vectors, CANDIDATE_ROWS, "candidate"))
+    shares = min(blocks, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    share = F.pmod("candidate_block", F.lit(shares)).cast("int")
+    offered = checkpointed(_packed(vectors, n_vectors, CANDIDATE_ROWS, "candidate").withColumn("share", share))
 
     def met(asking: DataFrame, *more: str) -> DataFrame:
-        """Every block of anchors beside every block of candidates; each candidate block is one join key."""
+        """Every block of anchors beside every block of candidates.
+
+        Anchors are copied once for each share of the candidate blocks. The
+        copies are shuffled: before copying, anchors look small enough to broadcast.
+        """
         asked = _packed(asking, n_anchors, ANCHOR_ROWS, "anchor", *more)
-        return asked.withColumn("candidate_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>"))).join(offered, ["size", "candidate_block"])
+        return asked.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1)))).hint("merge").join(offered, ["size", "share"])
 
     best = Window.partitionBy("id").orderBy(F.desc("positive_score"), "positive_id")
     found = _positives(met(anchors), positives).withColumn("place", F.row_number().over(best)).where(F.col("place") <= positives)

@@ -98,9 +98,10 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     reach = math.isqrt(int((size[1] or 0.0) * (longest or 0.0))) + 2  # no score is further from 0
     asked = _blocks(queries, n_queries, QUERY_ROWS, "query")
     offered = _blocks(candidates, size[0], CANDIDATE_ROWS, "candidate")
-    # each candidate block meets each query block once, in a task of its own
-    spread = max(1, math.ceil(size[0] / CANDIDATE_ROWS))
-    offered = offered.withColumn("slot", F.col("candidate_block"))
+    # Each candidate block meets each query block once. Queries are copied for each slot and the copies
+    # shuffled: before copying, queries look small enough to broadcast.
+    spread = min(max(1, math.ceil(size[0] / CANDIDATE_ROWS)), int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    offered = offered.withColumn("slot", F.pmod("candidate_block", F.lit(spread)).cast("long"))
 
     def met(state: DataFrame | None, low: int, bins: int) -> DataFrame:
         blocks = asked
@@ -111,7 +112,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
             told = state.groupBy(block).agg(F.map_from_entries(F.collect_list(F.struct("id", "low"))).alias("lows"))
             blocks = blocks.join(told, "query_block").withColumn("low", F.transform("query_ids", lambda i: F.coalesce(F.col("lows")[i], F.lit(reach)))).drop("lows")
             blocks = blocks.withColumn("bins", F.transform("query_ids", lambda _: F.lit(bins).cast("long")))
-        return blocks.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(spread - 1)).cast("array<long>"))).join(offered, ["size", "slot"])
+        return blocks.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(spread - 1)).cast("array<long>"))).hint("merge").join(offered, ["size", "slot"])
 
     width = 1 << max(0, math.ceil(math.log2((2 * reach + 1) / BINS)))  # halves evenly
     state = checkpointed(_kth_bin(_counted(met(None, -reach, BINS), k, width), F.lit(k)))
