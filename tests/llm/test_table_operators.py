@@ -331,3 +331,21 @@ def test_passages_and_page_texts_on_odd_and_empty_tables(spark, data_root):
     assert html.extract_text(pages).count() == pages.count()
     assert passages.repeated_passages(documents.limit(0)).count() == 0
     assert html.extract_text(pages.limit(0)).count() == 0
+
+
+def test_unlike_texts_with_a_common_phrase_are_not_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "FREQUENT_ONE_IN", 1)  # no shingle counts as frequent
+    compared = []
+
+    def in_blocks(members, *more, plain=near_duplicates._linked_in_blocks):
+        compared.append(members.count())
+        return plain(members, *more)
+
+    monkeypatch.setattr(near_duplicates, "_linked_in_blocks", in_blocks)
+    phrase = " ".join(f"common{i}" for i in range(20))
+    texts = [f"{phrase} " + " ".join(f"own{n}x{i}" for i in range(30)) for n in range(100)]
+    texts += [f"{text} more" for text in texts[10:20]]  # linked with the texts that they extend
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_components(table).collect()}
+    assert found == {n: n if n < 100 else n - 90 for n in range(110)}
+    assert compared == [0]

@@ -11,8 +11,11 @@ shingles. The boundary lies where a small set's subsets cost as many rows as a
 large set's lists.
 
 A list is not paired out. Its members are first compared with one centre, and
-only members left in different components are compared with each other: pair by
-pair in short lists, in blocks by matrix products in long ones. Texts without
+only members left in different components are compared with each other, pair by
+pair in short lists. Lists grow with the table, so long ones hold mostly unlike
+sets; their members are dealt again, into bands of minimal hashes, which sets
+share only if they have much in common. Members of a band are paired too, or
+compared in blocks by matrix products where a band is still long. Texts without
 words are linked with nothing; a text of fewer than five words has one shingle.
 
 Whole sets are as large as their texts, so they only travel for pairs that can
@@ -22,7 +25,7 @@ numbers. What is left is compared by whole sets.
 
 Frequent shingles only steer the order, so missing one costs time, not links.
 For a set with few of them the light shingles stand in random order, and the
-first ``_list_length`` of them miss a link with a chance below 1e-12.
+first ``_list_length`` of them miss a link with a chance below 1e-12. So do the bands.
 """
 
 from __future__ import annotations
@@ -50,6 +53,10 @@ LONG_LIST = 64
 BLOCK_SETS = 256
 _COUNTED_AT_ONCE = 4_000_000
 _MISS_EXPONENT = 27.7  # -ln(1e-12)
+#: Minimal hashes in a band, and bands of a set.
+BAND_HASHES = 4
+BANDS = math.ceil(_MISS_EXPONENT / -math.log(1 - (SIMILAR_PERCENT / 100) ** BAND_HASHES))
+_BAND_FACTORS = np.random.Generator(np.random.PCG64(20240301)).integers(1, 1 << 63, (BANDS * BAND_HASHES, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _HASH_BYTES = 6
 _PARTS = 256
 #: Links that one task takes when components are searched.
@@ -142,6 +149,17 @@ def join_keys(members: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def band_keys(members: np.ndarray) -> np.ndarray:
+    """A 32-bit key for each band of minimal hashes; linked sets have one in common."""
+    least = np.full(len(_BAND_FACTORS), np.iinfo(np.uint64).max)
+    for first in range(0, len(members), 1024):
+        least = np.minimum(least, (members[first : first + 1024] * _BAND_FACTORS).min(axis=1))
+    keys = np.arange(BANDS, dtype=np.uint64)
+    for k in range(BAND_HASHES):
+        keys = mix(keys * np.uint64(0xD6E8FEB86659FD93) + least[k::BAND_HASHES])
+    return (keys >> np.uint64(32)).astype(np.uint32)
+
+
 def outline(members: np.ndarray) -> bytes | None:
     """The number of shingles in each part of the hash range; None for sets too large to count in bytes."""
     counts = np.bincount((members >> np.uint64(56)).astype(np.int64), minlength=_PARTS)
@@ -232,6 +250,12 @@ def _common(sets: list[np.ndarray]) -> np.ndarray:
     return total.astype(np.int64)
 
 
+def _apart(lists: DataFrame) -> DataFrame:
+    """Members of the lists that hold several components, with the list's length ``n`` and its ``first`` node."""
+    split = lists.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("x"), F.max("component").alias("y"), F.min("node").alias("first"))
+    return checkpointed(lists.join(split.where("x <> y").drop("x", "y"), "key"))
+
+
 def _in_blocks(groups: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
     """Columns of ``rows`` by pairs of blocks: a group's members are dealt into blocks and each two meet once."""
     blocks = groups.groupBy("group").agg(F.ceil(F.count("*") / F.lit(BLOCK_SETS)).alias("blocks"))
@@ -326,18 +350,18 @@ def near_duplicate_components(documents: DataFrame, id_column: str = "doc_id") -
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, nodes, keys = np.zeros(batch.num_rows, dtype=np.int64), np.zeros(batch.num_rows, dtype=np.int64), [None] * batch.num_rows
-            outlines = [None] * batch.num_rows
+            outlines, bands = [None] * batch.num_rows, [None] * batch.num_rows
             for row, members in text_sets(batch.column(1)):
                 sizes[row], nodes[row], keys[row] = len(members), set_digest(members), join_keys(members, frequent.value).view(np.int64)
-                outlines[row] = outline(members)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(nodes, mask=sizes == 0), pa.array(keys, pa.list_(pa.int64())), pa.array(outlines, pa.binary())], ["doc_id", "size", "node", "keys", "outline"])
+                outlines[row], bands[row] = outline(members), band_keys(members).view(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes), pa.array(nodes, mask=sizes == 0), pa.array(keys, pa.list_(pa.int64())), pa.array(outlines, pa.binary()), pa.array(bands, pa.list_(pa.int32()))], ["doc_id", "size", "node", "keys", "outline", "bands"])
 
-    measured = checkpointed(texts.mapInArrow(measure, "doc_id long, size long, node long, keys array<long>, outline binary"))
+    measured = checkpointed(texts.mapInArrow(measure, "doc_id long, size long, node long, keys array<long>, outline binary, bands array<int>"))
     nodes = measured.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("size").alias("size"), F.min("outline").alias("outline"))
     lists = measured.where("node IS NOT NULL").select("node", "size", F.explode("keys").alias("key")).distinct()
     drawn = F.xxhash64(F.pmod("key", F.lit(CENTRES)), "node")
     centres = lists.groupBy("key").agg(F.min_by(F.struct("node", "size"), F.struct(drawn, "node")).alias("centre"), F.count("*").alias("n")).where("n > 1")
-    met = checkpointed(lists.join(centres, "key").select("key", "n", "node", "size", F.col("centre.node").alias("centre"), F.col("centre.size").alias("centre_size")))
+    met = checkpointed(lists.join(centres, "key").select("key", "node", "size", F.col("centre.node").alias("centre"), F.col("centre.size").alias("centre_size")))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -353,13 +377,14 @@ def near_duplicate_components(documents: DataFrame, id_column: str = "doc_id") -
     links = checkpointed(_linked(_plausible(to_centre, nodes), sets_of))
     labels = connected(links)
 
-    labelled = met.join(labels, "node", "left").select("key", "n", "node", "size", F.coalesce("component", "node").alias("component"))
-    split = labelled.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.min("node").alias("first")).where("x <> y").select("key", "first")
-    apart = checkpointed(labelled.join(split, "key"))
-    short = apart.where(F.col("n") <= LONG_LIST)
+    listed = _apart(met.join(labels, "node", "left").select("key", "node", "size", F.coalesce("component", "node").alias("component")))
+    dealt = listed.where(F.col("n") > LONG_LIST).select("node", "size", "component").distinct()
+    bands = measured.join(dealt.select("node"), "node", "left_semi").groupBy("node").agg(F.first("bands").alias("bands"))
+    banded = _apart(dealt.join(bands, "node").select(F.explode(F.col("bands").cast("array<long>")).alias("key"), "node", "size", "component"))
+    short = listed.union(banded.select(listed.columns)).where(F.col("n") <= LONG_LIST)
     other = short.select("key", F.col("node").alias("b"), F.col("size").alias("b_size"), F.col("component").alias("b_component"))
     crossing = short.join(other, "key").where("node < b AND component <> b_component").where(_sizes_fit("size", "b_size")).select(F.col("node").alias("a"), "b").distinct()
-    found = _linked(_plausible(crossing, nodes), sets_of).union(_linked_in_blocks(apart.where(F.col("n") > LONG_LIST), nodes, sets_of))
+    found = _linked(_plausible(crossing, nodes), sets_of).union(_linked_in_blocks(banded.where(F.col("n") > LONG_LIST), nodes, sets_of))
     labels = connected(links.union(found))
 
     named = measured.select("doc_id", "size", "node").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
