@@ -349,3 +349,10 @@ def test_unlike_texts_with_a_common_phrase_are_not_compared_in_blocks(spark, mon
     found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_components(table).collect()}
     assert found == {n: n if n < 100 else n - 90 for n in range(110)}
     assert compared == [0]
+
+
+def test_only_wanted_texts_are_left_for_a_join(spark):
+    texts = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"))
+    wanted = spark.range(0, 20_000, 100).select(F.col("id").alias("doc_id"))
+    left = {r.doc_id for r in near_duplicates._texts_of(texts, wanted).collect()}
+    assert set(range(0, 20_000, 100)) <= left and len(left) < 3_000

@@ -59,6 +59,8 @@ BANDS = math.ceil(_MISS_EXPONENT / -math.log(1 - (SIMILAR_PERCENT / 100) ** BAND
 _BAND_FACTORS = np.random.Generator(np.random.PCG64(20240301)).integers(1, 1 << 63, (BANDS * BAND_HASHES, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _HASH_BYTES = 6
 _PARTS = 256
+#: Bits that tell which texts are wanted, at most (8 MB); beyond 4 million texts more unwanted ones pass.
+_MOST_BITS = 1 << 26
 #: Links that one task takes when components are searched.
 LINKS_IN_TASK = 20_000
 
@@ -341,6 +343,28 @@ def connected(links: DataFrame) -> DataFrame:
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots)
 
 
+def _texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts whose ``doc_id`` is among ``ids``, and a few others.
+
+    A bitmap of hashed ids tells in place which texts can be left out, so only
+    wanted ones are shuffled by a join that follows.
+    """
+    bits = min(_MOST_BITS, 1 << max(10, (16 * ids.count()).bit_length()))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(bits))
+    words = ids.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, CAST(place % 64 AS INT))")).alias("bits")).toArrow()
+    bitmap = np.zeros(bits // 64, dtype=np.int64)
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
+    known = texts.sparkSession.sparkContext.broadcast(bitmap.view(np.uint64))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column(2).to_numpy()
+            held = (known.value[at >> 6] >> (at & 63).astype(np.uint64)) & np.uint64(1)
+            yield batch.select(["doc_id", "text"]).filter(pa.array(held.astype(bool)))
+
+    return texts.select("doc_id", "text", place.alias("place")).mapInArrow(choose, "doc_id long, text string")
+
+
 def near_duplicate_components(documents: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Per document ``doc_id``, ``n_shingles`` and ``component_id``: the smallest id reachable by links."""
     spark = documents.sparkSession
@@ -370,8 +394,8 @@ def near_duplicate_components(documents: DataFrame, id_column: str = "doc_id") -
             yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in found], pa.int64()), pa.array([x for _, x in found], pa.binary())], ["node", "members"])
 
     def sets_of(wanted: DataFrame) -> DataFrame:
-        holders = wanted.join(nodes, "node").select("node", "doc_id")
-        return texts.join(holders, "doc_id").select("node", "text").mapInArrow(pack, "node long, members binary")
+        holders = checkpointed(wanted.join(nodes, "node").select("node", "doc_id"))
+        return _texts_of(texts, holders.select("doc_id")).join(holders, "doc_id").select("node", "text").mapInArrow(pack, "node long, members binary")
 
     to_centre = met.where("node <> centre").where(_sizes_fit("size", "centre_size")).select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
     links = checkpointed(_linked(_plausible(to_centre, nodes), sets_of))
