@@ -356,3 +356,17 @@ def test_only_wanted_texts_are_left_for_a_join(spark):
     wanted = spark.range(0, 20_000, 100).select(F.col("id").alias("doc_id"))
     left = {r.doc_id for r in near_duplicates._texts_of(texts, wanted).collect()}
     assert set(range(0, 20_000, 100)) <= left and len(left) < 3_000
+
+
+def test_checkpointed_rows_leave_no_shuffle_files(spark):
+    def shuffle_files():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in (files.apply(i).getName() for i in range(files.size())) if name.startswith("shuffle_")}
+
+    before = shuffle_files()
+    rows = checkpointed(spark.range(1000).groupBy((F.col("id") % 10).alias("k")).count())
+    until = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert rows.count() == 10
