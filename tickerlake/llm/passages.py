@@ -25,6 +25,7 @@ from heapq import heappop, heappush
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -174,12 +175,18 @@ def match_seeds(seed: np.ndarray, doc: np.ndarray, word: np.ndarray) -> tuple[pa
 
 _MATCH = ["doc", "other", "x", "y"]
 _MATCH_COLUMNS = "doc long, other long, x long, y long"
+_DEALT = ["bucket", "seeds", "docs", "others", "words", "other_words"]
+
+
+def _dealt(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if i else pa.int64()) for i, c in enumerate(zip(*rows, strict=True))], _DEALT)
 
 
 def seed_matches(documents: DataFrame) -> DataFrame:
     """``doc``, ``other``, ``x``, ``y``: a seed at word x of one document and at word y of another.
 
-    Texts read together are matched on the spot. Of each seed only the places in
+    Texts read together are matched on the spot, and these matches travel packed, in
+    groups of their own with negative numbers. Of each seed only the places in
     the first of them go on to meet those of other tasks, so a passage that very
     many documents share stays small. They travel once, packed by ranges of the
     seed that hold about ``BUCKET_BYTES`` of text each.
@@ -187,24 +194,27 @@ def seed_matches(documents: DataFrame) -> DataFrame:
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(MIN_BUCKETS, -(-size // BUCKET_BYTES))
 
-    def match_nearby(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for held in _held_seeds(batches):
-            yield match_seeds(*held)[0]
-
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for held in _held_seeds(batches):
-            of_first = match_seeds(*held)[1]
+        task = TaskContext.get().partitionId()
+        for number, held in enumerate(_held_seeds(batches)):
+            nearby, of_first = match_seeds(*held)
+            if nearby.num_rows:
+                columns = [c.to_numpy() for c in nearby.columns]
+                order = np.lexsort((columns[2], columns[1], columns[0]))
+                yield _dealt([(-1 - (task << 32 | number), None, *(_pack(c[order]) for c in columns))])
             seed, doc, word = (column[of_first] for column in held)
             bucket = ((seed >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
             order = np.argsort(bucket.astype(np.uint16) if buckets <= 1 << 16 else bucket, kind="stable")
             seed, doc, word, bucket = seed[order], doc[order], word[order], bucket[order]
             rest = seed.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :SEED_BYTES]
             cuts = np.concatenate(([0], np.flatnonzero(bucket[1:] != bucket[:-1]) + 1, [len(bucket)])) if len(bucket) else np.zeros(1, dtype=np.int64)
-            rows = [(int(bucket[i]), rest[i:j].tobytes(), _pack(doc[i:j]), _pack(word[i:j])) for i, j in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)]
+            rows = [(int(bucket[i]), rest[i:j].tobytes(), _pack(doc[i:j]), None, _pack(word[i:j]), None) for i, j in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)]
             if rows:
-                yield _batch(rows, ["bucket", "seeds", "docs", "words"])
+                yield _dealt(rows)
 
     def match_bucket(dealt: pa.Table) -> pa.Table:
+        if dealt["bucket"][0].as_py() < 0:
+            return pa.table([np.concatenate([_unpack(x) for x in dealt[c].to_pylist()]) for c in _DEALT[2:]], _MATCH)
         rest = np.frombuffer(b"".join(dealt["seeds"].to_pylist()), dtype=np.uint8).reshape(-1, SEED_BYTES)
         seed = np.zeros((len(rest), 8), dtype=np.uint8)
         seed[:, :SEED_BYTES] = rest
@@ -212,9 +222,8 @@ def seed_matches(documents: DataFrame) -> DataFrame:
         doc, word = (np.concatenate([_unpack(x) for x in dealt[c].to_pylist()]) for c in ("docs", "words"))
         return pa.Table.from_batches([match_seeds(seed, doc, word)[0]])
 
-    nearby = documents.mapInArrow(match_nearby, _MATCH_COLUMNS)
-    dealt = documents.mapInArrow(deal, "bucket long, seeds binary, docs binary, words binary")
-    return nearby.union(dealt.groupBy("bucket").applyInArrow(match_bucket, _MATCH_COLUMNS))
+    dealt = documents.mapInArrow(deal, "bucket long, " + ", ".join(f"{c} binary" for c in _DEALT[1:]))
+    return dealt.groupBy("bucket").applyInArrow(match_bucket, _MATCH_COLUMNS)
 
 
 def chained_passages(matches: DataFrame) -> DataFrame:
