@@ -188,3 +188,22 @@ def test_a_view_without_a_fixed_report_date_takes_the_day_of_the_read(spark, tab
     view = spark.table(f"{publish.lasting_database(house)}.stg_daily_prices")
     assert [r.price_date for r in view.collect()] == [today]
     assert spark.table(f"{publish.lasting_database(house)}.moving_averages").select(*BAR_VALUES[:2]).count() == 2
+
+
+def test_a_refresh_compares_whole_tables_only_without_a_usable_note(spark, tables, monkeypatch):
+    def unexpected(*_):
+        raise AssertionError("the whole mart was compared")
+
+    house = new_house(spark, tables)
+    incremental.build_mart(spark, house, dt.date(2026, 7, 20))
+    load(spark, house, tables)
+    with monkeypatch.context() as patch:
+        patch.setattr(incremental, "pending_starts", unexpected)
+        for as_of in (dt.date(2026, 8, 20), AS_OF):
+            incremental.refresh_pending(spark, house, as_of)
+            prices, stocks = house.read(spark, "daily_prices"), house.read(spark, "stocks")
+            assert rows(house.read(spark, "mart_stock_analytics")) == rows(mart_stock_analytics(prices, stocks, as_of))
+            assert rows(house.read(spark, "mart_ticker_summary")) == rows(mart_ticker_summary(prices, stocks, as_of))
+        assert incremental.refresh_pending(spark, house, AS_OF).count() == 0
+        with pytest.raises(AssertionError, match="was compared"):
+            incremental.refresh_pending(spark, house, DAY)

@@ -59,7 +59,8 @@ def catch_up_runs(spark: SparkSession, house: Warehouse, feed: DataFrame, watchl
             build_mart(spark, house, as_of)
         else:
             refresh_pending(spark, house, as_of)
-        _note(spark, house, as_of, True, house.read(spark, "daily_prices").count() - stored, issues,
-              house.read(spark, "mart_stock_analytics").count())
+        # The stored summary counts the mart rows of each ticker.
+        mart_rows = house.read(spark, "mart_ticker_summary").agg(F.coalesce(F.sum("trading_days"), F.lit(0))).first()[0]
+        _note(spark, house, as_of, True, house.read(spark, "daily_prices").count() - stored, issues, mart_rows)
     return (house.read(spark, "report_runs").where(F.col("finished") & F.col("as_of").isin(list(report_dates)))
             .select("as_of", F.col("bars").alias("inserted"), "issues", "mart_rows"))

@@ -8,7 +8,8 @@ that ticker (the join then gives another copy of every bar). The refresh
    (``since``: its earliest new clean bar, or its whole history when it got
    a stocks row), from the load's appended rows only;
 2. finds how far back the windows of those rows reach: the latest date
-   leaving 49 stored mart rows before ``since``, from per-day row counts;
+   leaving 49 clean bars before ``since``, from per-day counts of the months
+   around it;
 3. recomputes the mart of the touched tickers from that date on, with the
    same plan as a full build, and keeps the rows from ``since`` on;
 4. appends those rows as a new generation, then names in ``mart_changes``
@@ -20,6 +21,11 @@ look back) and rows from ``since`` on see the same frames as in a full build,
 so the stored mart equals a full rebuild row for row. A build or refresh that
 stops before its last step leaves the marts as they were. Reads skip replaced
 rows; :func:`compact_marts` makes them as cheap as after a full build.
+
+A build, and a refresh of all that is pending, note in ``mart_sources`` which
+data files of the source tables they saw and for which report date. The next
+refresh then reads only files added since and bars whose date has come; without
+a usable note it compares the whole mart with the whole tables.
 """
 
 from __future__ import annotations
@@ -28,14 +34,14 @@ import datetime as _dt
 import time
 
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerlake.operators.marts import counted_stocks, mart_stock_analytics, mart_ticker_summary
 from tickerlake.operators.staging import stg_daily_prices
-from tickerlake.operators.summaries import close_measures
-from tickerlake.schemas import BAR_COLUMNS, DAILY_PRICES, PRICE_KEY
+from tickerlake.schemas import BAR_COLUMNS, DAILY_PRICES, MART_SOURCES, PRICE_KEY, STOCKS
 from tickerlake.settings import LONG_WINDOW
 from tickerlake.session import shared_dir
 from tickerlake.sinks.warehouse import GENERATION, MARTS, Warehouse
@@ -43,6 +49,10 @@ from tickerlake.sinks.warehouse import GENERATION, MARTS, Warehouse
 # Rows a recomputed mart row can look back on: the long frame's reach.
 CONTEXT_ROWS = LONG_WINDOW - 1
 
+# Calendar days that nearly always hold CONTEXT_ROWS bars. A ticker with fewer
+# bars in them is read from its first bar on.
+CONTEXT_DAYS = 3 * LONG_WINDOW
+
 
 def next_generation(spark: SparkSession, house: Warehouse) -> int:
     """A number above every finished generation, new even after one that stopped half way."""
@@ -50,9 +60,27 @@ def next_generation(spark: SparkSession, house: Warehouse) -> int:
     return max(last + 1, time.time_ns() // 1000)
 
 
-def publish_marts(spark: SparkSession, house: Warehouse, marts: dict[str, DataFrame]) -> int:
-    """Store whole marts as a new generation; all of them count from one moment on. Returns the generation."""
+def source_files(spark: SparkSession, house: Warehouse) -> dict[str, set[str]]:
+    """The data files that each source table consists of now."""
+    return {table: set(spark.table(house.name(table)).inputFiles()) for table in ("daily_prices", "stocks")}
+
+
+def _note_sources(spark: SparkSession, house: Warehouse, files: dict[str, set[str]], as_of: _dt.date,
+                  generation: int) -> None:
+    """Note what a generation shows; it counts once the generation does."""
+    rows = [(table, file, as_of, generation) for table, names in files.items() for file in sorted(names)]
+    house.append(spark.createDataFrame(rows, MART_SOURCES).coalesce(1), "mart_sources")
+
+
+def publish_marts(spark: SparkSession, house: Warehouse, marts: dict[str, DataFrame],
+                  files: dict[str, set[str]] | None = None, as_of: _dt.date | None = None) -> int:
+    """Store whole marts as a new generation; all of them count from one moment on. Returns the generation.
+
+    ``files`` are the source files whose every row the marts show as of ``as_of``, where that is so.
+    """
     generation = next_generation(spark, house)
+    if files is not None:
+        _note_sources(spark, house, files, as_of, generation)
     number = F.lit(generation).alias(GENERATION)
     for table, rows in marts.items():
         house.append(rows.select("*", number), table)
@@ -62,9 +90,10 @@ def publish_marts(spark: SparkSession, house: Warehouse, marts: dict[str, DataFr
 
 def build_mart(spark: SparkSession, house: Warehouse, as_of: _dt.date) -> None:
     """Full build: compute both marts over the stored tables and store them."""
+    files = source_files(spark, house)
     prices, stocks = house.read(spark, "daily_prices"), house.read(spark, "stocks")
     publish_marts(spark, house, {"mart_stock_analytics": mart_stock_analytics(prices, stocks, as_of),
-                                 "mart_ticker_summary": mart_ticker_summary(prices, stocks, as_of)})
+                                 "mart_ticker_summary": mart_ticker_summary(prices, stocks, as_of)}, files, as_of)
 
 
 def compact_marts(spark: SparkSession, house: Warehouse) -> None:
@@ -100,9 +129,34 @@ def pending_starts(spark: SparkSession, house: Warehouse, as_of: _dt.date) -> Da
     return _earliest(by_bars.unionByName(uneven))
 
 
+def noted_starts(spark: SparkSession, house: Warehouse, as_of: _dt.date,
+                 files: dict[str, set[str]]) -> DataFrame | None:
+    """(ticker, since) from what was added to the source tables since the newest generation.
+
+    None where that can't tell: the generation has no note, files that it saw
+    were replaced, or the report date went back.
+    """
+    newest = house.read(spark, "mart_changes").agg(F.max(GENERATION)).first()[0]
+    noted = house.read(spark, "mart_sources").where(F.col(GENERATION) == F.lit(newest)).collect()
+    shown = {table: {r.file for r in noted if r.source_table == table} for table in files}
+    if not noted or noted[0].as_of > as_of or any(not shown[table] <= files[table] for table in files):
+        return None
+
+    def added(table, schema):
+        paths = [unquote(file) for file in sorted(files[table] - shown[table])]
+        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+    due = house.read_prices_since(spark, noted[0].as_of).where(F.col("price_date") > F.lit(noted[0].as_of))
+    return change_starts(added("daily_prices", DAILY_PRICES).unionByName(due), added("stocks", STOCKS), as_of)
+
+
 def refresh_pending(spark: SparkSession, house: Warehouse, as_of: _dt.date) -> DataFrame:
     """Bring the stored marts up to the stored tables; returns the touched tickers."""
-    return store_changes(spark, house, pending_starts(spark, house, as_of), as_of)
+    files = source_files(spark, house)
+    starts = noted_starts(spark, house, as_of, files)
+    if starts is None:
+        starts = pending_starts(spark, house, as_of)
+    return store_changes(spark, house, starts, as_of, files)
 
 
 def _earliest(starts: DataFrame) -> DataFrame:
@@ -125,17 +179,20 @@ def change_starts(new_prices: DataFrame, new_stocks: DataFrame, as_of: _dt.date)
     return _earliest(by_bars.unionByName(by_stocks))
 
 
-def context_starts(stored_mart: DataFrame, starts: DataFrame) -> DataFrame:
-    """(ticker, context_from): the latest date that leaves CONTEXT_ROWS mart
-    rows before ``since``; NULL when the ticker has fewer (read it all).
+def context_starts(stored: DataFrame, starts: DataFrame) -> DataFrame:
+    """(ticker, context_from): the latest date that leaves CONTEXT_ROWS of the
+    ``stored`` rows before ``since``; no row when the CONTEXT_DAYS before it hold
+    fewer (read the ticker whole).
 
-    Counts stored rows per date (one small row per ticker and day) and sums
-    them from ``since`` backwards, so no ticker's rows are gathered.
+    ``stored`` are mart rows or clean bars; a bar gives one mart row or more, so
+    its context is never too short. Counts rows per date (one small row per
+    ticker and day) and sums them from ``since`` backwards, so no ticker's rows
+    are gathered.
     """
     dated = starts.where(F.col("since").isNotNull())
     per_day = (
-        stored_mart.select("ticker", "price_date").join(dated, on="ticker")
-        .where(F.col("price_date") < F.col("since"))
+        stored.select("ticker", "price_date").join(dated, on="ticker")
+        .where((F.col("price_date") < F.col("since")) & (F.col("price_date") >= F.date_sub("since", CONTEXT_DAYS)))
         .groupBy("ticker", "price_date").agg(F.count(F.lit(1)).alias("_rows"))
     )
     newest_first = Window.partitionBy("ticker").orderBy(F.desc("price_date")).rowsBetween(
@@ -151,16 +208,19 @@ def refresh_mart(spark: SparkSession, house: Warehouse, new_prices: DataFrame,
     return store_changes(spark, house, change_starts(new_prices, new_stocks, as_of), as_of)
 
 
-def store_changes(spark: SparkSession, house: Warehouse, starts: DataFrame, as_of: _dt.date) -> DataFrame:
+def store_changes(spark: SparkSession, house: Warehouse, starts: DataFrame, as_of: _dt.date,
+                  files: dict[str, set[str]] | None = None) -> DataFrame:
     """Compute and store the mart rows of each ticker from its ``since`` on.
 
     The CONTEXT_ROWS rows before them are read as window context. A ticker's
-    summary is aggregated anew from its mart rows.
+    summary is aggregated anew from its clean bars. ``files`` are the source
+    files that the marts show in full afterwards, where that is so.
     """
     shared_dir(spark)
     starts = starts.where(F.col("ticker").isNotNull()).checkpoint(eager=True)
-    stored = house.read(spark, "mart_stock_analytics")
-    plan = starts.join(context_starts(stored, starts), on="ticker", how="left").checkpoint(eager=True)
+    first = starts.agg(F.date_sub(F.min("since"), CONTEXT_DAYS)).first()[0]
+    around = stg_daily_prices(house.read_prices_since(spark, first), as_of)
+    plan = starts.join(context_starts(around, starts), on="ticker", how="left").checkpoint(eager=True)
 
     reads_from = F.col("since").isNull() | F.col("context_from").isNull() | (
         F.col("price_date") >= F.col("context_from"))
@@ -174,17 +234,16 @@ def store_changes(spark: SparkSession, house: Warehouse, starts: DataFrame, as_o
               .select(*DAILY_PRICES.fieldNames()))
     stocks = house.read(spark, "stocks").join(plan.select("ticker"), on="ticker", how="left_semi")
     changed = F.col("since").isNull() | (F.col("price_date") >= F.col("since"))
-    generation = F.lit(next_generation(spark, house))
+    generation = next_generation(spark, house)
     recomputed = (
         mart_stock_analytics(prices, stocks, as_of)
         .join(plan.select("ticker", "since"), on="ticker").where(changed)
-        .withColumn(GENERATION, generation)
+        .withColumn(GENERATION, F.lit(generation))
     )
     house.append(recomputed, "mart_stock_analytics")
-    changes = plan.select("ticker", "since", generation.cast("long").alias(GENERATION))
-    after = house.current_mart(spark, "mart_stock_analytics", house.read(spark, "mart_changes").unionByName(changes))
-    summaries = (after.join(plan.select("ticker"), on="ticker", how="left_semi")
-                 .groupBy("ticker", "name", "market").agg(*close_measures()))
-    house.append(summaries.withColumn(GENERATION, generation), "mart_ticker_summary")
-    house.append(changes, "mart_changes")
+    touched = house.read(spark, "daily_prices").join(plan.select("ticker"), on="ticker", how="left_semi")
+    house.append(mart_ticker_summary(touched, stocks, as_of).withColumn(GENERATION, F.lit(generation)), "mart_ticker_summary")
+    if files is not None:
+        _note_sources(spark, house, files, as_of, generation)
+    house.append(plan.select("ticker", "since", F.lit(generation).alias(GENERATION)), "mart_changes")
     return plan.select("ticker")

@@ -99,6 +99,14 @@ MART_CHANGES = T.StructType([
     T.StructField("generation", T.LongType()),
 ])
 
+# Data files of the source tables that a generation of the stored mart shows in full, as of a report date.
+MART_SOURCES = T.StructType([
+    T.StructField("source_table", T.StringType()),
+    T.StructField("file", T.StringType()),
+    T.StructField("as_of", T.DateType()),
+    T.StructField("generation", T.LongType()),
+])
+
 # Landed files that were not loaded, with the column each lacks or another reason.
 REJECTED_FILES = T.StructType([
     T.StructField("rejected_at", T.TimestampType()),

@@ -18,6 +18,8 @@ Tables:
 * ``mart_changes``: which older mart rows a generation replaces. A generation
   counts only once it is named here, so both marts change at once and a build
   or refresh that stops shows nothing;
+* ``mart_sources``: the data files of the two sources that a generation shows,
+  so that the next refresh reads only what was added since;
 * ``load_report``: per load and tracked ticker, the bars added and whether
   the vendor sent any;
 * ``rejected_files``: landed files that were not loaded, and why;
@@ -44,8 +46,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerlake.schemas import (
-    DAILY_PRICES, LOAD_REPORT, MART_CHANGES, MART_STOCK_ANALYTICS, MART_TICKER_SUMMARY, MONTH_VERSIONS,
-    PRICES_LEFT_OUT, QUALITY_LOG, REJECTED_FILES, REPORT_RUNS, STOCKS, STOCKS_LEFT_OUT,
+    DAILY_PRICES, LOAD_REPORT, MART_CHANGES, MART_SOURCES, MART_STOCK_ANALYTICS, MART_TICKER_SUMMARY,
+    MONTH_VERSIONS, PRICES_LEFT_OUT, QUALITY_LOG, REJECTED_FILES, REPORT_RUNS, STOCKS, STOCKS_LEFT_OUT,
 )
 
 GENERATION = "generation"
@@ -65,6 +67,7 @@ LAYOUTS: dict[str, tuple[T.StructType, list[str]]] = {
     **{name: (T.StructType(schema.fields + [T.StructField(GENERATION, T.LongType())]), [GENERATION])
        for name, schema in MARTS.items()},
     "mart_changes": (MART_CHANGES, []),
+    "mart_sources": (MART_SOURCES, []),
     "load_report": (LOAD_REPORT, []),
     "rejected_files": (REJECTED_FILES, []),
     "prices_left_out": (PRICES_LEFT_OUT, [GENERATION]),
