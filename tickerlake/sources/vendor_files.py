@@ -29,6 +29,8 @@ VALUES = ["open", "high", "low", "close", "adj_close", "volume"]
 REQUIRED = ["open", "high", "low", "close", "volume"]
 DATED = re.compile(r"\s*\d{4}-\d{2}-\d{2}")
 MISSING_NUMBERS = {"", "nan", "null", "none"}
+# Bars of small files are handed on together, about so many at a time.
+BATCH_BARS = 10_000
 
 _PARSED = pa.schema([
     ("file", pa.string()), ("landed_at", pa.timestamp("us", "UTC")), ("missing_column", pa.string()), ("detail", pa.string()),
@@ -71,12 +73,15 @@ def _bind_columns(header: list[list[str]], file_ticker: str) -> tuple[int, dict[
 
 
 def _number(text: str, line: int) -> float | None:
-    if text.strip().lower() in MISSING_NUMBERS:
+    if not text:
         return None
     try:
-        return float(text)
+        value = float(text)
     except ValueError:
+        if text.strip().lower() in MISSING_NUMBERS:
+            return None
         raise UnusableFile(f"line {line}: {text[:40]!r} is not a number") from None
+    return value if value == value else None
 
 
 def vendor_bars(text: str, file_ticker: str) -> Iterator[tuple]:
@@ -89,24 +94,37 @@ def vendor_bars(text: str, file_ticker: str) -> Iterator[tuple]:
     first = next((i for i, row in enumerate(rows) if any(DATED.match(cell) for cell in row)), len(rows))
     date_at, places = _bind_columns(rows[:first], file_ticker)
     width = max(map(len, rows[:first]))
+    bound = [(ticker, [own.get(v) for v in VALUES]) for ticker, own in places.items()]
     for line, row in enumerate(rows[first:], start=1):
-        row = row + [""] * (width - len(row))
-        for ticker, own in places.items():
-            values = [_number(row[own[v]], line) if v in own else None for v in VALUES]
-            if len(places) == 1 or any(v is not None for v in values):
-                yield (line, ticker, row[date_at].strip(), *values)
+        if len(row) < width:
+            row = row + [""] * (width - len(row))
+        date_text = row[date_at].strip()
+        for ticker, own in bound:
+            values = [None if at is None else _number(row[at], line) for at in own]
+            if len(bound) == 1 or any(v is not None for v in values):
+                yield (line, ticker, date_text, *values)
+
+
+def _as_batch(bars: list[tuple]) -> pa.RecordBatch:
+    columns = zip(*bars) if bars else [[] for _ in _PARSED]
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _PARSED)], schema=_PARSED)
 
 
 def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    found: list[tuple] = []
     for batch in batches:
-        for file, landed_at, text in zip(*(column.to_pylist() for column in batch.columns)):
+        files, landed, texts = batch.columns
+        for file, landed_at, text in zip(files.to_pylist(), landed.cast(pa.int64()).to_pylist(), texts):
+            text = text.as_py()
             ticker = re.sub(r"\.csv$", "", file.rsplit("/", 1)[-1])
             try:
-                bars = [(file, landed_at, None, None, *bar) for bar in vendor_bars(text or "", ticker)]
+                found += [(file, landed_at, None, None, *bar) for bar in vendor_bars(text or "", ticker)]
             except UnusableFile as why:
-                bars = [(file, landed_at, why.missing_column, str(why), *[None] * (len(_PARSED) - 4))]
-            columns = zip(*bars) if bars else [[] for _ in _PARSED]
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _PARSED)], schema=_PARSED)
+                found.append((file, landed_at, why.missing_column, str(why), *[None] * (len(_PARSED) - 4)))
+            if len(found) >= BATCH_BARS:
+                yield _as_batch(found)
+                found = []
+    yield _as_batch(found)
 
 
 def _qualified(spark: SparkSession, folder: str) -> str:
