@@ -6,12 +6,13 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from market import AS_OF, BAR_VALUES, FETCH, STAMP, feed_bar, load, new_house, stored_bar
+from market import AS_OF, BAR_VALUES, FETCH, STAMP, bars, feed_bar, load, new_house, stored_bar
 from tickerlake.operators.contracts import SourceTestFailure
 from tickerlake.operators.marts import mart_stock_analytics, mart_ticker_summary
 from tickerlake.plans import catch_up, incremental, publish, repair
+from tickerlake.plans.ingestion import run_ingestion
 from tickerlake.plans.tested_marts import build_tested_marts
-from tickerlake.schemas import DAILY_PRICES, PRICE_FEED, STOCKS
+from tickerlake.schemas import DAILY_PRICES, PRICE_FEED, STOCKS, WATCHLIST
 from tickerlake.sinks.warehouse import Warehouse, open_warehouse
 
 DAY = dt.date(2026, 8, 3)
@@ -168,6 +169,37 @@ def test_catch_up_runs_resume_and_leave_the_mart_of_each_date(spark, tables, mon
     assert run() == outcome
 
 
+def test_catch_up_reads_the_feed_once_and_loads_what_each_date_had(spark, tables):
+    dates = catch_up.month_ends(dt.date(2026, 10, 31), dt.date(2026, 12, 31))
+    october, november = dt.datetime(2026, 10, 5), dt.datetime(2026, 11, 5)
+    old, day = dt.date(2025, 1, 2), dt.date(2026, 9, 20)
+    # Made up for the test: a repeated row, later prices, an old bar alone, and rows without date, ticker or fetch time.
+    odd = [feed_bar(11, "BBB.XC", october, day, 1.0), feed_bar(11, "BBB.XC", october, day, 1.0),
+           feed_bar(12, "BBB.XC", november, day, 2.0), feed_bar(12, "AAA.XC", november, day, 3.0),
+           feed_bar(13, "CCC.XC", november, old, 4.0), (14, "x.csv", 1, "DDD.XC", october, None, *[5.0] * 6),
+           (15, "y.csv", 1, None, october, day.isoformat(), *[6.0] * 6), (16, "z.csv", 1, "EEE.XC", None, day.isoformat(), *[7.0] * 6)]
+    feed = tables["price_feed"].unionByName(spark.createDataFrame(odd, PRICE_FEED)).coalesce(1).localCheckpoint()
+    watchlist = spark.createDataFrame([(t, t) for t in ("AAA.XC", "BBB.XC", "BBB.XC", "CCC.XC", "DDD.XC", "EEE.XC", None)], WATCHLIST)
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    house, other = new_house(spark, tables), new_house(spark, tables)
+    runs = catch_up.catch_up_runs(spark, house, feed.mapInArrow(counted, feed.schema), watchlist, dates, 6, "NMX").collect()
+    # Once for the first arrivals and once for the tickers that landed, however many dates were missed.
+    assert 0 < seen.value <= 2 * feed.count()
+    for as_of in dates:
+        before = other.read(spark, "daily_prices").count()
+        run_ingestion(spark, other, catch_up.landed_by(feed, as_of), watchlist, as_of, 6, "NMX")
+        assert [r.inserted for r in runs if r.as_of == as_of] == [other.read(spark, "daily_prices").count() - before]
+    assert bars(spark, house) == bars(spark, other)
+    reports = [h.read(spark, "load_report").orderBy("loaded_at", "ticker").drop("loaded_at").collect() for h in (house, other)]
+    assert reports[0] == reports[1]
+
+
 def test_lasting_views_equal_the_operators_and_follow_loads(spark, tables):
     house = new_house(spark, tables)
     names = publish.publish_lasting_views(spark, house, AS_OF)

@@ -94,18 +94,12 @@ def _date_text_from(start: Column) -> Column:
     return F.date_format(start, "yyyy-MM-dd")
 
 
-def prepare_price_batch(feed: DataFrame, watchlist: DataFrame, as_of: _dt.date | None,
-                        months: int) -> DataFrame:
-    """One clean-typed bar per tracked ticker and day, ready to store.
+def first_landed(feed: DataFrame, as_of: _dt.date | None, months: int) -> DataFrame:
+    """The landed row that arrived first of each ticker and day, with its ``price_date``.
 
-    Bars older than the lookback are dropped (``as_of=None`` keeps every
-    date), then the first arrival of each (ticker, price_date) is kept.
-    Only those rows meet the watchlist, so however large it is, a ticker
-    that fills much of the feed is reduced before anything is shuffled by
-    ticker. What is left is adjusted and typed.
-
-    The lookback is also stated on the raw text: date_text starts with the
-    ISO date, so ``date_text >= start`` holds exactly when the date does,
+    Days older than the lookback are left out (``as_of=None`` keeps every
+    date). The lookback is also stated on the raw text: date_text starts with
+    the ISO date, so ``date_text >= start`` holds exactly when the date does,
     and that form reaches the Parquet scan as a pushed filter.
     """
     rows = feed.select(*PRICE_FEED.fieldNames())
@@ -117,7 +111,19 @@ def prepare_price_batch(feed: DataFrame, watchlist: DataFrame, as_of: _dt.date |
         rows = rows.where(F.col("price_date") >= lookback_start(as_of, months))
     else:
         rows = rows.where(F.col("price_date").isNotNull())
-    first = first_write_wins(rows)
+    return first_write_wins(rows)
+
+
+def prepare_price_batch(feed: DataFrame, watchlist: DataFrame, as_of: _dt.date | None,
+                        months: int) -> DataFrame:
+    """One clean-typed bar per tracked ticker and day, ready to store.
+
+    The first arrival of each (ticker, price_date) within the lookback is
+    kept (:func:`first_landed`). Only those rows meet the watchlist, so
+    however large it is, a ticker that fills much of the feed is reduced
+    before anything is shuffled by ticker. What is left is adjusted and typed.
+    """
+    first = first_landed(feed, as_of, months)
     tracked = first.join(watchlist.select("ticker"), on="ticker", how="left_semi")
     return coerce_price_types(adjust_prices(tracked), FEED_PRICES).select(*BAR_COLUMNS)
 
