@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from market import AS_OF, BAR_VALUES, FETCH, STAMP, bars, feed_bar, load, new_house, stored_bar
 from tickerlake.operators.contracts import SourceTestFailure
 from tickerlake.operators.marts import mart_stock_analytics, mart_ticker_summary
+from tickerlake.operators.quality import default_rules
+from tickerlake.operators.repairs import first_sound_bars
 from tickerlake.plans import catch_up, incremental, publish, repair
 from tickerlake.plans.ingestion import run_ingestion
 from tickerlake.plans.tested_marts import build_tested_marts
@@ -54,6 +56,35 @@ def test_only_broken_bars_with_a_sound_landed_one_change(spark, broken):
     assert [r.ticker for r in repair.repair_prices(spark, house, broken["price_feed"], AS_OF).collect()] == ["BBB.XC"]
 
 
+def test_repair_types_each_price_once_and_reads_a_month_once(spark, broken, monkeypatch):
+    day = DAY + dt.timedelta(days=1)
+    # Made up for the test: a stored bar twice, bars without key or price, and a landed row twice.
+    stored = [stored_bar("AAA.XC", day, None), stored_bar(None, day, None), stored_bar("AAA.XC", None, None), stored_bar("CCC.XC", DAY, "-2.0000")]
+    landed = [feed_bar(2, "AAA.XC", FETCH + dt.timedelta(days=1), day, 7.0, adj=3.5), feed_bar(5, None, FETCH, day, 1.0),
+              feed_bar(6, "CCC.XC", FETCH, DAY, -4.0)]
+    feed = broken["price_feed"].unionByName(spark.createDataFrame(landed, PRICE_FEED)).localCheckpoint()
+    sound = first_sound_bars(feed, default_rules(AS_OF))
+    assert sound._jdf.queryExecution().optimizedPlan().toString().count("as decimal(12,4)") == 4
+    assert {(r.ticker, r.price_date, r.close) for r in sound.collect()} == {
+        ("AAA.XC", DAY, Decimal("99.0000")), ("AAA.XC", day, Decimal("3.5000")), (None, day, Decimal("1.0000")),
+        ("bbb.xc", DAY + dt.timedelta(days=40), Decimal("2.0000"))}
+
+    house = new_house(spark, {**broken, "daily_prices": broken["daily_prices"].unionByName(spark.createDataFrame(stored, DAILY_PRICES))})
+    before = house.read(spark, "daily_prices").collect()
+    plans, replace = [], Warehouse.replace_months
+
+    def planned(self, session, frame, *rest):
+        plans.append(frame._jdf.queryExecution().optimizedPlan().toString())
+        replace(self, session, frame, *rest)
+
+    monkeypatch.setattr(Warehouse, "replace_months", planned)
+    repair.repair_prices(spark, house, feed, AS_OF)
+    assert len(plans) == 1 and "Join" not in plans[0] and plans[0].count("Relation") == 1
+    fixed = {"open": Decimal("3.5000"), "high": Decimal("4.0000"), "low": Decimal("3.0000"), "close": Decimal("3.5000"), "volume": 1000}
+    expected = [{**r.asDict(), **fixed} if (r.ticker, r.price_date) == ("AAA.XC", day) else r.asDict() for r in before]
+    assert sorted(map(repr, expected)) == sorted(repr(r.asDict()) for r in house.read(spark, "daily_prices").collect())
+
+
 def test_repaired_months_take_later_loads_and_are_found_by_another_application(spark, broken):
     house = new_house(spark, broken)
     repair.repair_prices(spark, house, broken["price_feed"], AS_OF)

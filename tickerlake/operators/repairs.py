Choose sound bars before testing them, and rewrite months in one pass (quality_changes)

Symptom: The repair in the nightly quality report spent most of the job's time on the landed feed, and read each repaired month three times.
Evidence: The rule filter was moved below the typing of prices, so the plan cast prices to decimals 15 times a row instead of 4. One stage took half of the processor time. Months were read for a join, for its bloom filter and once more to list them.
Fix: The choice of the first landed bar prefers sound bars, and the rules are tested on typed values. A repaired month is its sound bars plus the broken ones that the repair already holds, so nothing is joined or read again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1199 -> 650 s, shuffle 1.86 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 3.47 GB, longest task 54 -> 13 s, peak JVM execution memory of a task 369 -> 403 MB; at 6 GB of input CPU 5431 -> 2498 s, shuffle 11.67 -> 11.07 GB, spill 0.00 -> 0.00 GB, read 20.67 -> 20.65 GB, longest task 90 -> 18 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1177 -> 745 s, shuffle 1.78 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 3.50 GB, longest task 62 -> 17 s, peak JVM execution memory of a task 369 -> 403 MB.

@@ -15,10 +15,16 @@ REPAIRABLE = ["open", "high", "low", "close", "volume"]
 
 
 def first_sound_bars(feed: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Per ticker and day, the first landed bar that breaks no rule, adjusted and typed."""
+    """Per ticker and day, the first landed bar that breaks no rule, adjusted and typed.
+
+    Sound bars come before broken ones, whenever these arrived, and days without
+    a sound bar are dropped at the end. A filter before the choice would be moved
+    below the typing, which would then run anew for every price that a rule names.
+    """
     typed = coerce_price_types(adjust_prices(coerce_price_date(feed)), FEED_PRICES)
     dated = typed.where(F.col("price_date").isNotNull()).select(*BAR_COLUMNS, *ARRIVAL_ORDER)
-    return first_write_wins(sound_bars(dated, rules)).select(*BAR_COLUMNS)
+    first = first_write_wins(dated.withColumn("_broken", breaks_any(rules)), order=["_broken", *ARRIVAL_ORDER])
+    return sound_bars(first, rules).select(*BAR_COLUMNS)
 
 
 def with_replacements(prices: DataFrame, replacements: DataFrame, rules: list[Rule]) -> DataFrame:

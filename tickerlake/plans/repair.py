@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.operators.quality import breaks_any, default_rules
+from tickerlake.operators.quality import breaks_any, default_rules, sound_bars
 from tickerlake.operators.repairs import REPAIRABLE, first_sound_bars, with_replacements
 from tickerlake.plans.ingestion import run_ingestion
 from tickerlake.plans.quality import append_quality_log, run_violations
@@ -28,12 +28,12 @@ def repair_prices(spark: SparkSession, house: Warehouse, feed: DataFrame, as_of:
     shared_dir(spark)
     broken = house.read(spark, "daily_prices").where(breaks_any(rules))
     outcome = with_replacements(broken, first_sound_bars(feed, rules), rules).checkpoint(eager=True)
-    repaired = outcome.where("repaired")
-    months = [r[0] for r in repaired.select(F.trunc("price_date", "month")).distinct().collect()]
+    month = F.trunc("price_date", "month")
+    months = [r[0] for r in outcome.where("repaired").select(month).distinct().collect()]
     if months:  # one entry per calendar month
-        values = repaired.select(*PRICE_KEY, *REPAIRABLE).distinct()
-        stored = house.read_price_months(spark, months)
-        house.replace_months(spark, with_replacements(stored, values, rules).drop("repaired"))
+        # The outcome holds every bar that broke a rule, so the sound ones are all that is left to read.
+        sound = sound_bars(house.read_price_months(spark, months), rules)
+        house.replace_months(spark, sound.unionByName(outcome.where(month.isin(months)).drop("repaired")), months)
     return outcome.select(*PRICE_KEY, *REPAIRABLE, "repaired")
 
 

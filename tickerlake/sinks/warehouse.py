@@ -164,8 +164,8 @@ class Warehouse:
             ordered = ordered.hint("rebalance", *GROUPED_BY.get(table, partitions))
         ordered.write.mode("append").insertInto(self.name(table))
 
-    def replace_months(self, spark: SparkSession, rows: DataFrame) -> None:
-        """Let ``rows`` stand in for all stored bars of the months that they hold.
+    def replace_months(self, spark: SparkSession, rows: DataFrame, months: list[_dt.date]) -> None:
+        """Let ``rows`` stand in for all stored bars of their ``months`` (first days).
 
         The new files are written to a folder of their own, then noted in
         ``month_versions``, then the table's months are pointed to them. Until
@@ -176,9 +176,8 @@ class Warehouse:
         folder = os.path.join(self.root, "replaced_months", str(version))
         dated = rows.select(*DAILY_PRICES.fieldNames(), F.trunc("price_date", "month").alias(PRICE_MONTH))
         dated.hint("rebalance", PRICE_MONTH).write.partitionBy(PRICE_MONTH).parquet(folder)
-        months = spark.read.parquet(folder).select(F.col(PRICE_MONTH).cast("date")).distinct()
-        self.append(months.withColumns({"version": F.lit(version), "folder": F.lit(os.path.relpath(folder, self.root))}),
-                    "month_versions")
+        self.append(spark.range(1).select(F.explode(F.lit(months)).alias(PRICE_MONTH), F.lit(version).alias("version"),
+                                          F.lit(os.path.relpath(folder, self.root)).alias("folder")), "month_versions")
         self.point_to_versions(spark)
 
     def point_to_versions(self, spark: SparkSession) -> None:
