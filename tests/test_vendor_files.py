@@ -78,6 +78,22 @@ def test_a_folder_of_mixed_layouts_is_loaded_and_damaged_files_are_listed(spark,
     assert again.new_prices.count() == 0 and house.read(spark, "rejected_files").count() == 1
 
 
+def test_landed_tickers_come_from_the_list_of_contents(spark, tables, monkeypatch):
+    folder = fresh_dir(spark, "test-vendor-contents")
+    # Made up for the test: two files of one ticker with a repeated line, a damaged file and one without bars.
+    line = "2026-07-02,3,5,2,4,100\n"
+    for path, text in (("1/AAA.XC.csv", line * 3), ("2/AAA.XC.csv", line), ("1/BBB.XC.csv", "2026-07-02,3,5,2,x,1\n"), ("1/CCC.XC.csv", "")):
+        write(folder, path, "Date,Open,High,Low,Close,Volume\n" + text)
+    asked, missing_tickers = [], ingestion.missing_tickers
+    monkeypatch.setattr(ingestion, "missing_tickers", lambda watchlist, feed: asked.append(feed) or missing_tickers(watchlist, feed))
+    house = new_house(spark, {**tables, "daily_prices": tables["daily_prices"].limit(0)})
+    report = ingestion.load_vendor_files(spark, house, folder, tables["watchlist"], AS_OF, 6, "NMX")
+    # One row per file and ticker, not one per bar.
+    assert [r.ticker for r in asked[0].collect()] == ["AAA.XC", "AAA.XC"]
+    assert {r.ticker for r in report.missing.collect()} == {"BBB.XC", "CCC.XC"} and report.new_prices.count() == 1
+    assert {r.file for r in house.read(spark, "rejected_files").collect()} == {"1/BBB.XC.csv"}
+
+
 def test_a_parquet_file_without_close_is_noticed_beside_complete_ones(spark, tables):
     folder = fresh_dir(spark, "test-incomplete")
     tables["price_feed"].write.parquet(f"{folder}/a")

@@ -95,11 +95,12 @@ def lookback_start_date(spark: SparkSession, as_of: _dt.date, months: int) -> _d
 
 
 def load_prices(spark: SparkSession, house: Warehouse, feed: DataFrame, watchlist: DataFrame,
-                as_of: _dt.date | None, months: int, market: str) -> LoadReport:
+                as_of: _dt.date | None, months: int, market: str, landed: DataFrame | None = None) -> LoadReport:
     """Register tickers, then append the new bars of the landed feed.
 
     ``as_of=None`` loads every landed date (a backfill); otherwise only
-    bars from ``as_of`` minus ``months`` onwards.
+    bars from ``as_of`` minus ``months`` onwards. ``landed`` holds each ticker
+    of the feed, where the caller knows them without reading it.
     """
     stamp = load_time()
     new_stocks = insert_stocks(spark, house, watchlist, market, stamp)
@@ -107,7 +108,7 @@ def load_prices(spark: SparkSession, house: Warehouse, feed: DataFrame, watchlis
     since = lookback_start_date(spark, as_of, months) if as_of is not None else None
     new_prices = insert_prices(spark, house, batch, since, stamp)
     per_ticker = inserted_counts(watchlist.select("ticker"), new_prices)
-    missing = _frozen(spark, missing_tickers(watchlist, feed))
+    missing = _frozen(spark, missing_tickers(watchlist, feed if landed is None else landed))
     report_load(house, per_ticker, missing, stamp)
     return LoadReport(per_ticker, missing, new_stocks, new_prices)
 
@@ -139,12 +140,16 @@ def load_vendor_files(spark: SparkSession, house: Warehouse, folder: str, watchl
                       arrivals: DataFrame | None = None) -> LoadReport:
     """Load the vendor's own files, whatever their header layout (see :mod:`tickerlake.sources.vendor_files`).
 
-    Files are parsed once. Nothing is stored from an unusable one.
+    Files are parsed once. Nothing is stored from an unusable one. What each
+    file holds, one row per ticker, is listed in one pass over the bars; it tells
+    the unusable files and the tickers that landed.
     """
     parsed = _frozen(spark, read_vendor_files(spark, folder))
-    set_aside(spark, house, parsed.where(F.col("detail").isNotNull()))
-    feed = as_feed(parsed.where(F.col("detail").isNull()), arrivals)
-    return load_prices(spark, house, feed, watchlist, as_of, months, market)
+    contents = _frozen(spark, parsed.select("file", "ticker", "missing_column", "detail").distinct())
+    usable = F.col("detail").isNull()
+    set_aside(spark, house, contents.where(~usable))
+    feed = as_feed(parsed.where(usable), arrivals)
+    return load_prices(spark, house, feed, watchlist, as_of, months, market, contents.where(usable))
 
 
 def run_ingestion(spark: SparkSession, house: Warehouse, feed: DataFrame, watchlist: DataFrame,
